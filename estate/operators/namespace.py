@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estate.functions.paths import ancestors_upto, parent_path, path_depth, path_prefixes, strip_scheme, top_level
-from estate.functions.timecols import utc_date
+from estate.functions.timecols import utc_date, utc_instant
 from estate.plans.strategy import broadcast_if_small
 
 ENTRY_KEY = ["bundle_id", "cluster", "path"]
@@ -202,8 +202,7 @@ COLD_CUTOFF = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc) - dt.timedelta(da
 
 def cold_data_report(listing: DataFrame, cutoff: dt.datetime = COLD_CUTOFF) -> DataFrame:
     """Per top-level directory: all files and bytes, and those not accessed since ``cutoff``."""
-    cut = F.lit(cutoff.astimezone(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
-    cut_ts = F.to_utc_timestamp(cut, "UTC")
+    cut_ts = utc_instant(cutoff.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S"))
     f = distinct_entries(listing).where(F.col("replication") > 0).select(
         "bundle_id", "cluster", top_level(F.col("path")).alias("top"), "size", (F.col("atime") < cut_ts).alias("cold")
     )

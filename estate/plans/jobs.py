@@ -9,8 +9,11 @@ write files put them in a fresh folder under the cluster's shared
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from estate.operators import namespace as ns
+from estate.operators import warehouse as wh
+from estate.session import run_dir
 from estate.sources.tables import read_table
 
 
@@ -65,3 +68,84 @@ def select_history_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_storage_footprint_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files and bytes beneath each metastore table's location."""
     return ns.table_storage_footprint(read_table(spark, tables_dir, "hms_tables"), read_table(spark, tables_dir, "fs_entries"))
+
+
+# ---------------------------------------------------------------- warehouse
+
+
+def filter_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open orders between 100,000 and 300,000 with a priority starting '1'."""
+    return wh.filter_rows(read_table(spark, tables_dir, "orders"))
+
+
+def grep_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document lines containing 'error'."""
+    return wh.grep_lines(read_table(spark, tables_dir, "documents"), "error")
+
+
+def year_view_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registered view of 1998's orders."""
+    return wh.year_view(spark, read_table(spark, tables_dir, "orders"), 1998)
+
+
+def count_by_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per year, written as comma-separated text in year order and read back."""
+    out = run_dir(spark, "count_by")
+    wh.write_delimited(wh.count_by_year(read_table(spark, tables_dir, "orders")), out, sep=",")
+    return spark.read.schema("year int, rows bigint").csv(out).orderBy("year")
+
+
+def grouped_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total and largest order per customer with the customer's name."""
+    return wh.grouped_totals(read_table(spark, tables_dir, "orders"), read_table(spark, tables_dir, "customer"))
+
+
+def rows_at_group_max_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's largest orders, ties kept."""
+    return wh.rows_at_group_max(read_table(spark, tables_dir, "orders"))
+
+
+def partition_total_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders with their customer's total."""
+    return wh.partition_total(read_table(spark, tables_dir, "orders"))
+
+
+def running_total_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running order value per customer in date order."""
+    return wh.running_total(read_table(spark, tables_dir, "orders"))
+
+
+def rank_within_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order value ranks within day and month."""
+    return wh.rank_within(read_table(spark, tables_dir, "orders"))
+
+
+def top_k_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten largest orders."""
+    return wh.top_k(read_table(spark, tables_dir, "orders"), 10)
+
+
+def _finished_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "orders").where(F.col("o_orderstatus") == "F")
+
+
+def numeric_histogram_exact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten equal-width bins of finished orders' values."""
+    return wh.numeric_histogram_exact(_finished_orders(spark, tables_dir), "o_totalprice", 10)
+
+
+def numeric_histogram_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate ten-bin histogram of finished orders' values."""
+    return wh.numeric_histogram_approx(_finished_orders(spark, tables_dir), "o_totalprice", 10)
+
+
+def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whitespace-separated token counts over all document texts."""
+    return wh.word_count(read_table(spark, tables_dir, "documents"))
+
+
+def word_count_spaces_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Single-space token counts, written as JSON-lines text sorted by word and read back in order."""
+    out = run_dir(spark, "word_count_spaces")
+    wh.word_count_spaces(read_table(spark, tables_dir, "documents")).write.mode("overwrite").json(out)
+    return spark.read.schema("word string, count bigint").json(out).orderBy("word")

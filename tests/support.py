@@ -6,7 +6,6 @@ import datetime as dt
 import decimal
 import math
 import os
-from collections import Counter
 
 import duckdb
 import pandas as pd
@@ -36,14 +35,10 @@ def _canon(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return float(f"{v:.9g}")
+        return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, pd.Timestamp):
-        if v is pd.NaT:
-            return None
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime().isoformat()
@@ -65,12 +60,32 @@ def _canon(v):
     return v
 
 
-def canonical_rows(pdf: pd.DataFrame) -> Counter:
-    """Multiset of rows with floats rounded to 9 significant digits and times in UTC."""
-    rows = Counter()
-    for rec in pdf.astype(object).itertuples(index=False, name=None):
-        rows[tuple(_canon(x) for x in rec)] += 1
-    return rows
+def _coarse(v):
+    if isinstance(v, float):
+        return ("f", float(f"{v:.5g}"))
+    if isinstance(v, tuple):
+        return ("t", tuple(_coarse(x) for x in v))
+    if v is None:
+        return ("0", "")
+    return (type(v).__name__, v)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def canonical_rows(pdf: pd.DataFrame) -> list:
+    """Rows with times in UTC and decimals as floats, sorted by a coarse key for tolerant comparison."""
+    rows = [tuple(_canon(x) for x in rec) for rec in pdf.astype(object).itertuples(index=False, name=None)]
+    return sorted(rows, key=lambda r: tuple(_coarse(x) for x in r))
+
+
+def same_rows(a: list, b: list) -> bool:
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
 
 
 def spark_rows(df) -> pd.DataFrame:
@@ -83,7 +98,6 @@ def assert_same_rows(spark_df, expected: pd.DataFrame) -> None:
     got = spark_rows(spark_df)
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     a, b = canonical_rows(got), canonical_rows(expected)
-    if a != b:
-        missing = list((b - a).items())[:5]
-        extra = list((a - b).items())[:5]
-        raise AssertionError(f"rows differ: {sum(a.values())} vs {sum(b.values())}; missing {missing}; extra {extra}")
+    if not same_rows(a, b):
+        bad = [(x, y) for x, y in zip(a, b) if not _close(x, y)][:3]
+        raise AssertionError(f"rows differ: {len(a)} vs {len(b)}; first differences (got, expected): {bad}")

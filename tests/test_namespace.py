@@ -65,5 +65,5 @@ def test_rollup_does_not_depend_on_partitioning(spark):
     listing = spark.read.parquet(tables_dir("0.01") + "/fs_entries.parquet")
     a = spark_rows(ns.directory_rollup(listing.repartition(1)))
     b = spark_rows(ns.directory_rollup(listing.repartition(13)))
-    from tests.support import canonical_rows
-    assert canonical_rows(a) == canonical_rows(b)
+    from tests.support import canonical_rows, same_rows
+    assert same_rows(canonical_rows(a), canonical_rows(b))

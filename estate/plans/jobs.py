@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estate.operators import catalog as cat
+from estate.operators import codescan as cs
 from estate.operators import namespace as ns
 from estate.operators import warehouse as wh
 from estate.session import run_dir
@@ -149,3 +151,71 @@ def word_count_spaces_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "word_count_spaces")
     wh.word_count_spaces(read_table(spark, tables_dir, "documents")).write.mode("overwrite").json(out)
     return spark.read.schema("word string, count bigint").json(out).orderBy("word")
+
+
+# ------------------------------------------------------------------ catalog
+
+
+def metastore_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per metastore table and partition key with partition counts."""
+    return cat.metastore_inventory(read_table(spark, tables_dir, "hms_tables"), read_table(spark, tables_dir, "hms_partitions"))
+
+
+def catalog_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Managed, external and view counts per cluster."""
+    return cat.catalog_counts(read_table(spark, tables_dir, "hms_tables"))
+
+
+def partition_sprawl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partitioned tables ranked by partition count per cluster."""
+    return cat.partition_sprawl(read_table(spark, tables_dir, "hms_tables"), read_table(spark, tables_dir, "hms_partitions"))
+
+
+def resolve_grants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Privileges resolved to the users and groups that hold them."""
+    return cat.resolved_grants_report(read_table(spark, tables_dir, "sentry_grants"))
+
+
+def privilege_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three privilege paths stacked into one report."""
+    return cat.privilege_report(read_table(spark, tables_dir, "sentry_grants"))
+
+
+# ----------------------------------------------------------------- codescan
+
+
+def read_script_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numbered lines of every script and properties file."""
+    return cs.read_script_lines(read_table(spark, tables_dir, "hql_scripts"))
+
+
+def set_statements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every SET key and value in the script corpus."""
+    return cs.set_statements(cs.read_script_lines(read_table(spark, tables_dir, "hql_scripts")))
+
+
+def scan_table_ddl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Table DDL statements on unquoted db.table names with their starting line."""
+    return cs.scan_table_ddl(read_table(spark, tables_dir, "hql_scripts"))
+
+
+def scan_settings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SET lines using renamed, removed or changed-default settings."""
+    return cs.scan_settings(cs.read_script_lines(read_table(spark, tables_dir, "hql_scripts")))
+
+
+def scan_expressions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reserved words and changed expressions anywhere in a line."""
+    return cs.scan_expressions(cs.read_script_lines(read_table(spark, tables_dir, "hql_scripts")))
+
+
+def script_scan_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All findings written as a four-column CSV findings file with a header, read back."""
+    out = run_dir(spark, "script_scan_report")
+    findings = cs.script_findings(read_table(spark, tables_dir, "hql_scripts"))
+    findings.orderBy("file_name", "line_number", "problematic_search").write.mode("overwrite").option("header", True).option(
+        "escape", '"'
+    ).csv(out)
+    return spark.read.schema("file_name string, line_number int, problematic_search string, recommendation string").option(
+        "header", True
+    ).option("escape", '"').csv(out)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from estate.operators import catalog as cat
 from estate.operators import codescan as cs
+from estate.operators import metrics as mx
 from estate.operators import namespace as ns
 from estate.operators import warehouse as wh
 from estate.session import run_dir
@@ -219,3 +220,31 @@ def script_scan_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema("file_name string, line_number int, problematic_search string, recommendation string").option(
         "header", True
     ).option("escape", '"').csv(out)
+
+
+# ------------------------------------------------------------------ metrics
+
+
+def select_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HDFS CPU series of a week for hosts matching a name pattern."""
+    return mx.select_metrics(read_table(spark, tables_dir, "metric_points"))
+
+
+def classify_workloads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resource use per application and workload class."""
+    return mx.classify_workloads(read_table(spark, tables_dir, "yarn_apps"))
+
+
+def hourly_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly min, mean and max per series over 45 days before the capture."""
+    return mx.hourly_rollup(read_table(spark, tables_dir, "metric_points"))
+
+
+def latest_capacity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest file-system capacity and use per cluster."""
+    return mx.latest_capacity(read_table(spark, tables_dir, "metric_points"))
+
+
+def role_cpu_percent_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly CPU use of host roles as a percentage of cores."""
+    return mx.role_cpu_percent(read_table(spark, tables_dir, "metric_points"), read_table(spark, tables_dir, "cluster_nodes"))

@@ -15,6 +15,7 @@ from estate.operators import catalog as cat
 from estate.operators import codescan as cs
 from estate.operators import metrics as mx
 from estate.operators import namespace as ns
+from estate.operators import topology as topo
 from estate.operators import warehouse as wh
 from estate.session import run_dir
 from estate.sources.tables import read_table
@@ -248,3 +249,60 @@ def latest_capacity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def role_cpu_percent_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly CPU use of host roles as a percentage of cores."""
     return mx.role_cpu_percent(read_table(spark, tables_dir, "metric_points"), read_table(spark, tables_dir, "cluster_nodes"))
+
+
+# ----------------------------------------------------------------- topology
+
+
+def role_placement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per role instance with host and cluster."""
+    return topo.role_placement(read_table(spark, tables_dir, "cluster_nodes"))
+
+
+def service_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Services per cluster with role and host counts."""
+    return topo.service_inventory(read_table(spark, tables_dir, "cluster_nodes"))
+
+
+def host_tiers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct hosts per cluster and tier."""
+    return topo.host_tiers(read_table(spark, tables_dir, "cluster_nodes"))
+
+
+def host_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inventory groups of hosts by service and role tokens."""
+    return topo.host_groups(read_table(spark, tables_dir, "cluster_nodes"))
+
+
+def missing_services_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Required service types each cluster lacks."""
+    return topo.missing_services(read_table(spark, tables_dir, "cluster_nodes"))
+
+
+def extract_host_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CPU clock, Java and OS facts per captured host."""
+    return topo.host_facts_report(read_table(spark, tables_dir, "host_cmd_output"))
+
+
+def disk_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Disk totals per host in GiB."""
+    return topo.disk_totals(read_table(spark, tables_dir, "host_cmd_output"))
+
+
+def node_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per host with facts, disk and roles."""
+    return topo.node_report(read_table(spark, tables_dir, "cluster_nodes"), read_table(spark, tables_dir, "host_cmd_output"))
+
+
+def host_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Role labels, cores and memory per host."""
+    return topo.host_inventory(read_table(spark, tables_dir, "cluster_nodes"))
+
+
+def cluster_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per cluster with host, worker, catalog and capacity totals."""
+    return topo.cluster_summary(
+        read_table(spark, tables_dir, "cluster_nodes"),
+        cat.catalog_counts(read_table(spark, tables_dir, "hms_tables")),
+        mx.latest_capacity(read_table(spark, tables_dir, "metric_points")),
+    )

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from estate.operators import catalog as cat
 from estate.operators import codescan as cs
+from estate.operators import configs as cfg
 from estate.operators import metrics as mx
 from estate.operators import namespace as ns
+from estate.operators import readiness as rd
 from estate.operators import topology as topo
 from estate.operators import warehouse as wh
 from estate.session import run_dir
@@ -306,3 +308,72 @@ def cluster_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         cat.catalog_counts(read_table(spark, tables_dir, "hms_tables")),
         mx.latest_capacity(read_table(spark, tables_dir, "metric_points")),
     )
+
+
+# ------------------------------------------------------------------ configs
+
+
+def flatten_configs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct configuration rows with effective values."""
+    return cfg.flatten_configs(read_table(spark, tables_dir, "svc_configs"))
+
+
+def redact_configs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Configuration with secret values masked."""
+    return cfg.redact_configs(read_table(spark, tables_dir, "svc_configs"))
+
+
+def expand_xml_properties_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Property rows held in XML snippets inside configuration values."""
+    return cfg.expand_xml_properties(read_table(spark, tables_dir, "svc_configs"))
+
+
+def history_done_dir_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Job-history directory per cluster."""
+    return cfg.history_done_dir(read_table(spark, tables_dir, "svc_configs"))
+
+
+def security_settings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TLS and Kerberos settings per service family."""
+    return cfg.security_settings(read_table(spark, tables_dir, "svc_configs"))
+
+
+def security_posture_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manager security posture per capture."""
+    return cfg.security_posture(read_table(spark, tables_dir, "svc_configs"))
+
+
+# ---------------------------------------------------------------- readiness
+
+
+def normalize_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comparable Java and OS versions per host."""
+    return rd.normalize_versions(read_table(spark, tables_dir, "host_cmd_output"))
+
+
+def unsupported_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hosts whose OS, Java or Python version is unsupported."""
+    return rd.unsupported_versions(read_table(spark, tables_dir, "host_cmd_output"), read_table(spark, tables_dir, "cluster_nodes"))
+
+
+def check_prerequisites_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prerequisite checks per host."""
+    return rd.check_prerequisites(read_table(spark, tables_dir, "host_cmd_output"), read_table(spark, tables_dir, "cluster_nodes"))
+
+
+def readiness_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cluster and check: hosts, failures and whether all passed."""
+    return rd.readiness_summary(check_prerequisites_job(spark, tables_dir))
+
+
+def readiness_check_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole pre-install check as error rows with a per-cluster yes/no verdict per check family."""
+    nodes = read_table(spark, tables_dir, "cluster_nodes")
+    outputs = read_table(spark, tables_dir, "host_cmd_output")
+    configs = read_table(spark, tables_dir, "svc_configs")
+    errors = rd.readiness_errors(outputs, nodes, topo.missing_services(nodes), cfg.security_settings(configs))
+    clusters = nodes.where(F.col("cluster").isNotNull()).select("bundle_id", "cluster").distinct()
+    verdicts = rd.readiness_verdicts(errors, clusters)
+    return errors.join(verdicts, ["bundle_id", "cluster"], "right").select(
+        "bundle_id", "cluster", "family", "ready", "errors", "subject", "check", "observed"
+    ).where(F.col("check").isNull() | F.col("check").startswith(F.col("family")))

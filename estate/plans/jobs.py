@@ -8,6 +8,8 @@ write files put them in a fresh folder under the cluster's shared
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,14 @@ from estate.operators import configs as cfg
 from estate.operators import metrics as mx
 from estate.operators import namespace as ns
 from estate.operators import readiness as rd
+from estate.operators import sorting as srt
 from estate.operators import topology as topo
 from estate.operators import warehouse as wh
+from estate.operators import weblogs as wl
 from estate.session import run_dir
+from estate.sources import listing, sinks
 from estate.sources.tables import read_table
+from estate.streaming import ingest
 
 
 # ---------------------------------------------------------------- namespace
@@ -377,3 +383,130 @@ def readiness_check_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return errors.join(verdicts, ["bundle_id", "cluster"], "right").select(
         "bundle_id", "cluster", "family", "ready", "errors", "subject", "check", "observed"
     ).where(F.col("check").isNull() | F.col("check").startswith(F.col("family")))
+
+
+# ------------------------------------------------------------------ weblogs
+
+
+def parse_weblogs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed access-log lines with a parse flag."""
+    return wl.parse_weblogs(read_table(spark, tables_dir, "access_log"))
+
+
+def traffic_by_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and bytes per hour and status."""
+    return wl.traffic_by_hour(read_table(spark, tables_dir, "access_log"))
+
+
+def session_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-session request summary."""
+    return wl.session_summary(read_table(spark, tables_dir, "access_log"))
+
+
+# -------------------------------------------------------- writers and loads
+
+
+def global_sort_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line items sorted by key into eight ordered Parquet parts, read back with part and row."""
+    out = run_dir(spark, "global_sort")
+    srt.global_sort(read_table(spark, tables_dir, "lineitem"), srt.SORT_KEY, 8, out)
+    return srt.read_sorted_parts(spark, out, srt.SORT_KEY).select(
+        "part", F.col("row_in_part").cast("long"), "l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "l_extendedprice"
+    )
+
+
+def validate_sorted_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sort the line items into parts, then check the parts and write the validation report."""
+    out = run_dir(spark, "validate_sorted")
+    srt.global_sort(read_table(spark, tables_dir, "lineitem"), srt.SORT_KEY, 8, os.path.join(out, "parts"))
+    report = srt.validate_sorted(spark, os.path.join(out, "parts"))
+    report.write.mode("overwrite").json(os.path.join(out, "report"))
+    return spark.read.schema("rows long, violations long, checksum long").json(os.path.join(out, "report"))
+
+
+def write_partitioned_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with a positive balance inserted into a table partitioned by market segment."""
+    out = run_dir(spark, "write_partitioned")
+    rows = read_table(spark, tables_dir, "customer").where(F.col("c_acctbal") > 0).select(
+        "c_custkey", "c_name", "c_acctbal", "c_mktsegment"
+    )
+    sinks.write_partitioned(rows, out, ["c_mktsegment"])
+    return spark.read.schema("c_custkey long, c_name string, c_acctbal double, c_mktsegment string").parquet(out)
+
+
+def write_keyed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line items keyed on (order, line number) in 16 hash buckets, read back from the table."""
+    li = read_table(spark, tables_dir, "lineitem").select(
+        "l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "l_quantity", "l_extendedprice", "l_discount", "l_shipdate"
+    )
+    order = [
+        F.col("l_extendedprice").isNull(), -F.col("l_extendedprice"), F.col("l_partkey").isNull(), F.col("l_partkey"),
+        F.col("l_suppkey").isNull(), F.col("l_suppkey"), F.col("l_shipdate").isNull(), F.col("l_shipdate"),
+    ]
+    keyed = sinks.one_row_per_key(li, ["l_orderkey", "l_linenumber"], order)
+    out = run_dir(spark, "write_keyed")
+    name = "lineitem_keyed_" + os.path.basename(out).replace("-", "_")
+    return sinks.write_keyed(spark, keyed, name, out, ["l_orderkey", "l_linenumber"], 16)
+
+
+def fs_listing_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing captures loaded into a clean entry table partitioned by bundle and cluster."""
+    out = run_dir(spark, "fs_listing_ingest")
+    return listing.fs_listing_ingest(read_table(spark, tables_dir, "fs_entries"), os.path.join(out, "entries"), os.path.join(out, "quarantine"))
+
+
+def metric_points_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metric points streamed into a day-partitioned history table without repeats."""
+    out = run_dir(spark, "metric_points_ingest")
+    return ingest.ingest_metric_points(
+        spark, tables_dir, os.path.join(out, "history"), os.path.join(out, "quarantine"), os.path.join(out, "checkpoint"),
+        pattern="metric_points.parquet",
+    )
+
+
+def _listing_reports(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    fs = read_table(spark, tables_dir, "fs_entries")
+    return {
+        "directory_rollup": ns.directory_rollup(fs),
+        "modification_histogram": ns.modification_histogram(fs),
+        "storage_by_owner": ns.storage_by_owner(fs),
+    }
+
+
+def write_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directory, modification and owner reports written per cluster; rows per report and cluster."""
+    out = run_dir(spark, "write_reports")
+    written = sinks.write_reports(_listing_reports(spark, tables_dir), out)
+    return sinks.report_catalog(spark, written)
+
+
+def discovery_reports(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Every estate report of a capture bundle, by report name."""
+    t = {name: read_table(spark, tables_dir, name) for name in (
+        "fs_entries", "cluster_nodes", "host_cmd_output", "svc_configs", "metric_points", "yarn_apps",
+        "hms_tables", "hms_partitions", "sentry_grants",
+    )}
+    catalog = cat.catalog_counts(t["hms_tables"])
+    capacity = mx.latest_capacity(t["metric_points"])
+    reports = _listing_reports(spark, tables_dir)
+    reports.update({
+        "nodes": topo.node_report(t["cluster_nodes"], t["host_cmd_output"]),
+        "services": topo.service_inventory(t["cluster_nodes"]),
+        "role_placement": topo.role_placement(t["cluster_nodes"]),
+        "configs": cfg.redact_configs(t["svc_configs"]),
+        "metrics_hourly": mx.hourly_rollup(t["metric_points"]),
+        "workloads": mx.classify_workloads(t["yarn_apps"]),
+        "metastore": cat.metastore_inventory(t["hms_tables"], t["hms_partitions"]),
+        "grants": cat.privilege_report(t["sentry_grants"]),
+        "capacity": capacity,
+        "security": cfg.security_settings(t["svc_configs"]),
+        "clusters": topo.cluster_summary(t["cluster_nodes"], catalog, capacity),
+    })
+    return reports
+
+
+def discovery_report_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and write the whole estate report set; rows per report and cluster."""
+    out = run_dir(spark, "discovery_reports")
+    written = sinks.write_reports(discovery_reports(spark, tables_dir), out)
+    return sinks.report_catalog(spark, written)

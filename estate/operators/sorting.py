@@ -59,11 +59,3 @@ SELECT CAST(count(*) AS BIGINT) AS rows, CAST(0 AS BIGINT) AS violations,
 FROM lineitem
 """
 
-
-WRITE_KEYED_SQL = """
-SELECT l_orderkey, l_linenumber, l_partkey, l_suppkey, l_quantity, l_extendedprice, l_discount, l_shipdate
-FROM (SELECT *, row_number() OVER (PARTITION BY l_orderkey, l_linenumber
-                                   ORDER BY l_extendedprice DESC NULLS LAST, l_partkey NULLS LAST, l_suppkey NULLS LAST,
-                                            l_shipdate NULLS LAST) AS rn FROM lineitem)
-WHERE rn = 1
-"""

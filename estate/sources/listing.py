@@ -106,3 +106,9 @@ def fs_listing_ingest(listing: DataFrame, table: str, quarantine: str) -> DataFr
     )
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in listing.select(*ENTRY_COLUMNS).schema.fields)
     return listing.sparkSession.read.schema(schema).parquet(table).select(*ENTRY_COLUMNS)
+
+
+FS_LISTING_INGEST_SQL = """
+SELECT DISTINCT ON (bundle_id, cluster, path) bundle_id, cluster, path, replication, mtime, atime, block_size, blocks, size, owner, grp, permission
+FROM fs_entries WHERE starts_with(path, '/') AND size >= 0 AND blocks >= 0 AND block_size >= 0 AND replication >= 0
+"""

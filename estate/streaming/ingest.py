@@ -82,3 +82,10 @@ def read_history(spark: SparkSession, table: str) -> DataFrame:
         "ts timestamp, value double, min_value double, mean_value double, max_value double, unit string, day date"
     )
     return spark.read.schema(schema).parquet(table).select(*HISTORY_COLUMNS)
+
+
+METRIC_POINTS_INGEST_SQL = """
+SELECT DISTINCT bundle_id, cluster, metric, service_name, hostname, role_type, ts, CAST(timezone('UTC', ts) AS DATE) AS day,
+       value, min_value, mean_value, max_value, unit
+FROM metric_points WHERE ts IS NOT NULL AND metric IS NOT NULL
+"""

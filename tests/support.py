@@ -27,7 +27,7 @@ def duck_rows(sql: str, folder: str) -> pd.DataFrame:
     for name in sorted(os.listdir(folder)):
         if name.endswith(".parquet"):
             con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{os.path.join(folder, name)}')")
-    table = con.execute(sql).to_arrow_table()
+    table = con.sql(sql).to_arrow_table()
     return pd.DataFrame(table.to_pylist(), columns=table.column_names, dtype=object)
 
 

@@ -4,22 +4,10 @@ import pytest
 
 from estate.operators import sorting as srt
 from estate.plans import jobs
-from estate.sources import sinks
+from estate.sources import listing, sinks
 from estate.streaming import ingest
 from tests.support import assert_same_rows, duck_rows, spark_rows, tables_dir
 
-WRITE_PARTITIONED_SQL = "SELECT c_custkey, c_name, c_acctbal, c_mktsegment FROM customer WHERE c_acctbal > 0"
-INGEST_SQL = """
-SELECT DISTINCT bundle_id, cluster, metric, service_name, hostname, role_type, ts, CAST(timezone('UTC', ts) AS DATE) AS day,
-       value, min_value, mean_value, max_value, unit
-FROM metric_points WHERE ts IS NOT NULL AND metric IS NOT NULL
-"""
-LISTING_SQL = """
-SELECT DISTINCT ON (bundle_id, cluster, path) bundle_id, cluster, path, replication, mtime, atime, block_size, blocks, size, owner, grp, permission
-FROM fs_entries WHERE starts_with(path, '/') AND size >= 0 AND blocks >= 0 AND block_size >= 0 AND replication >= 0
-"""
-
-
 @pytest.mark.parametrize("scale", ["0.01", "odd"])
 def test_sort_and_validate(spark, scale):
     folder = tables_dir(scale)
@@ -45,10 +33,10 @@ def test_validation_counts_violations(spark, scratch):
 @pytest.mark.parametrize("scale", ["0.01", "odd"])
 def test_partitioned_keyed_ingest(spark, scale):
     folder = tables_dir(scale)
-    assert_same_rows(jobs.write_partitioned_job(spark, folder), duck_rows(WRITE_PARTITIONED_SQL, folder))
-    assert_same_rows(jobs.write_keyed_job(spark, folder), duck_rows(srt.WRITE_KEYED_SQL, folder))
-    assert_same_rows(jobs.fs_listing_ingest_job(spark, folder), duck_rows(LISTING_SQL, folder))
-    assert_same_rows(jobs.metric_points_ingest_job(spark, folder), duck_rows(INGEST_SQL, folder))
+    assert_same_rows(jobs.write_partitioned_job(spark, folder), duck_rows(sinks.WRITE_PARTITIONED_SQL, folder))
+    assert_same_rows(jobs.write_keyed_job(spark, folder), duck_rows(sinks.WRITE_KEYED_SQL, folder))
+    assert_same_rows(jobs.fs_listing_ingest_job(spark, folder), duck_rows(listing.FS_LISTING_INGEST_SQL, folder))
+    assert_same_rows(jobs.metric_points_ingest_job(spark, folder), duck_rows(ingest.METRIC_POINTS_INGEST_SQL, folder))
 
 
 def test_ingest_rerun_adds_nothing(spark, scratch):
@@ -61,7 +49,6 @@ def test_ingest_rerun_adds_nothing(spark, scratch):
 
 
 def test_listing_reload_replaces_bundle(spark, scratch):
-    from estate.sources import listing
     fs = spark.read.parquet(os.path.join(tables_dir("0.01"), "fs_entries.parquet"))
     table = os.path.join(scratch, "t")
     n1 = listing.fs_listing_ingest(fs, table, os.path.join(scratch, "q")).count()

@@ -3,8 +3,8 @@
 The sort range-partitions on the key, so each output part holds a contiguous
 key range, and sorts within parts; no task sees more than its range. The
 validation reads the parts back with each row's position in its file and
-checks order within parts (a window over one file) and between consecutive
-non-empty parts (a small table of per-part first and last keys).
+checks order within bounded blocks of each part and then between consecutive
+blocks and non-empty parts, on a table of one row per block.
 """
 
 from __future__ import annotations
@@ -31,26 +31,44 @@ def _key_struct(keys: list[str], prefix: str = "") -> F.Column:
     return F.struct(*[F.col(prefix + k).alias(k) for k in keys])
 
 
-def validate_sorted(spark: SparkSession, path: str, keys: list[str] = SORT_KEY) -> DataFrame:
+# Rows per block of the within-part order check: a block is the unit one task sorts.
+CHECK_BLOCK_ROWS = 1 << 20
+
+
+def validate_sorted(spark: SparkSession, path: str, keys: list[str] = SORT_KEY, block_rows: int = CHECK_BLOCK_ROWS) -> DataFrame:
     """One row: total rows, adjacent pairs whose key decreases, and the checksum
-    sum(l_orderkey * 1000 + l_linenumber) as a 64-bit integer."""
+    sum(l_orderkey * 1000 + l_linenumber) as a 64-bit integer.
+
+    Each part is cut into blocks of ``block_rows`` consecutive rows. Pairs inside
+    a block are compared with ``lag`` over the block, so no task holds more than
+    one block however large a part is. Each block is then reduced to its row
+    count, violations, checksum and first and last keys; consecutive blocks, of
+    the same part or of the next non-empty part, are compared on that small
+    table, which has one row per block.
+    """
     rows = read_sorted_parts(spark, path, keys)
     k = _key_struct(keys)
-    w = Window.partitionBy("part").orderBy("row_in_part")
-    within = rows.select("part", "row_in_part", k.alias("k"), F.lag(k).over(w).alias("prev"))
-    inner = within.agg(F.count_if(F.col("prev").isNotNull() & (F.col("k") < F.col("prev"))).alias("v")).first()["v"]
-    bounds = rows.groupBy("part").agg(
-        F.min_by(k, "row_in_part").alias("first"), F.max_by(k, "row_in_part").alias("last")
+    block = F.floor((F.col("row_in_part") - 1) / F.lit(block_rows))
+    in_block = Window.partitionBy("part", "block").orderBy("row_in_part")
+    term = F.col("l_orderkey").cast("long") * 1000 + F.col("l_linenumber").cast("long")
+    within = rows.select("part", block.alias("block"), "row_in_part", k.alias("k"), term.alias("term")).select(
+        "*", F.lag("k").over(in_block).alias("prev")
+    )
+    per_block = within.groupBy("part", "block").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("prev").isNotNull() & (F.col("k") < F.col("prev"))).alias("v"),
+        F.sum("term").alias("cs"),
+        F.min_by("k", "row_in_part").alias("first"),
+        F.max_by("k", "row_in_part").alias("last"),
     )
-    wb = Window.orderBy("part")
-    between = bounds.select(F.col("first"), F.lag("last").over(wb).alias("prev_last")).agg(
-        F.count_if(F.col("prev_last").isNotNull() & (F.col("first") < F.col("prev_last"))).alias("v")
-    ).first()["v"]
-    totals = rows.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum(F.col("l_orderkey").cast("long") * 1000 + F.col("l_linenumber").cast("long")), F.lit(0)).alias("checksum"),
+    in_order = Window.orderBy("part", "block")
+    joined = per_block.select("*", F.lag("last").over(in_order).alias("prev_last"))
+    return joined.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
+        (F.coalesce(F.sum("v"), F.lit(0)) + F.count_if(F.col("prev_last").isNotNull() & (F.col("first") < F.col("prev_last"))))
+        .cast("long").alias("violations"),
+        F.coalesce(F.sum("cs"), F.lit(0)).cast("long").alias("checksum"),
     )
-    return totals.select("rows", F.lit(int(inner + between)).cast("long").alias("violations"), F.col("checksum").cast("long"))
 
 
 VALIDATE_SORTED_SQL = """

@@ -8,6 +8,8 @@ prerequisite rules are arguments with the defaults below.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -211,18 +213,26 @@ def readiness_errors(outputs: DataFrame, nodes: DataFrame, missing: DataFrame, s
     return prereq.unionByName(versions).unionByName(services).unionByName(sec)
 
 
-def readiness_verdicts(errors: DataFrame, clusters: DataFrame) -> DataFrame:
+def check_family(check: Column) -> Column:
+    """Family of a check name: its leading lower-case word ('version_java' is in 'version')."""
+    return F.regexp_extract(check, r"^([a-z]+)", 1)
+
+
+# Check families of a readiness run: one per prerequisite, plus versions, required services and security.
+READINESS_FAMILIES = sorted({re.match(r"[a-z]+", name).group(0) for name, *_ in PREREQUISITES} | {"version", "required", "security"})
+
+
+def readiness_verdicts(errors: DataFrame, clusters: DataFrame, families: list[str] = READINESS_FAMILIES) -> DataFrame:
     """Yes/no summary per cluster and check family, from the error rows.
 
-    ``clusters`` lists (bundle_id, cluster); each gets a row per check family
-    seen anywhere, 'yes' when it has no error in that family.
+    ``clusters`` lists (bundle_id, cluster); each gets a row per family of the
+    run, 'yes' when it has no error in that family. Errors are counted per
+    family first, so the grid of clusters and families never meets the error rows.
     """
-    fam = errors.select(F.regexp_extract("check", r"^([a-z]+)", 1).alias("family"), "bundle_id", "cluster")
-    families = fam.select("family").distinct()
-    counts = fam.groupBy("bundle_id", "cluster", "family").agg(F.count(F.lit(1)).alias("errors"))
-    fams = F.array_sort(F.collect_set("family"))
-    all_fams = families.agg(fams.alias("families"))
-    grid = clusters.join(F.broadcast(all_fams), how="left").select("bundle_id", "cluster", F.explode_outer("families").alias("family"))
+    counts = errors.groupBy("bundle_id", "cluster", check_family(F.col("check")).alias("family")).agg(
+        F.count(F.lit(1)).alias("errors")
+    )
+    grid = clusters.select("bundle_id", "cluster", F.explode(F.array(*[F.lit(f) for f in families])).alias("family"))
     out = grid.join(counts, ["bundle_id", "cluster", "family"], "left")
     n = F.coalesce("errors", F.lit(0)).cast("long")
     return out.select("bundle_id", "cluster", "family", n.alias("errors"), F.when(n == 0, "yes").otherwise("no").alias("ready"))

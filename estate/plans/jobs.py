@@ -380,9 +380,10 @@ def readiness_check_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     errors = rd.readiness_errors(outputs, nodes, topo.missing_services(nodes), cfg.security_settings(configs))
     clusters = nodes.where(F.col("cluster").isNotNull()).select("bundle_id", "cluster").distinct()
     verdicts = rd.readiness_verdicts(errors, clusters)
-    return errors.join(verdicts, ["bundle_id", "cluster"], "right").select(
+    tagged = errors.withColumn("family", rd.check_family(F.col("check")))
+    return tagged.join(verdicts, ["bundle_id", "cluster", "family"], "right").select(
         "bundle_id", "cluster", "family", "ready", "errors", "subject", "check", "observed"
-    ).where(F.col("check").isNull() | F.col("check").startswith(F.col("family")))
+    )
 
 
 # ------------------------------------------------------------------ weblogs

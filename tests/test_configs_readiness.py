@@ -121,3 +121,25 @@ def test_check_run_and_security_have_rows(spark):
     assert set(run["ready"]) <= {"yes", "no"} and len(run) > 0
     posture = spark_rows(jobs.security_posture_job(spark, folder))
     assert posture["bundle_id"].is_unique
+
+
+def test_verdicts_cover_every_family_of_every_cluster(spark):
+    errors = spark.createDataFrame(
+        [("b1", "c1", "h1", "swappiness", "60"), ("b1", "c1", "h2", "swappiness", "30"), ("b1", "c1", "h1", "version_java", "11")],
+        "bundle_id string, cluster string, subject string, check string, observed string",
+    )
+    clusters = spark.createDataFrame([("b1", "c1"), ("b1", "c2")], "bundle_id string, cluster string")
+    got = {(r["cluster"], r["family"]): (r["errors"], r["ready"]) for r in rd.readiness_verdicts(errors, clusters).collect()}
+    assert len(got) == 2 * len(rd.READINESS_FAMILIES)
+    assert got[("c1", "swappiness")] == (2, "no") and got[("c1", "version")] == (1, "no")
+    assert got[("c1", "selinux")] == (0, "yes") and all(v == (0, "yes") for (c, _), v in got.items() if c == "c2")
+
+
+def test_check_run_rows_belong_to_their_family(spark):
+    run = spark_rows(jobs.readiness_check_run_job(spark, tables_dir("odd")))
+    with_check = run[run["check"].notna()]
+    assert all(c.startswith(f) for c, f in zip(with_check["check"], with_check["family"]))
+    per = with_check.groupby(["bundle_id", "cluster", "family"]).size().to_dict()
+    for key, n in per.items():
+        row = run[(run["bundle_id"] == key[0]) & (run["cluster"] == key[1]) & (run["family"] == key[2])].iloc[0]
+        assert row["errors"] == n and row["ready"] == "no"

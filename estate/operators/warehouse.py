@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from estate.operators.ranking import rank_by_value
 from estate.plans.strategy import broadcast_if_small, join_null_safe
 
 # ------------------------------------------------------------------ filters
@@ -216,16 +217,15 @@ FROM orders
 
 
 def rank_within(orders: DataFrame) -> DataFrame:
-    """Rank of each order's value within its calendar day and month (gaps after ties)."""
-    day = F.to_date("o_orderdate")
-    month = F.date_trunc("month", F.col("o_orderdate"))
-    return orders.select(
-        "o_orderkey",
-        "o_orderdate",
-        "o_totalprice",
-        F.rank().over(Window.partitionBy(day).orderBy(F.col("o_totalprice").asc_nulls_last())).cast("int").alias("day_rank"),
-        F.rank().over(Window.partitionBy(month).orderBy(F.col("o_totalprice").asc_nulls_last())).cast("int").alias("month_rank"),
+    """Rank of each order's value within its calendar day and month (gaps after ties,
+    null values last). Ranks come from value counts (see :mod:`estate.operators.ranking`),
+    so a busy month is never sorted in one task."""
+    o = orders.select(
+        "o_orderkey", "o_orderdate", "o_totalprice",
+        F.to_date("o_orderdate").alias("_day"), F.date_trunc("month", F.col("o_orderdate")).alias("_month"),
     )
+    ranked = rank_by_value(rank_by_value(o, ["_day"], "o_totalprice", "day_rank"), ["_month"], "o_totalprice", "month_rank")
+    return ranked.select("o_orderkey", "o_orderdate", "o_totalprice", "day_rank", "month_rank")
 
 
 RANK_WITHIN_SQL = """

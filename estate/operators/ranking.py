@@ -2,16 +2,21 @@
 
 ``rank() OVER (PARTITION BY g ORDER BY v)`` sorts every group in a single task,
 so one large group (a busy month, a dominant customer) becomes one huge sort.
-The rank of a value is 1 + the number of rows of its group with a smaller
-value, and that can be computed from counts:
+Here each group's values are cut into buckets at approximate quantiles (a small
+aggregate, one row per group), and:
 
-1. count rows per (group, value); partial aggregation absorbs repeated values;
-2. cut each group's distinct values into buckets at approximate quantiles;
-3. within a (group, bucket), add up the counts of smaller values with a window,
-   and add the counts of all earlier buckets from a table of one row per bucket;
-4. join the rank of each (group, value) back to the rows.
+1. each row is ranked with ``rank()`` inside its (group, bucket) only;
+2. the rows of all earlier buckets of the group are counted from a table of
+   one row per (group, bucket), built by partial aggregation;
+3. the rank is the sum of the two.
 
-Every sort is bounded by a bucket of distinct values, and ties cost nothing.
+Equal values always share a bucket, so ties rank alike. The full data is
+shuffled once, for the bucket window; the bounds and bucket counts are small
+and reach every task by broadcast when adaptive execution sees their size.
+
+Bucketing costs a few small extra stages, so it is only used when a group is
+too large for one task: the largest group is counted first, and groups that
+all fit under ``SINGLE_TASK_ROWS`` are ranked with a plain window.
 """
 
 from __future__ import annotations
@@ -19,34 +24,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from estate.plans.strategy import broadcast_if_small, join_null_safe
+from estate.plans.strategy import join_null_safe
 
-# Buckets of distinct values per group; a bucket is the unit one window task sorts.
+# Buckets per group; a bucket is the unit one window task sorts.
 RANK_BUCKETS = 64
+# Largest group ranked by one window task.
+SINGLE_TASK_ROWS = 5_000_000
 
 
-def rank_by_value(df: DataFrame, groups: list[str], value: str, name: str, buckets: int = RANK_BUCKETS) -> DataFrame:
+def rank_by_value(
+    df: DataFrame, groups: list[str], value: str, name: str, buckets: int = RANK_BUCKETS,
+    single_task_rows: int = SINGLE_TASK_ROWS,
+) -> DataFrame:
     """``df`` with column ``name``: rank of ``value`` ascending within ``groups``, gaps after
     ties, nulls last (all nulls of a group tie after its non-null values)."""
-    vals = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
+    largest = df.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+    if largest <= single_task_rows:
+        whole = Window.partitionBy(*groups).orderBy(F.col(value).asc_nulls_last())
+        return df.select(*df.columns, F.rank().over(whole).cast("int").alias(name))
     fractions = [i / buckets for i in range(1, buckets)]
-    bounds = vals.where(F.col(value).isNotNull()).groupBy(*groups).agg(
-        F.percentile_approx(value, fractions).alias("_bounds")
-    )
+    bounds = df.where(F.col(value).isNotNull()).groupBy(*groups).agg(F.percentile_approx(value, fractions).alias("_bounds"))
     v = F.col(value)
-    with_bounds = join_null_safe(vals, broadcast_if_small(bounds), groups, "left")
     no_bounds = F.array().cast(f"array<{df.schema[value].dataType.simpleString()}>")
-    bucket = F.when(v.isNull(), F.lit(buckets)).otherwise(
-        F.size(F.filter(F.coalesce(F.col("_bounds"), no_bounds), lambda b: b < v))
-    )
-    vb = with_bounds.select(*groups, value, "_n", bucket.alias("_bucket"))
-    smaller = Window.partitionBy(*groups, "_bucket").orderBy(F.col(value).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    in_bucket = vb.select(*groups, value, "_bucket", F.sum("_n").over(smaller).alias("_before"))
-    per_bucket = vb.groupBy(*groups, "_bucket").agg(F.sum("_n").alias("_bn"))
+    bucket = F.when(v.isNull(), F.lit(buckets)).otherwise(F.size(F.filter(F.coalesce(F.col("_bounds"), no_bounds), lambda b: b < v)))
+    rows = join_null_safe(df, bounds, groups, "left").select(*df.columns, bucket.alias("_bucket"))
+    counts = rows.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_bn"))
     earlier_w = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = per_bucket.select(*groups, "_bucket", F.sum("_bn").over(earlier_w).alias("_earlier"))
-    ranks = join_null_safe(in_bucket, earlier, [*groups, "_bucket"], "inner").select(
-        *groups, value,
-        (F.lit(1) + F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_earlier"), F.lit(0))).cast("int").alias(name),
-    )
-    return join_null_safe(df, ranks, [*groups, value], "left")
+    earlier = counts.select(*groups, "_bucket", F.coalesce(F.sum("_bn").over(earlier_w), F.lit(0)).alias("_earlier"))
+    in_bucket = Window.partitionBy(*groups, "_bucket").orderBy(v.asc_nulls_last())
+    ranked = rows.withColumn("_r", F.rank().over(in_bucket))
+    out = join_null_safe(ranked, earlier, [*groups, "_bucket"], "left")
+    return out.select(*df.columns, (F.col("_earlier") + F.col("_r")).cast("int").alias(name))

@@ -18,8 +18,8 @@ def brute_rank(rows):
     return out
 
 
-@pytest.mark.parametrize("buckets", [1, 2, 3, 64])
-def test_rank_matches_brute_force(spark, buckets):
+@pytest.mark.parametrize("buckets,single_task_rows", [(1, 0), (2, 0), (3, 0), (64, 0), (64, 10**9)])
+def test_rank_matches_brute_force(spark, buckets, single_task_rows):
     rnd = random.Random(7)
     rows = []
     for i in range(400):
@@ -28,13 +28,14 @@ def test_rank_matches_brute_force(spark, buckets):
         v = None if rnd.random() < 0.05 else float(rnd.randint(0, 40))
         rows.append((g, v))
     df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(rows)], "id int, g string, v double")
-    got = spark_rows(rank_by_value(df, ["g"], "v", "r", buckets=buckets))
+    got = spark_rows(rank_by_value(df, ["g"], "v", "r", buckets=buckets, single_task_rows=single_task_rows))
     expected = brute_rank(rows)
     assert len(got) == len(rows)
     assert {int(i): int(r) for i, r in zip(got["id"], got["r"])} == expected
 
 
-def test_rank_of_an_all_null_group(spark):
+@pytest.mark.parametrize("single_task_rows", [0, 10**9])
+def test_rank_of_an_all_null_group(spark, single_task_rows):
     df = spark.createDataFrame([(1, "x", None), (2, "x", None), (3, "y", 2.0)], "id int, g string, v double")
-    got = spark_rows(rank_by_value(df, ["g"], "v", "r")).sort_values("id")
+    got = spark_rows(rank_by_value(df, ["g"], "v", "r", single_task_rows=single_task_rows)).sort_values("id")
     assert list(got["r"]) == [1, 1, 1]

@@ -133,6 +133,52 @@ def unsupported_versions(
     return checks.unionByName(py_rows).where(~F.col("ok")).select("hostname", "check", "observed")
 
 
+UNSUPPORTED_VERSIONS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM host_cmd_output),
+l AS (
+  SELECT hostname, command, captured_at, generate_subscripts(string_split(t, chr(10)), 1) AS pos, unnest(string_split(t, chr(10))) AS line
+  FROM (SELECT *, CASE WHEN command = 'java -version' AND stdout = '' THEN stderr ELSE stdout END AS t FROM o)
+),
+java AS (SELECT hostname, arg_max(line, (captured_at, pos)) AS banner
+         FROM l WHERE command = 'java -version' AND regexp_matches(line, '^((?:java|openjdk) version)\\s+"([^"]*)"') GROUP BY 1),
+d AS (SELECT hostname, arg_max(regexp_extract(line, '^Description:\\s+(.*)$', 1), (captured_at, pos)) AS os
+      FROM l WHERE command = 'lsb_release -a' AND regexp_matches(line, '^Description:\\s+(.*)$') GROUP BY 1),
+f AS (
+  SELECT h.hostname, d.os,
+         regexp_extract(java.banner, '^((?:java|openjdk) version)\\s+"([^"]*)"', 2) AS jv,
+         regexp_extract(java.banner, '^((?:java|openjdk) version)\\s+"([^"]*)"', 1) AS vendor
+  FROM (SELECT DISTINCT hostname FROM o) h LEFT JOIN java USING (hostname) LEFT JOIN d USING (hostname)
+),
+r AS (
+  SELECT *, CASE WHEN regexp_matches(jv, '^1\\.[0-9]+') THEN regexp_extract(jv, '^(1\\.[0-9]+)', 1)
+                 ELSE nullif(regexp_extract(jv, '^([0-9]+)', 1), '') END AS rel
+  FROM f
+),
+hue AS (SELECT DISTINCT lower(hostname) AS hk FROM (SELECT hostname, unnest(roles) AS r FROM cluster_nodes) WHERE r.service_type = 'HUE'),
+py AS (
+  SELECT lower(hostname) AS hk, arg_max(v, (captured_at, v)) AS v
+  FROM (SELECT hostname, captured_at, regexp_replace(CASE WHEN stderr <> '' THEN stderr ELSE stdout END, '^\\s+|\\s+$', '', 'g') AS v
+        FROM host_cmd_output WHERE command = 'python --version')
+  GROUP BY 1
+),
+c AS (
+  SELECT hostname, 'os' AS "check", os AS observed,
+         coalesce(os IN ('Red Hat Enterprise Linux Server release 8.4 (Ootpa)', 'Red Hat Enterprise Linux Server release 8.2 (Ootpa)',
+                         'Red Hat Enterprise Linux Server release 7.9 (Maipo)', 'Red Hat Enterprise Linux Server release 7.7 (Maipo)',
+                         'Red Hat Enterprise Linux Server release 7.6 (Maipo)', 'CentOS Linux release 8.2.2004 (Core)',
+                         'CentOS Linux release 7.9.2009 (Core)', 'CentOS Linux release 7.7.1908 (Core)',
+                         'CentOS Linux release 7.6.1810 (Core)'), false) AS ok
+  FROM r
+  UNION ALL
+  SELECT hostname, 'java', jv, coalesce((vendor = 'java version' AND rel = '1.8') OR (vendor = 'openjdk version' AND rel IN ('1.8', '11')), false)
+  FROM r
+  UNION ALL
+  SELECT r.hostname, 'python', py.v, coalesce(py.v = 'Python 2.7.5', false)
+  FROM r JOIN hue ON lower(r.hostname) = hue.hk LEFT JOIN py ON py.hk = lower(r.hostname)
+)
+SELECT hostname, "check", observed FROM c WHERE NOT ok
+"""
+
 def check_prerequisites(outputs: DataFrame, nodes: DataFrame, rules: list[tuple[str, str, str, str]] = PREREQUISITES) -> DataFrame:
     """One row per host and prerequisite check with the observed value and the verdict.
 

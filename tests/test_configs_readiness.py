@@ -12,6 +12,7 @@ CASES = [
     (jobs.normalize_versions_job, rd.NORMALIZE_VERSIONS_SQL),
     (jobs.check_prerequisites_job, rd.CHECK_PREREQUISITES_SQL),
     (jobs.readiness_summary_job, rd.READINESS_SUMMARY_SQL),
+    (jobs.unsupported_versions_job, rd.UNSUPPORTED_VERSIONS_SQL),
 ]
 
 

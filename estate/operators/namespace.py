@@ -417,20 +417,24 @@ WHERE folder_date BETWEEN DATE '2026-11-01' AND DATE '2026-11-30'
 """
 
 
-def table_storage_footprint(tables: DataFrame, listing: DataFrame) -> DataFrame:
-    """Files, bytes and small files under each metastore table's location.
-
-    The location's 'scheme://authority' is dropped to get a listing path. Files
-    are first totalled per directory prefix, only at the depths where table
-    paths exist, so the join meets one row per directory instead of one per
-    file. Tables with nothing beneath them get zeros.
-    """
-    t = tables.where(F.col("location").isNotNull()).select(
+def _table_paths(tables: DataFrame) -> DataFrame:
+    return tables.where(F.col("location").isNotNull()).select(
         "tbl_id", "bundle_id", "cluster", "db_name", "tbl_name", strip_scheme(F.col("location")).alias("tpath")
     )
+
+
+def files_under_tables(tables: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per metastore table with a location: files, bytes, small files and the latest file access
+    beneath the location's path (its 'scheme://authority' dropped).
+
+    Files are first totalled per directory prefix, only at the depths where
+    table paths exist, so the join meets one row per directory instead of one
+    per file. Tables with nothing beneath them get zeros and a null last access.
+    """
+    t = _table_paths(tables)
     depths = [r[0] for r in t.select(path_depth(F.col("tpath")).alias("d")).distinct().collect()]
     f = distinct_entries(listing).where(F.col("replication") > 0).select(
-        "bundle_id", "cluster", "path", "size", "block_size", path_depth(F.col("path")).alias("depth")
+        "bundle_id", "cluster", "path", "size", "block_size", "atime", path_depth(F.col("path")).alias("depth")
     )
     if depths:
         prefixes = path_prefixes(F.col("path"))
@@ -441,18 +445,20 @@ def table_storage_footprint(tables: DataFrame, listing: DataFrame) -> DataFrame:
             lambda d: F.element_at(prefixes, d + 1),
         )
         per_dir = (
-            f.select("bundle_id", "cluster", F.explode(anc).alias("tpath"), "size", "block_size")
+            f.select("bundle_id", "cluster", F.explode(anc).alias("tpath"), "size", "block_size", "atime")
             .groupBy("bundle_id", "cluster", "tpath")
             .agg(
                 F.count(F.lit(1)).alias("files"),
                 F.sum("size").cast("long").alias("bytes"),
                 F.count_if(F.col("size") < F.col("block_size")).alias("small_files"),
+                F.max("atime").alias("last_access"),
             )
         )
     else:
         per_dir = f.limit(0).select(
             "bundle_id", "cluster", F.col("path").alias("tpath"),
             F.lit(0).cast("long").alias("files"), F.lit(0).cast("long").alias("bytes"), F.lit(0).cast("long").alias("small_files"),
+            F.col("atime").alias("last_access"),
         )
     j = t.join(per_dir, ["bundle_id", "cluster", "tpath"], "left")
     return j.select(
@@ -460,9 +466,43 @@ def table_storage_footprint(tables: DataFrame, listing: DataFrame) -> DataFrame:
         F.coalesce("files", F.lit(0)).cast("long").alias("files"),
         F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes"),
         F.coalesce("small_files", F.lit(0)).cast("long").alias("small_files"),
+        "last_access",
     )
 
 
+def table_storage_footprint(tables: DataFrame, listing: DataFrame) -> DataFrame:
+    """Files, bytes and small files under each metastore table's location; see :func:`files_under_tables`."""
+    return files_under_tables(tables, listing).drop("last_access")
+
+
+def stale_tables(tables: DataFrame, listing: DataFrame, cutoff: dt.datetime = COLD_CUTOFF) -> DataFrame:
+    """Metastore tables whose location holds no file accessed since ``cutoff`` (180 days before
+    the capture by default), with their files, bytes and latest access.
+
+    A table with no files beneath its location is stale too; such tables are
+    candidates to drop rather than migrate.
+    """
+    u = files_under_tables(tables, listing)
+    stale = F.col("last_access").isNull() | (F.col("last_access") < F.lit(cutoff))
+    return u.where(stale).select("tbl_id", "bundle_id", "cluster", "db_name", "tbl_name", "files", "bytes", "last_access")
+
+
+STALE_TABLES_SQL = """
+WITH t AS (SELECT tbl_id, bundle_id, cluster, db_name, tbl_name,
+                  regexp_replace(location, '^[A-Za-z][A-Za-z0-9+.\\-]*://[^/]*', '') AS tpath
+           FROM hms_tables WHERE location IS NOT NULL),
+e AS (SELECT DISTINCT ON (bundle_id, cluster, path) * FROM fs_entries),
+u AS (
+  SELECT t.tbl_id, t.bundle_id, t.cluster, t.db_name, t.tbl_name,
+         CAST(count(e.path) AS BIGINT) AS files, CAST(coalesce(sum(e.size), 0) AS BIGINT) AS bytes, max(e.atime) AS last_access
+  FROM t LEFT JOIN e ON e.bundle_id = t.bundle_id AND e.cluster = t.cluster AND e.replication > 0
+    AND starts_with(e.path, t.tpath || '/')
+  GROUP BY ALL
+)
+SELECT * FROM u WHERE last_access IS NULL OR last_access < TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 180 DAY
+"""
+
+
 TABLE_STORAGE_FOOTPRINT_SQL = """
 WITH t AS (SELECT tbl_id, bundle_id, cluster, db_name, tbl_name,
                   regexp_replace(location, '^[A-Za-z][A-Za-z0-9+.\\-]*://[^/]*', '') AS tpath

@@ -77,6 +77,11 @@ def select_history_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ns.select_history_files(read_table(spark, tables_dir, "fs_entries"))
 
 
+def stale_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metastore tables with no file accessed in the 180 days before the capture."""
+    return ns.stale_tables(read_table(spark, tables_dir, "hms_tables"), read_table(spark, tables_dir, "fs_entries"))
+
+
 def table_storage_footprint_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files and bytes beneath each metastore table's location."""
     return ns.table_storage_footprint(read_table(spark, tables_dir, "hms_tables"), read_table(spark, tables_dir, "fs_entries"))
@@ -244,6 +249,11 @@ def classify_workloads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mx.classify_workloads(read_table(spark, tables_dir, "yarn_apps"))
 
 
+def queue_usage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applications and resource use per cluster, queue, user and day."""
+    return mx.queue_usage(read_table(spark, tables_dir, "yarn_apps"))
+
+
 def hourly_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly min, mean and max per series over 45 days before the capture."""
     return mx.hourly_rollup(read_table(spark, tables_dir, "metric_points"))

@@ -18,6 +18,7 @@ CASES = [
     (jobs.plan_incremental_copy_job, ns.PLAN_INCREMENTAL_COPY_SQL),
     (jobs.select_history_files_job, ns.SELECT_HISTORY_FILES_SQL),
     (jobs.table_storage_footprint_job, ns.TABLE_STORAGE_FOOTPRINT_SQL),
+    (jobs.stale_tables_job, ns.STALE_TABLES_SQL),
 ]
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estate.operators.upgrade_rules import Rule, upgrade_rules
+from estate.plans.strategy import spread_over_cores
 
 SCRIPT_SUFFIXES = (".hql", ".properties")
 FINDING_COLUMNS = ["script_path", "line_number", "rule", "category", "recommendation"]
@@ -147,26 +148,44 @@ FROM y
 """
 
 
+def _java_pattern(r: Rule) -> str:
+    body = r.pattern[1:] if r.anchored and r.pattern.startswith("^") else r.pattern
+    return "^(?:" + body + ")" if r.anchored else body
+
+
 def _rule_hits(rules: list[Rule]) -> Column:
-    hits = []
-    for r in rules:
-        pattern = ("(?iU)^(?:" + r.pattern[1:] + ")") if r.anchored and r.pattern.startswith("^") else "(?iU)" + r.pattern
-        hits.append(
+    """Findings of ``rules`` on ``line`` as an array of (rule, category, recommendation).
+
+    Most lines match no rule, so each group of rules (anchored, unanchored) is
+    first tried as one alternation of all its patterns; the per-rule tests only
+    run on lines that match the group.
+    """
+    groups = []
+    for anchored in (True, False):
+        members = [r for r in rules if r.anchored == anchored]
+        if not members:
+            continue
+        hits = [
             F.when(
-                F.col("line").rlike(pattern),
+                F.col("line").rlike("(?iU)" + _java_pattern(r)),
                 F.struct(F.lit(r.name).alias("rule"), F.lit(r.category).alias("category"), F.lit(r.recommendation).alias("recommendation")),
             )
-        )
-    return F.array_compact(F.array(*hits))
+            for r in members
+        ]
+        any_rule = "(?iU)" + "|".join("(?:" + _java_pattern(r) + ")" for r in members)
+        empty = F.array().cast("array<struct<rule:string,category:string,recommendation:string>>")
+        groups.append(F.when(F.col("line").rlike(any_rule), F.array_compact(F.array(*hits))).otherwise(empty))
+    return F.flatten(F.array(*groups)) if groups else F.array().cast("array<struct<rule:string,category:string,recommendation:string>>")
 
 
 def scan_lines(lines: DataFrame, rules: list[Rule]) -> DataFrame:
     """Findings of ``rules`` over numbered script lines: at most one per rule and line.
 
     Lines starting with '--' in column 1 are comments and are skipped;
-    indented comments are scanned like code.
+    indented comments are scanned like code. Rule matching is CPU-bound, so
+    lines are spread over at least as many tasks as the cluster has cores.
     """
-    code = lines.where(~F.col("line").startswith("--"))
+    code = spread_over_cores(lines.where(~F.col("line").startswith("--")))
     f = code.select("script_path", "line_number", F.explode(_rule_hits(rules)).alias("f"))
     return f.select("script_path", "line_number", "f.rule", "f.category", "f.recommendation")
 

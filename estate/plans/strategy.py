@@ -36,3 +36,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
         c = left[k].eqNullSafe(r[f"__r_{k}"])
         cond = c if cond is None else cond & c
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's default parallelism when it has fewer partitions.
+
+    For CPU-heavy per-row work (regular expressions over text) on an input that
+    arrives in few partitions; an input already split that finely is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

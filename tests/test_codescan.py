@@ -77,3 +77,20 @@ def test_report_has_all_passes(spark):
     n_lines = spark_rows(jobs.scan_settings_job(spark, folder)).shape[0] + spark_rows(jobs.scan_expressions_job(spark, folder)).shape[0]
     n_ddl = spark_rows(jobs.scan_table_ddl_job(spark, folder)).shape[0]
     assert rep.shape[0] == n_lines + n_ddl
+
+
+@pytest.mark.parametrize("scale", ["0.01", "odd"])
+def test_group_prefilter_changes_no_finding(spark, scale):
+    from pyspark.sql import functions as F
+
+    rules = upgrade_rules()
+    lines = cs.read_script_lines(spark.read.parquet(tables_dir(scale) + "/hql_scripts.parquet"))
+    code = lines.where(~F.col("line").startswith("--"))
+    direct = None
+    for r in rules:
+        hit = code.where(F.col("line").rlike("(?iU)" + cs._java_pattern(r))).select(
+            "script_path", "line_number", F.lit(r.name).alias("rule")
+        )
+        direct = hit if direct is None else direct.unionByName(hit)
+    got = cs.scan_lines(lines, rules).select("script_path", "line_number", "rule")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, direct.collect()))

@@ -8,13 +8,28 @@ null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def path_part(index_from_end: int):
-    """Folder name ``index_from_end`` levels up from a document (1 = the file name)."""
-    return F.url_decode(F.element_at(F.split(F.col("_metadata.file_path"), "/", -1), -index_from_end))
+def folder_value(segment: Column, name: str | None = None) -> Column:
+    """A scope value from one folder name of a file path (URL-decoded).
+
+    Folders are either plain names (``prod-core``) or, as Spark's
+    ``partitionBy`` writes them, ``name=value`` folders (``cluster=prod-core``);
+    the ``name=`` prefix is removed only when it spells the scope's own name.
+    """
+    decoded = F.url_decode(segment)
+    if name is None:
+        return decoded
+    prefix = name + "="
+    return F.when(decoded.startswith(prefix), F.substring(decoded, len(prefix) + 1, 1 << 30)).otherwise(decoded)
+
+
+def path_part(index_from_end: int, name: str | None = None, path: Column | None = None) -> Column:
+    """Scope value from the folder ``index_from_end`` levels up from a file (1 = the file name)."""
+    p = F.col("_metadata.file_path") if path is None else path
+    return folder_value(F.element_at(F.split(p, "/", -1), -index_from_end), name)
 
 
 def read_bundle_json(
@@ -25,12 +40,13 @@ def read_bundle_json(
 
     ``scopes`` names the folders directly above each file, outermost first: for
     ``<root>/<bundle>/<cluster>/doc.json`` and the default scopes, bundle_id is
-    the folder two levels up and cluster the folder one level up.
+    the folder two levels up and cluster the folder one level up. Folders may
+    also be ``bundle_id=<bundle>/cluster=<cluster>`` as ``partitionBy`` writes them.
     """
     df = spark.read.schema(schema).option("multiLine", multiline).option("recursiveFileLookup", True).option(
         "pathGlobFilter", pattern
     ).json(root)
-    cols = [path_part(len(scopes) - i + 1).alias(name) for i, name in enumerate(scopes)]
+    cols = [path_part(len(scopes) - i + 1, name).alias(name) for i, name in enumerate(scopes)]
     return df.select(*cols, "*")
 
 

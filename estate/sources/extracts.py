@@ -12,7 +12,8 @@ METASTORE_EXTRACT_SCHEMA = (
 
 
 def merge_extracts(spark: SparkSession, root: str, name: str, schema: str = METASTORE_EXTRACT_SCHEMA) -> DataFrame:
-    """Concatenate ``<root>/<bundle_id>/<cluster>/<name>`` CSV extracts with headers.
+    """Concatenate ``<root>/<bundle_id>/<cluster>/<name>`` CSV extracts with headers (the folders
+    may also be ``bundle_id=<id>/cluster=<name>``).
 
     One multi-file read; each file's header is dropped, empty cells read as
     null, doubled quotes inside quoted cells stand for a quote, and bundle and
@@ -22,4 +23,4 @@ def merge_extracts(spark: SparkSession, root: str, name: str, schema: str = META
         spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
         .option("multiLine", True).option("recursiveFileLookup", True).option("pathGlobFilter", name).csv(root)
     )
-    return df.select(path_part(3).alias("bundle_id"), path_part(2).alias("cluster"), *df.columns)
+    return df.select(path_part(3, "bundle_id").alias("bundle_id"), path_part(2, "cluster").alias("cluster"), *df.columns)

@@ -6,18 +6,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estate.sources.bundle_json import path_part
+
 LISTING_FIELDS = ["path", "replication", "mtime", "atime", "block_size", "blocks", "size", "permission", "owner", "grp"]
 LISTING_HEADER = ",".join(LISTING_FIELDS)
 LISTING_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def _path_segment(path: Column, index_from_end: int) -> Column:
-    parts = F.split(path, "/", -1)
-    return F.url_decode(F.element_at(parts, -index_from_end))
-
-
 def read_fs_listing_checked(spark: SparkSession, root: str) -> DataFrame:
-    """Listing rows from ``<root>/<bundle_id>/<cluster>/*.csv`` with a ``bad_cells`` flag.
+    """Listing rows from ``<root>/<bundle_id>/<cluster>/*`` with a ``bad_cells`` flag (the two
+    folders may also be written ``bundle_id=<id>/cluster=<name>``).
 
     Each line is path, replication, mtime, atime, block size, blocks, size,
     permission, owner and group, unquoted. A line with more than ten cells has
@@ -41,8 +39,8 @@ def read_fs_listing_checked(spark: SparkSession, root: str) -> DataFrame:
         return F.when(c != "", c.try_cast(t))
 
     parsed = raw.select(
-        _path_segment(F.col("file"), 3).alias("bundle_id"),
-        _path_segment(F.col("file"), 2).alias("cluster"),
+        path_part(3, "bundle_id", F.col("file")).alias("bundle_id"),
+        path_part(2, "cluster", F.col("file")).alias("cluster"),
         F.array_join(F.slice(cells, 1, n - 9), ",").alias("path"),
         num(tail(0), "int").alias("replication"),
         ts(tail(1)).alias("mtime"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estate.operators.ranking import rank_by_value
-from estate.plans.strategy import broadcast_if_small, join_null_safe
+from estate.plans.strategy import join_null_safe
 
 # ------------------------------------------------------------------ filters
 
@@ -139,12 +139,14 @@ def rows_at_group_max(orders: DataFrame) -> DataFrame:
 
     The per-customer maximum is aggregated (skew-safe) and joined back on both
     the customer and the price, so even a dominant customer's rows spread over
-    many join partitions by price.
+    many join partitions by price. The maxima grow with the number of
+    customers, so the join strategy is left to adaptive execution, which
+    broadcasts them only when their measured size is small.
     """
     mx = orders.groupBy("o_custkey").agg(F.max("o_totalprice").alias("o_totalprice")).where(
         F.col("o_totalprice").isNotNull()
     )
-    return orders.join(broadcast_if_small(mx), ["o_custkey", "o_totalprice"], "inner").select(
+    return orders.join(mx, ["o_custkey", "o_totalprice"], "inner").select(
         "o_custkey", "o_orderkey", "o_orderdate", "o_totalprice"
     )
 
@@ -159,11 +161,13 @@ FROM orders o JOIN (SELECT o_custkey, max(o_totalprice) AS m FROM orders GROUP B
 def partition_total(orders: DataFrame) -> DataFrame:
     """Every order with its customer's total order value.
 
-    The totals are aggregated per customer and joined back; the small side is
-    broadcast after a size check, otherwise AQE splits a skewed key at join time.
+    The totals are aggregated per customer (partial aggregation absorbs a
+    dominant customer) and joined back. Adaptive execution broadcasts the
+    totals when their measured size is small, and otherwise splits a skewed
+    customer's partition of the orders side at join time.
     """
     tot = orders.groupBy("o_custkey").agg(F.sum("o_totalprice").alias("customer_total"))
-    return join_null_safe(orders, broadcast_if_small(tot), ["o_custkey"], "left").select(
+    return join_null_safe(orders, tot, ["o_custkey"], "left").select(
         "o_orderkey", "o_custkey", "o_totalprice", "customer_total"
     )
 

@@ -1,8 +1,11 @@
 """Join-strategy helpers.
 
-A side is only broadcast after its size has been measured against a bound; above
-the bound the join is left to Spark, which shuffles both sides (and, with AQE,
-may still switch to a broadcast from runtime statistics).
+Two ways keep broadcasts bounded. Sides derived from the data (aggregates
+joined back to their input) are left to adaptive execution, which measures the
+shuffled side at runtime and broadcasts it only below its threshold. Small
+lookup inputs read from their own tables (quotas, host cores) are hinted with
+``broadcast_if_small``, which counts at most the bound first; above the bound
+the join is left to Spark, which shuffles both sides.
 """
 
 from __future__ import annotations
@@ -10,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count broadcast on purpose: small lookup tables (rules, tiers,
-# quotas, matrices) stay far below this, and beyond it a shuffle join is used.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest row count broadcast on purpose: small lookup tables (quotas, host
+# cores) stay far below this; at a few dozen bytes a row it keeps a broadcast
+# to tens of megabytes, and beyond it a shuffle join is used.
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -174,8 +174,13 @@ def strip_ws(c: Column) -> Column:
 
 
 def _output_lines(outputs: DataFrame, command: str, text: Column) -> DataFrame:
-    """(hostname, order, line) for every line of one command's output, in capture then line order."""
-    o = outputs.where(F.col("command") == command).distinct()
+    """(hostname, order, line) for every line of one command's output, in capture then line order.
+
+    Repeated capture rows are not removed: a copy of a row repeats its lines
+    with the same order values, which leaves every "last matching line" unchanged
+    and saves shuffling whole outputs to find the copies.
+    """
+    o = outputs.where(F.col("command") == command)
     return o.select(
         "hostname", "captured_at", F.posexplode(F.split(text, "\n", -1)).alias("pos", "line")
     ).select("hostname", F.struct("captured_at", "pos").alias("ord"), "line")

@@ -144,3 +144,27 @@ def test_check_run_rows_belong_to_their_family(spark):
     for key, n in per.items():
         row = run[(run["bundle_id"] == key[0]) & (run["cluster"] == key[1]) & (run["family"] == key[2])].iloc[0]
         assert row["errors"] == n and row["ready"] == "no"
+
+
+def test_flatten_template_documents(spark, scratch):
+    import json
+    import os
+
+    from estate.sources.bundle_json import read_bundle_json
+
+    schema = (
+        "services array<struct<refName: string, serviceConfigs: array<struct<name: string, value: string>>,"
+        " roleConfigGroups: array<struct<refName: string, configs: array<struct<name: string, value: string>>>>>>"
+    )
+    doc = {"services": [{"refName": "hdfs-1", "serviceConfigs": [{"name": "dfs.replication", "value": "2"}, {"name": "no.value"}],
+                         "roleConfigGroups": [{"refName": "hdfs-1-DATANODE-BASE", "configs": [{"name": "log.dir", "value": "/var/log/x"}]}]}]}
+    folder = os.path.join(scratch, "b1", "c1")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "hdfs.json"), "w") as f:
+        json.dump(doc, f)
+    rows = sorted(tuple(r) for r in cfg.flatten_template(read_bundle_json(spark, scratch, schema)).collect())
+    assert rows == [
+        ("b1", "c1", "hdfs-1", "SERVICE", "dfs.replication", "2"),
+        ("b1", "c1", "hdfs-1", "SERVICE", "no.value", None),
+        ("b1", "c1", "hdfs-1", "hdfs-1-DATANODE-BASE", "log.dir", "/var/log/x"),
+    ]

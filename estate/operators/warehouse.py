@@ -181,29 +181,29 @@ def running_total(orders: DataFrame) -> DataFrame:
     """Running sum of order value per customer in (date, order key) order.
 
     Two levels keep a dominant customer from becoming one window task: the
-    window runs per (customer, month), and each row adds the total of the
-    customer's earlier months, taken from a small per-month aggregate. Null
-    values are skipped; the sum is null until the first non-null value. Null
-    dates sort last.
+    window runs per (customer, day), and each row adds the total of the
+    customer's earlier days, taken from a per-day aggregate whose window per
+    customer holds at most one row per calendar day. Null values are skipped;
+    the sum is null until the first non-null value. Null dates sort last.
     """
-    month = F.date_trunc("month", F.col("o_orderdate")).alias("month")
-    o = orders.select("o_orderkey", "o_custkey", "o_orderdate", "o_totalprice", month)
-    per_month = o.groupBy("o_custkey", "month").agg(
-        F.sum("o_totalprice").alias("m_total"), F.count("o_totalprice").alias("m_n")
+    day = F.to_date("o_orderdate").alias("day")
+    o = orders.select("o_orderkey", "o_custkey", "o_orderdate", "o_totalprice", day)
+    per_day = o.groupBy("o_custkey", "day").agg(
+        F.sum("o_totalprice").alias("d_total"), F.count("o_totalprice").alias("d_n")
     )
-    earlier = Window.partitionBy("o_custkey").orderBy(F.col("month").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    before = per_month.select(
-        "o_custkey", "month",
-        F.sum("m_total").over(earlier).alias("earlier"),
-        F.sum("m_n").over(earlier).alias("earlier_n"),
+    earlier = Window.partitionBy("o_custkey").orderBy(F.col("day").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    before = per_day.select(
+        "o_custkey", "day",
+        F.sum("d_total").over(earlier).alias("earlier"),
+        F.sum("d_n").over(earlier).alias("earlier_n"),
     )
     w = (
-        Window.partitionBy("o_custkey", "month")
+        Window.partitionBy("o_custkey", "day")
         .orderBy(F.col("o_orderdate").asc_nulls_last(), F.col("o_orderkey").asc_nulls_last())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     inner = o.withColumn("within", F.sum("o_totalprice").over(w)).withColumn("within_n", F.count("o_totalprice").over(w))
-    j = join_null_safe(inner, before, ["o_custkey", "month"], "left")
+    j = join_null_safe(inner, before, ["o_custkey", "day"], "left")
     seen = F.coalesce(F.col("earlier_n"), F.lit(0)) + F.col("within_n")
     total = F.coalesce(F.col("earlier"), F.lit(0.0)) + F.coalesce(F.col("within"), F.lit(0.0))
     return j.select(

@@ -271,6 +271,22 @@ def disk_totals(outputs: DataFrame) -> DataFrame:
     )
 
 
+
+def disk_totals_from_arrays(hosts: DataFrame) -> DataFrame:
+    """Disk used and free space per host in GiB from host documents that list their disks.
+
+    ``hosts`` has ``hostname`` and ``disk_info`` (array of structs with ``used``
+    and ``available`` in KiB, as text or numbers). Total is used plus free.
+    """
+    d = hosts.select("hostname", F.explode_outer("disk_info").alias("d"))
+    used = F.coalesce(F.col("d.used").cast("long"), F.lit(0))
+    free = F.coalesce(F.col("d.available").cast("long"), F.lit(0))
+    return d.groupBy("hostname").agg(
+        ((F.sum(used) + F.sum(free)) / 1048576).alias("total_gib"),
+        (F.sum(used) / 1048576).alias("used_gib"),
+        (F.sum(free) / 1048576).alias("free_gib"),
+    )
+
 DISK_TOTALS_SQL = """
 WITH l AS (SELECT hostname, unnest(string_split(stdout, chr(10))) AS line FROM (SELECT DISTINCT * FROM host_cmd_output WHERE command = 'df -k')),
 f AS (SELECT hostname,

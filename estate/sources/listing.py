@@ -59,13 +59,23 @@ def read_fs_listing_checked(spark: SparkSession, root: str) -> DataFrame:
         bad = bad | ((F.col(raw_col) != "") & F.col(parsed_col).isNull())
     return parsed.select(
         "bundle_id", "cluster", "path", "replication", "mtime", "atime", "block_size", "blocks", "size",
-        "permission", "owner", "grp", bad.alias("bad_cells"),
+        "permission", "owner", "grp", bad.alias("bad_cells"), (F.col("cells") > 10).alias("surplus_cells"),
     )
 
 
-def read_fs_listing(spark: SparkSession, root: str) -> DataFrame:
-    """Listing rows; see :func:`read_fs_listing_checked`."""
-    return read_fs_listing_checked(spark, root).drop("bad_cells")
+def read_fs_listing(spark: SparkSession, root: str, on_surplus: str = "merge") -> DataFrame:
+    """Listing rows; see :func:`read_fs_listing_checked`.
+
+    ``on_surplus='merge'`` (the default) joins surplus cells back into the path;
+    ``'skip'`` drops lines with more than ten cells instead, as a plain CSV
+    reader that skips bad lines would.
+    """
+    if on_surplus not in ("merge", "skip"):
+        raise ValueError(f"on_surplus must be 'merge' or 'skip', not {on_surplus!r}")
+    rows = read_fs_listing_checked(spark, root)
+    if on_surplus == "skip":
+        rows = rows.where(~F.col("surplus_cells"))
+    return rows.drop("bad_cells", "surplus_cells")
 
 
 def count_unparsed_lines(checked: DataFrame) -> int:

@@ -168,3 +168,16 @@ def test_flatten_template_documents(spark, scratch):
         ("b1", "c1", "hdfs-1", "SERVICE", "no.value", None),
         ("b1", "c1", "hdfs-1", "hdfs-1-DATANODE-BASE", "log.dir", "/var/log/x"),
     ]
+
+
+def test_config_rows_from_property_maps(spark):
+    docs = spark.createDataFrame(
+        [("b", "c", "HDFS", "HDFS", {"dfs.replication": "3", "ssl.keystore.password": "s3cret"})],
+        "bundle_id string, cluster string, service string, service_type string, properties map<string, string>",
+    )
+    rows = cfg.config_rows_from_maps(docs)
+    assert sorted((r["name"], r["value"]) for r in cfg.flatten_configs(rows).collect()) == [
+        ("dfs.replication", "3"), ("ssl.keystore.password", "s3cret"),
+    ]
+    masked = {r["name"]: r["value"] for r in cfg.redact_configs(rows).collect()}
+    assert masked["ssl.keystore.password"] != "s3cret" and masked["dfs.replication"] == "3"

@@ -60,3 +60,28 @@ def test_extracts_take_scope_from_the_path_and_drop_headers(spark, scratch):
     _write(os.path.join(scratch, "bundle_id=b1", "cluster=c2", "metastore.csv"), head + '2,db,"say ""hi""",VIRTUAL_VIEW,ann,,\n')
     got = sorted(tuple(r) for r in extracts.merge_extracts(spark, scratch, "*.csv").select("bundle_id", "cluster", "tbl_id", "tbl_name", "location", "db_location").collect())
     assert got == [("b1", "c1", 1, "t,1", None, "/wh"), ("b1", "c2", 2, 'say "hi"', None, None)]
+
+
+def test_listing_can_skip_lines_with_surplus_cells(spark, scratch):
+    # made-up listing lines for the test
+    lines = [
+        "/a,b,1,2026-01-02 03:04:05.000000,2026-01-02 03:04:05.000000,1,1,1,-rw-r--r--,u,g",
+        "/c,1,2026-01-02 03:04:05.000000,2026-01-02 03:04:05.000000,1,1,1,-rw-r--r--,u,g",
+    ]
+    _write(os.path.join(scratch, "b", "c", "part-0.txt"), "\n".join(lines) + "\n")
+    assert sorted(r["path"] for r in listing.read_fs_listing(spark, scratch).collect()) == ["/a,b", "/c"]
+    assert [r["path"] for r in listing.read_fs_listing(spark, scratch, on_surplus="skip").collect()] == ["/c"]
+
+
+def test_jdbc_import_by_ranges_and_by_predicates(spark, scratch):
+    from estate.sources import jdbc
+
+    url = "jdbc:derby:memory:import_test;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = [(i, f"k{i % 3}", float(i)) for i in range(1, 41)]
+    spark.createDataFrame(rows, "id long, k string, v double").write.jdbc(url, "SRC", mode="overwrite", properties=props)
+    by_range = jdbc.jdbc_import(spark, url, "SRC", ['"id"', '"v"'], '"id" > 5', '"id"', 4, os.path.join(scratch, "r"), props)
+    assert sorted(r[0] for r in by_range.collect()) == list(range(6, 41))
+    preds = ["CAST(\"k\" AS VARCHAR(8)) = 'k0'", "CAST(\"k\" AS VARCHAR(8)) <> 'k0'"]
+    by_pred = jdbc.jdbc_import(spark, url, "SRC", ['"id"', '"k"'], None, None, 0, os.path.join(scratch, "p"), props, predicates=preds)
+    assert sorted(r[0] for r in by_pred.collect()) == list(range(1, 41))

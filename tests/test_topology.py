@@ -58,3 +58,14 @@ def test_missing_services_hand_case(spark):
         ("h2", "n2", "b", None, 8, 1, "linux", []),
     ])
     assert [(r["cluster"], r["service_type"]) for r in topo.missing_services(nodes).collect()] == [("c", "ATLAS")]
+
+
+def test_disk_totals_from_disk_arrays(spark):
+    from estate.operators import topology as topo
+
+    hosts = spark.createDataFrame(
+        [("h1", [("1048576", "2097152"), ("1048576", None)]), ("h2", [])],
+        "hostname string, disk_info array<struct<used: string, available: string>>",
+    )
+    got = {r["hostname"]: (r["total_gib"], r["used_gib"], r["free_gib"]) for r in topo.disk_totals_from_arrays(hosts).collect()}
+    assert got == {"h1": (4.0, 2.0, 2.0), "h2": (0.0, 0.0, 0.0)}

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estate.operators.ranking import rank_by_value
-from estate.plans.strategy import join_null_safe
+from estate.plans.strategy import join_null_safe, spread_over_cores
 
 # ------------------------------------------------------------------ filters
 
@@ -318,9 +318,10 @@ def word_count(documents: DataFrame, column: str = "text") -> DataFrame:
     """Occurrences of each maximal run of non-whitespace characters (Unicode whitespace).
 
     Tokens are compared exactly. Frequent words are pre-counted per partition
-    before the shuffle.
+    before the shuffle. Splitting is CPU-bound, so texts are spread over at
+    least as many tasks as there are cores.
     """
-    tokens = documents.where(F.col(column).isNotNull()).select(F.explode(F.split(F.col(column), WHITESPACE_RUNS, -1)).alias("word"))
+    tokens = spread_over_cores(documents.where(F.col(column).isNotNull()).select(column)).select(F.explode(F.split(F.col(column), WHITESPACE_RUNS, -1)).alias("word"))
     return tokens.where(F.col("word") != "").groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -333,7 +334,7 @@ WHERE word <> '' GROUP BY word
 
 def word_count_spaces(documents: DataFrame, column: str = "text") -> DataFrame:
     """Occurrences of tokens split at every single space, empty tokens included, sorted by word."""
-    tokens = documents.where(F.col(column).isNotNull()).select(F.explode(F.split(F.col(column), " ", -1)).alias("word"))
+    tokens = spread_over_cores(documents.where(F.col(column).isNotNull()).select(column)).select(F.explode(F.split(F.col(column), " ", -1)).alias("word"))
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count")).orderBy("word")
 
 

@@ -2,16 +2,20 @@
 
 The sort range-partitions on the key, so each output part holds a contiguous
 key range, and sorts within parts; no task sees more than its range. The
-validation reads the parts back with each row's position in its file and
-checks order within bounded blocks of each part and then between consecutive
-blocks and non-empty parts, on a table of one row per block.
+validation reads the parts back with each row's position in its file, checks
+order where the rows are read, and stitches the checked runs on a small table.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from estate.session import shared_dir
+
 SORT_KEY = ["l_orderkey", "l_linenumber", "l_partkey", "l_suppkey"]
 
 
@@ -31,43 +35,100 @@ def _key_struct(keys: list[str], prefix: str = "") -> F.Column:
     return F.struct(*[F.col(prefix + k).alias(k) for k in keys])
 
 
-# Rows per block of the within-part order check: a block is the unit one task sorts.
-CHECK_BLOCK_ROWS = 1 << 20
-
-
-def validate_sorted(spark: SparkSession, path: str, keys: list[str] = SORT_KEY, block_rows: int = CHECK_BLOCK_ROWS) -> DataFrame:
+def _decreasing(prev_null, prev_val, cur_null, cur_val) -> np.ndarray:
+    """Row-wise: is the current key smaller than the previous one? Keys compare field by
+    field, a null field sorting before any value (Spark's ascending order)."""
+    smaller = np.zeros(len(cur_val[0]), dtype=bool)
+    decided = np.zeros(len(cur_val[0]), dtype=bool)
+    for pn, pv, cn, cv in zip(prev_null, prev_val, cur_null, cur_val):
+        lt = (cn & ~pn) | (~cn & ~pn & (cv < pv))
+        ne = (cn != pn) | (~cn & ~pn & (cv != pv))
+        smaller |= ~decided & lt
+        decided |= ne
+    return smaller
+
+
+def _order_runs(keys: list[str]):
+    """Per Arrow batch of (part, row_in_part, keys, term) in file order: one summary row per
+    run of consecutive rows of one part, with its bounds, row count, decreasing pairs,
+    checksum and first and last keys."""
+
+    def summarize(batches):
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            part = pc.fill_null(batch.column("part"), -1).to_numpy(zero_copy_only=False)
+            row = batch.column("row_in_part").to_numpy(zero_copy_only=False)
+            term = pc.fill_null(batch.column("term"), 0).to_numpy(zero_copy_only=False)
+            nulls = [pc.is_null(batch.column(k)).to_numpy(zero_copy_only=False) for k in keys]
+            vals = [pc.fill_null(batch.column(k), 0).to_numpy(zero_copy_only=False) for k in keys]
+            starts_run = np.ones(n, dtype=bool)
+            starts_run[1:] = (part[1:] != part[:-1]) | (row[1:] != row[:-1] + 1)
+            drop = np.zeros(n, dtype=bool)
+            drop[1:] = _decreasing([a[:-1] for a in nulls], [a[:-1] for a in vals], [a[1:] for a in nulls], [a[1:] for a in vals])
+            drop &= ~starts_run
+            first = np.flatnonzero(starts_run)
+            last = np.append(first[1:] - 1, n - 1)
+            cols = {
+                "part": pa.array(part[first], pa.int32()),
+                "first_row": pa.array(row[first], pa.int64()),
+                "last_row": pa.array(row[last], pa.int64()),
+                "n": pa.array(last - first + 1, pa.int64()),
+                "v": pa.array(np.add.reduceat(drop.astype(np.int64), first), pa.int64()),
+                "cs": pa.array(np.add.reduceat(term.astype(np.int64), first), pa.int64()),
+            }
+            for k in keys:
+                col = batch.column(k)
+                cols[f"first_{k}"] = col.take(pa.array(first))
+                cols[f"last_{k}"] = col.take(pa.array(last))
+            yield pa.RecordBatch.from_pydict(cols)
+
+    return summarize
+
+
+def validate_sorted(spark: SparkSession, path: str, keys: list[str] = SORT_KEY) -> DataFrame:
     """One row: total rows, adjacent pairs whose key decreases, and the checksum
     sum(l_orderkey * 1000 + l_linenumber) as a 64-bit integer.
 
-    Each part is cut into blocks of ``block_rows`` consecutive rows. Pairs inside
-    a block are compared with ``lag`` over the block, so no task holds more than
-    one block however large a part is. Each block is then reduced to its row
-    count, violations, checksum and first and last keys; consecutive blocks, of
-    the same part or of the next non-empty part, are compared on that small
-    table, which has one row per block.
+    The parts are read in file order and checked where they are read, without
+    a shuffle: each Arrow batch is cut into runs of consecutive rows of one part
+    and reduced to one summary row per run (bounds, rows, decreasing pairs,
+    checksum, first and last key). The runs are then stitched: a run meets the
+    run of the same part that starts right after it (an equi-join on the row
+    number), and the last key of each non-empty part meets the first key of the
+    next one (a table of one row per part).
     """
     rows = read_sorted_parts(spark, path, keys)
-    k = _key_struct(keys)
-    block = F.floor((F.col("row_in_part") - 1) / F.lit(block_rows))
-    in_block = Window.partitionBy("part", "block").orderBy("row_in_part")
     term = F.col("l_orderkey").cast("long") * 1000 + F.col("l_linenumber").cast("long")
-    within = rows.select("part", block.alias("block"), "row_in_part", k.alias("k"), term.alias("term")).select(
-        "*", F.lag("k").over(in_block).alias("prev")
+    scan = rows.select("part", "row_in_part", *keys, term.alias("term"))
+    key_types = {f.name: f.dataType.simpleString() for f in scan.schema.fields}
+    schema = ", ".join(
+        ["part int", "first_row long", "last_row long", "n long", "v long", "cs long"]
+        + [f"first_{k} {key_types[k]}, last_{k} {key_types[k]}" for k in keys]
+    )
+    runs = scan.mapInArrow(_order_runs(keys), schema)
+    first_key, last_key = _key_struct(keys, "first_"), _key_struct(keys, "last_")
+    runs = runs.select("part", "first_row", "last_row", "n", "v", "cs", first_key.alias("fk"), last_key.alias("lk"))
+    # the run table feeds three branches: materialise it once in the shared checkpoint folder
+    shared_dir(spark)
+    runs = runs.checkpoint(eager=True)
+    zero = F.lit(0).cast("long")
+    within = runs.select(F.col("n").alias("rows"), F.col("v").alias("drops"), F.col("cs").alias("checksum"))
+    nxt = runs.select(F.col("part").alias("p2"), F.col("first_row").alias("r2"), F.col("fk").alias("fk2"))
+    seams = runs.join(nxt, (F.col("part") == F.col("p2")) & (F.col("r2") == F.col("last_row") + 1)).select(
+        zero.alias("rows"), F.when(F.col("fk2") < F.col("lk"), 1).otherwise(0).cast("long").alias("drops"), zero.alias("checksum")
     )
-    per_block = within.groupBy("part", "block").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("prev").isNotNull() & (F.col("k") < F.col("prev"))).alias("v"),
-        F.sum("term").alias("cs"),
-        F.min_by("k", "row_in_part").alias("first"),
-        F.max_by("k", "row_in_part").alias("last"),
+    parts = runs.groupBy("part").agg(F.min_by("fk", "first_row").alias("first"), F.max_by("lk", "last_row").alias("last"))
+    boundaries = parts.select("first", F.lag("last").over(Window.orderBy("part")).alias("prev_last")).select(
+        zero.alias("rows"),
+        F.when(F.col("prev_last").isNotNull() & (F.col("first") < F.col("prev_last")), 1).otherwise(0).cast("long").alias("drops"),
+        zero.alias("checksum"),
     )
-    in_order = Window.orderBy("part", "block")
-    joined = per_block.select("*", F.lag("last").over(in_order).alias("prev_last"))
-    return joined.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
-        (F.coalesce(F.sum("v"), F.lit(0)) + F.count_if(F.col("prev_last").isNotNull() & (F.col("first") < F.col("prev_last"))))
-        .cast("long").alias("violations"),
-        F.coalesce(F.sum("cs"), F.lit(0)).cast("long").alias("checksum"),
+    return within.unionByName(seams).unionByName(boundaries).agg(
+        F.coalesce(F.sum("rows"), zero).cast("long").alias("rows"),
+        F.coalesce(F.sum("drops"), zero).cast("long").alias("violations"),
+        F.coalesce(F.sum("checksum"), zero).cast("long").alias("checksum"),
     )
 
 

@@ -30,16 +30,22 @@ def test_validation_counts_violations(spark, scratch):
     assert got == {"rows": 3, "violations": 1, "checksum": 6003}
 
 
-@pytest.mark.parametrize("block_rows", [1, 2, 3, 100])
-def test_validation_is_the_same_for_any_block_size(spark, scratch, block_rows):
-    # part 0 is (1, 3, 2), part 1 is (1, 5, 4): the drops 3 -> 2 and 5 -> 4 inside parts and the
-    # drop 2 -> 1 across the part boundary count whether a pair falls inside a block or across blocks
-    rows = [(1, 1, 1, 1, 1.0), (3, 1, 1, 1, 1.0), (2, 1, 1, 1, 1.0), (1, 1, 1, 1, 1.0), (5, 1, 1, 1, 1.0), (4, 2, 1, 1, 1.0)]
+@pytest.mark.parametrize("split_bytes", [1024, 128 * 1024 * 1024])
+def test_validation_is_the_same_for_any_split(spark, scratch, split_bytes):
+    # part 0 is (1, 3, 2, 2, ...), part 1 is (1, 5, 4, ...): drops inside parts and across the part
+    # boundary count whether a pair falls inside one read split or across two
+    head = [(1, 1, 1, 1, 1.0), (3, 1, 1, 1, 1.0), (2, 1, 1, 1, 1.0)] + [(2, 1, 1, 1, 1.0)] * 300
+    tail = [(1, 1, 1, 1, 1.0), (5, 1, None, 1, 1.0), (4, 2, 1, 1, 1.0)] + [(6, 1, 1, 1, 1.0)] * 300
     schema = "l_orderkey long, l_linenumber int, l_partkey long, l_suppkey long, l_extendedprice double"
     path = os.path.join(scratch, "p")
-    spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), schema).write.parquet(path)
-    got = spark_rows(srt.validate_sorted(spark, path, block_rows=block_rows)).to_dict("records")[0]
-    assert got == {"rows": 6, "violations": 3, "checksum": sum(k * 1000 + n for k, n, *_ in rows)}
+    df = spark.createDataFrame(spark.sparkContext.parallelize(head + tail, 2), schema)
+    df.write.option("parquet.block.size", 2048).option("parquet.page.size", 512).parquet(path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    try:
+        got = spark_rows(srt.validate_sorted(spark, path)).to_dict("records")[0]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == {"rows": 606, "violations": 3, "checksum": sum(k * 1000 + n for k, n, *_ in head + tail)}
 
 
 @pytest.mark.parametrize("scale", ["0.01", "odd"])

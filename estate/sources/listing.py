@@ -100,13 +100,17 @@ def listing_problems(listing: DataFrame) -> Column:
 def fs_listing_ingest(listing: DataFrame, table: str, quarantine: str) -> DataFrame:
     """Load listing captures into an entry table partitioned by bundle and cluster.
 
-    Invalid rows go to ``quarantine`` with a reason. Valid rows are reduced to
+    Invalid rows go to ``quarantine`` with a reason, partitioned like the table so
+    a reload replaces a bundle's quarantined rows too. Valid rows are reduced to
     one per (bundle_id, cluster, path) and written with dynamic partition
     overwrite, so reloading a bundle replaces that bundle's partitions and a
     rerun gives the same rows. Returns the table read back.
     """
     tagged = listing.select(*ENTRY_COLUMNS, listing_problems(listing).alias("reason"))
-    tagged.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine)
+    (
+        tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bundle_id", "cluster").parquet(quarantine)
+    )
     valid = tagged.where(F.col("reason").isNull()).drop("reason").dropDuplicates(["bundle_id", "cluster", "path"])
     (
         valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

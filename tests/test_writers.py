@@ -83,3 +83,22 @@ def test_reports_overwrite(spark):
     assert got == expected
     built = spark_rows(jobs.discovery_report_build_job(spark, folder))
     assert {"nodes", "configs", "grants", "clusters", "metastore"} <= set(built["report"])
+
+
+def test_listing_quarantine_is_replaced_on_reload(spark, scratch):
+    from pyspark.sql import Row
+
+    # made-up listing rows for the test: one valid, two invalid
+    rows = [
+        Row(bundle_id="b", cluster="c", path="/ok", replication=3, mtime=None, atime=None, block_size=1, blocks=1, size=1, owner="u", grp="g", permission="p"),
+        Row(bundle_id="b", cluster="c", path="rel", replication=3, mtime=None, atime=None, block_size=1, blocks=1, size=1, owner="u", grp="g", permission="p"),
+        Row(bundle_id="b", cluster="c", path="/neg", replication=3, mtime=None, atime=None, block_size=1, blocks=1, size=-5, owner="u", grp="g", permission="p"),
+    ]
+    schema = ("bundle_id string, cluster string, path string, replication int, mtime timestamp, atime timestamp, "
+              "block_size long, blocks long, size long, owner string, grp string, permission string")
+    df = spark.createDataFrame(rows, schema)
+    table, quarantine = os.path.join(scratch, "t"), os.path.join(scratch, "q")
+    for _ in range(2):
+        assert [r["path"] for r in listing.fs_listing_ingest(df, table, quarantine).collect()] == ["/ok"]
+    reasons = sorted(r["reason"] for r in spark.read.parquet(quarantine).collect())
+    assert reasons == ["negative size", "path not absolute"]

@@ -16,6 +16,7 @@ aggregation rather than landing whole on one task.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -381,26 +382,72 @@ WHERE t.path IS NULL OR t.size IS DISTINCT FROM s.size
 """
 
 
-def select_history_files(listing: DataFrame, as_of: dt.date = dt.date(2026, 11, 30), days: int | None = 30) -> DataFrame:
-    """Manifest of MapReduce job-history files in dated ``yyyy/MM/dd`` folders.
-
-    Keeps files whose folder date lies in the ``days`` days ending at ``as_of``
-    (both ends included); ``days=None`` keeps every dated folder. Folders that
-    are not valid dates are skipped.
+def _dated_folder(path: Column, rx: str) -> Column:
+    """Date from the year, month and day groups of ``rx`` in ``path``; null when absent or invalid."""
+    parts = [F.regexp_extract(path, rx, g) for g in (1, 2, 3)]
+    return F.when(path.rlike(rx), F.try_to_date(F.concat_ws("-", *parts), "yyyy-MM-dd"))
+
+
+def select_history_files(
+    listing: DataFrame,
+    as_of: dt.date = dt.date(2026, 11, 30),
+    days: int | None = 30,
+    mapreduce_root: str | None = "/mr-history/done",
+    tez_root: str | None = None,
+    hive_root: str | None = None,
+    spark_root: str | None = None,
+    impala_root: str | None = None,
+) -> DataFrame:
+    """Manifest of workload history files to collect, labelled by engine.
+
+    - mapreduce: files in dated ``<root>/yyyy/MM/dd/`` folders;
+    - tez: files in ``<root>/{app_data,dag_data,dag_meta}/date=yyyy-MM-dd/`` folders;
+    - hive: files in ``<root>/date=yyyy-MM-dd/`` folders;
+    - spark: every file under its root (no date);
+    - impala: every non-empty file under its root (no date).
+
+    Dated files are kept when the folder date lies in the ``days`` days ending
+    at ``as_of`` (both ends included); ``days=None`` keeps every valid date.
+    Folders that are not valid dates are skipped. A root of None leaves the
+    engine out; only files (replication > 0) are listed. One pass over the
+    listing: the root prefixes reach the Parquet scan as a filter.
     """
-    rx = r"^/mr-history/done/([0-9]{4})/([0-9]{2})/([0-9]{2})/"
-    f = distinct_entries(listing.where(F.col("path").startswith("/mr-history/done/"))).where(F.col("replication") > 0)
-    folder = F.concat_ws(
-        "-", F.regexp_extract("path", rx, 1), F.regexp_extract("path", rx, 2), F.regexp_extract("path", rx, 3)
-    )
-    dated = f.where(F.col("path").rlike(rx)).select(
-        "bundle_id", "cluster", "path", F.try_to_date(folder, "yyyy-MM-dd").alias("folder_date"), "size"
-    )
-    kept = dated.where(F.col("folder_date").isNotNull())
-    if days is not None:
-        lo = as_of - dt.timedelta(days=days - 1)
-        kept = kept.where(F.col("folder_date").between(F.lit(lo), F.lit(as_of)))
-    return kept.select("bundle_id", "cluster", "path", F.lit("mapreduce").alias("engine"), "folder_date", "size")
+    roots = {"mapreduce": mapreduce_root, "tez": tez_root, "hive": hive_root, "spark": spark_root, "impala": impala_root}
+    roots = {k: v.rstrip("/") for k, v in roots.items() if v}
+    if not roots:
+        raise ValueError("at least one history root is needed")
+    path = F.col("path")
+    wanted = None
+    for root in roots.values():
+        c = path.startswith(root + "/")
+        wanted = c if wanted is None else wanted | c
+    f = distinct_entries(listing.where(wanted)).where(F.col("replication") > 0)
+    lo = as_of - dt.timedelta(days=days - 1) if days is not None else None
+
+    def in_window(d: Column) -> Column:
+        return d.isNotNull() & (d.between(F.lit(lo), F.lit(as_of)) if lo is not None else F.lit(True))
+
+    engine = F.lit(None).cast("string")
+    folder_date = F.lit(None).cast("date")
+    choices = []
+    if "mapreduce" in roots:
+        d = _dated_folder(path, "^" + re.escape(roots["mapreduce"]) + r"/([0-9]{4})/([0-9]{2})/([0-9]{2})/")
+        choices.append((path.startswith(roots["mapreduce"] + "/") & in_window(d), "mapreduce", d))
+    if "tez" in roots:
+        d = _dated_folder(path, "^" + re.escape(roots["tez"]) + r"/(?:app_data|dag_data|dag_meta)/date=([0-9]{4})-([0-9]{2})-([0-9]{2})/")
+        choices.append((path.startswith(roots["tez"] + "/") & in_window(d), "tez", d))
+    if "hive" in roots:
+        d = _dated_folder(path, "^" + re.escape(roots["hive"]) + r"/date=([0-9]{4})-([0-9]{2})-([0-9]{2})/")
+        choices.append((path.startswith(roots["hive"] + "/") & in_window(d), "hive", d))
+    if "spark" in roots:
+        choices.append((path.startswith(roots["spark"] + "/"), "spark", F.lit(None).cast("date")))
+    if "impala" in roots:
+        choices.append((path.startswith(roots["impala"] + "/") & (F.col("size") > 0), "impala", F.lit(None).cast("date")))
+    for cond, name, d in reversed(choices):
+        engine = F.when(cond, F.lit(name)).otherwise(engine)
+        folder_date = F.when(cond, d).otherwise(folder_date)
+    labelled = f.select("bundle_id", "cluster", "path", engine.alias("engine"), folder_date.alias("folder_date"), "size")
+    return labelled.where(F.col("engine").isNotNull())
 
 
 SELECT_HISTORY_FILES_SQL = """

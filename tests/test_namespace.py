@@ -68,3 +68,32 @@ def test_rollup_does_not_depend_on_partitioning(spark):
     b = spark_rows(ns.directory_rollup(listing.repartition(13)))
     from tests.support import canonical_rows, same_rows
     assert same_rows(canonical_rows(a), canonical_rows(b))
+
+
+def test_history_manifest_for_every_engine(spark):
+    import datetime as dt
+
+    from estate.operators import namespace as ns
+
+    # made-up listing rows for the test
+    rows = [
+        ("/mr-history/done/2026/11/30/job_1.jhist", 3, 10), ("/mr-history/done/2026/10/01/job_2.jhist", 3, 10),
+        ("/mr-history/done/2026/02/30/job_3.jhist", 3, 10), ("/mr-history/done/2026/11/30", 0, 0),
+        ("/tez/dag_data/date=2026-11-29/d1", 3, 5), ("/tez/other/date=2026-11-29/d2", 3, 5),
+        ("/hive/date=2026-11-02/q1", 3, 7), ("/hive/date=2026-10-31/q2", 3, 7),
+        ("/spark/app-1", 3, 0), ("/impala/profile-1", 3, 0), ("/impala/profile-2", 3, 9),
+    ]
+    df = spark.createDataFrame([("b", "c", p, r, s) for p, r, s in rows], "bundle_id string, cluster string, path string, replication int, size long")
+    got = ns.select_history_files(
+        df, as_of=dt.date(2026, 11, 30), days=30, tez_root="/tez", hive_root="/hive", spark_root="/spark", impala_root="/impala/"
+    )
+    found = sorted((r["path"], r["engine"], r["folder_date"]) for r in got.collect())
+    assert found == [
+        ("/hive/date=2026-11-02/q1", "hive", dt.date(2026, 11, 2)),
+        ("/impala/profile-2", "impala", None),
+        ("/mr-history/done/2026/11/30/job_1.jhist", "mapreduce", dt.date(2026, 11, 30)),
+        ("/spark/app-1", "spark", None),
+        ("/tez/dag_data/date=2026-11-29/d1", "tez", dt.date(2026, 11, 29)),
+    ]
+    every = ns.select_history_files(df, days=None).select("path").collect()
+    assert sorted(r[0] for r in every) == ["/mr-history/done/2026/10/01/job_2.jhist", "/mr-history/done/2026/11/30/job_1.jhist"]

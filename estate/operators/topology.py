@@ -57,6 +57,35 @@ def _roles(nodes: DataFrame) -> DataFrame:
     return nodes.select("host_id", "hostname", "bundle_id", "cluster", F.explode("roles").alias("r"))
 
 
+def nodes_from_host_documents(docs: DataFrame) -> DataFrame:
+    """The host table (``cluster_nodes`` shape) from per-host documents of the second manager dialect.
+
+    ``docs`` has bundle_id, cluster, ``Hosts`` (name, address, rack, logical and
+    physical cores, memory in KiB, OS) and ``host_components`` (component and
+    service names). That dialect has no host ids or role instance names: the
+    host name is the id, and each component is a role whose name and type are
+    the component name and whose service name and type are the service name.
+    """
+
+    def role(c: Column) -> Column:
+        return F.struct(
+            c["HostRoles"]["component_name"].alias("role_name"),
+            c["HostRoles"]["service_name"].alias("service_name"),
+            c["HostRoles"]["service_name"].alias("service_type"),
+            c["HostRoles"]["component_name"].alias("role_type"),
+            F.lit(None).cast("string").alias("role_config_group"),
+        )
+
+    h = F.col("Hosts")
+    no_components = F.array().cast(docs.schema["host_components"].dataType.simpleString())
+    return docs.select(
+        h["host_name"].alias("host_id"), h["host_name"].alias("hostname"), "bundle_id", "cluster",
+        h["ip"].alias("ip_address"), h["rack_info"].alias("rack"), h["cpu_count"].alias("cores"),
+        h["ph_cpu_count"].alias("physical_cores"), (h["total_mem"] * 1024).alias("memory_bytes"), h["os_type"].alias("os_type"),
+        F.transform(F.coalesce(F.col("host_components"), no_components), role).alias("roles"),
+    )
+
+
 def role_placement(nodes: DataFrame) -> DataFrame:
     """One row per role instance with its host, cluster, service type and role type."""
     return _roles(nodes).select(

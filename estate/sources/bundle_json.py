@@ -17,13 +17,17 @@ def folder_value(segment: Column, name: str | None = None) -> Column:
 
     Folders are either plain names (``prod-core``) or, as Spark's
     ``partitionBy`` writes them, ``name=value`` folders (``cluster=prod-core``);
-    the ``name=`` prefix is removed only when it spells the scope's own name.
+    the ``name=`` prefix is removed only when it spells the scope's own name,
+    and the placeholder Spark writes for a null value reads as null.
     """
     decoded = F.url_decode(segment)
     if name is None:
         return decoded
     prefix = name + "="
-    return F.when(decoded.startswith(prefix), F.substring(decoded, len(prefix) + 1, 1 << 30)).otherwise(decoded)
+    value = F.substring(decoded, len(prefix) + 1, 1 << 30)
+    # partitionBy writes a null value as this placeholder folder name
+    value = F.when(value != "__HIVE_DEFAULT_PARTITION__", value)
+    return F.when(decoded.startswith(prefix), value).otherwise(decoded)
 
 
 def path_part(index_from_end: int, name: str | None = None, path: Column | None = None) -> Column:
@@ -62,3 +66,10 @@ AMBARI_METRICS_SCHEMA = "metrics array<struct<metricname: string, hostname: stri
 POLICY_EXPORT_SCHEMA = (
     "policies array<struct<id: bigint, guid: string, isEnabled: boolean, version: bigint, service: string, name: string, serviceType: string>>"
 )
+
+# Per-host documents of the second manager dialect: host facts and the components it runs.
+HOST_DOCUMENT_SCHEMA = (
+    "Hosts struct<host_name: string, ip: string, rack_info: string, cpu_count: int, ph_cpu_count: int,"
+    " total_mem: bigint, os_type: string, disk_info: array<struct<available: string, used: string>>>,"
+    " host_components array<struct<HostRoles: struct<component_name: string, service_name: string>>>"
+)

@@ -69,3 +69,30 @@ def test_disk_totals_from_disk_arrays(spark):
     )
     got = {r["hostname"]: (r["total_gib"], r["used_gib"], r["free_gib"]) for r in topo.disk_totals_from_arrays(hosts).collect()}
     assert got == {"h1": (4.0, 2.0, 2.0), "h2": (0.0, 0.0, 0.0)}
+
+
+def test_nodes_from_host_documents(spark, scratch):
+    import json
+    import os
+
+    from estate.operators import topology as topo
+    from estate.sources.bundle_json import HOST_DOCUMENT_SCHEMA, read_bundle_json
+
+    # made-up host documents for the test
+    docs = {
+        ("b1", "c1"): {"Hosts": {"host_name": "h1.example", "cpu_count": 8, "total_mem": 1024, "os_type": "centos7"},
+                       "host_components": [{"HostRoles": {"component_name": "DATANODE", "service_name": "HDFS"}}]},
+        ("b1", "__HIVE_DEFAULT_PARTITION__"): {"Hosts": {"host_name": "spare", "total_mem": 2, "os_type": "centos7"}},
+    }
+    for (b, c), doc in docs.items():
+        folder = os.path.join(scratch, f"bundle_id={b}", f"cluster={c}")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "part-0.txt"), "w") as f:
+            f.write(json.dumps(doc) + "\n")
+    nodes = topo.nodes_from_host_documents(read_bundle_json(spark, scratch, HOST_DOCUMENT_SCHEMA, pattern="*.txt", multiline=False))
+    got = {r["hostname"]: r for r in nodes.collect()}
+    assert got["h1.example"]["cluster"] == "c1" and got["h1.example"]["memory_bytes"] == 1024 * 1024
+    assert [(x["role_type"], x["service_type"]) for x in got["h1.example"]["roles"]] == [("DATANODE", "HDFS")]
+    assert got["spare"]["cluster"] is None and got["spare"]["roles"] == [] and got["spare"]["cores"] is None
+    placement = topo.role_placement(nodes).collect()
+    assert [(r["hostname"], r["role_type"]) for r in placement] == [("h1.example", "DATANODE")]

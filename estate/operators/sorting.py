@@ -19,9 +19,12 @@ from estate.session import shared_dir
 SORT_KEY = ["l_orderkey", "l_linenumber", "l_partkey", "l_suppkey"]
 
 
-def global_sort(df: DataFrame, keys: list[str], n: int, path: str) -> None:
-    """Write ``df`` as ``n`` Parquet parts in key order: part i holds keys <= those of part i+1."""
-    df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
+def global_sort(df: DataFrame, keys: list[str], n: int, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as ``n`` Parquet parts in key order: part i holds keys <= those of part i+1.
+
+    ``mode`` is the save mode; by default an existing folder is an error rather than replaced.
+    """
+    df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode(mode).parquet(path)
 
 
 def read_sorted_parts(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:

@@ -96,9 +96,10 @@ FROM orders WHERE o_orderdate IS NOT NULL GROUP BY 1 ORDER BY 1
 """
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = False) -> None:
-    """Write ``df`` as delimited text, keeping the row order of a sorted input."""
-    df.write.mode("overwrite").option("sep", sep).option("header", header).csv(path)
+def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = False, mode: str = "errorifexists") -> None:
+    """Write ``df`` as delimited text, keeping the row order of a sorted input; an existing
+    folder is an error unless another save ``mode`` is given."""
+    df.write.mode(mode).option("sep", sep).option("header", header).csv(path)
 
 
 def grouped_totals(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -32,10 +32,15 @@ def one_row_per_key(df: DataFrame, key: list[str], order: list) -> DataFrame:
     return best.select(*key, *[F.col(f"_r.{c}").alias(c) for c in rest])
 
 
-def write_keyed(spark: SparkSession, df: DataFrame, name: str, path: str, key: list[str], buckets: int) -> DataFrame:
-    """Create a table hash-bucketed and sorted on ``key`` at ``path``, registered as ``name``; returns it."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    df.write.mode("overwrite").format("parquet").option("path", path).bucketBy(buckets, *key).sortBy(*key).saveAsTable(name)
+def write_keyed(
+    spark: SparkSession, df: DataFrame, name: str, path: str, key: list[str], buckets: int, replace: bool = False
+) -> DataFrame:
+    """Create table ``name`` at ``path``, hash-bucketed and sorted on ``key``; returns it.
+
+    An existing table of that name is an error unless ``replace`` is set.
+    """
+    mode = "overwrite" if replace else "errorifexists"
+    df.write.mode(mode).format("parquet").option("path", path).bucketBy(buckets, *key).sortBy(*key).saveAsTable(name)
     return spark.table(name)
 
 

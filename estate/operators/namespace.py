@@ -150,6 +150,35 @@ FROM d LEFT JOIN e AS x
 GROUP BY d.bundle_id, d.cluster, d.path, d.depth
 """
 
+def small_file_hotspots(listing: DataFrame, k: int = 20, max_depth: int = 3) -> DataFrame:
+    """The ``k`` directories (below the root, down to ``max_depth``) holding the most small
+    files in each bundle and cluster, with their share of the directory's files.
+
+    Small means size below the block size, as in :func:`classify_entries`.
+    Ties are broken by path. Built on :func:`directory_rollup`; the rank limit
+    is applied per partition before the shuffle to the per-cluster ranking.
+    """
+    r = directory_rollup(listing, max_depth).where((F.col("depth") > 0) & (F.col("small_files") > 0))
+    w = Window.partitionBy("bundle_id", "cluster").orderBy(F.col("small_files").desc(), F.col("path").asc())
+    ranked = r.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select(
+        "bundle_id", "cluster", F.col("rank").cast("int"), "path", "depth", "small_files", "file_count",
+        (F.col("small_files") / F.col("file_count")).alias("small_share"), "total_bytes",
+    )
+
+
+SMALL_FILE_HOTSPOTS_SQL = """
+WITH r AS (__ROLLUP__),
+k AS (SELECT *, row_number() OVER (PARTITION BY bundle_id, cluster ORDER BY small_files DESC, path) AS rank
+      FROM r WHERE depth > 0 AND small_files > 0)
+SELECT bundle_id, cluster, CAST(rank AS INTEGER) AS rank, path, depth, small_files, file_count,
+       small_files / file_count AS small_share, total_bytes
+FROM k WHERE rank <= 20
+"""
+
+
+SMALL_FILE_HOTSPOTS_SQL = SMALL_FILE_HOTSPOTS_SQL.replace("__ROLLUP__", DIRECTORY_ROLLUP_SQL)
+
 CLASSIFY_ENTRIES_SQL = """
 SELECT DISTINCT bundle_id, cluster, path,
        CASE WHEN path = '/' THEN NULL

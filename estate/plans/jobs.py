@@ -42,6 +42,11 @@ def directory_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ns.directory_rollup(read_table(spark, tables_dir, "fs_entries"), max_depth=3)
 
 
+def small_file_hotspots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 directories with the most small files per cluster."""
+    return ns.small_file_hotspots(read_table(spark, tables_dir, "fs_entries"))
+
+
 def modification_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listing entries per cluster and modification day."""
     return ns.modification_histogram(read_table(spark, tables_dir, "fs_entries"))

@@ -19,6 +19,7 @@ CASES = [
     (jobs.select_history_files_job, ns.SELECT_HISTORY_FILES_SQL),
     (jobs.table_storage_footprint_job, ns.TABLE_STORAGE_FOOTPRINT_SQL),
     (jobs.stale_tables_job, ns.STALE_TABLES_SQL),
+    (jobs.small_file_hotspots_job, ns.SMALL_FILE_HOTSPOTS_SQL),
 ]
 
 

@@ -98,3 +98,23 @@ def test_history_manifest_for_every_engine(spark):
     ]
     every = ns.select_history_files(df, days=None).select("path").collect()
     assert sorted(r[0] for r in every) == ["/mr-history/done/2026/10/01/job_2.jhist", "/mr-history/done/2026/11/30/job_1.jhist"]
+
+
+@pytest.mark.parametrize("scale", ["0.01", "odd"])
+def test_rollup_laws(spark, scale):
+    folder = tables_dir(scale)
+    r = spark_rows(jobs.directory_rollup_job(spark, folder))
+    files = duck_rows(
+        "SELECT bundle_id, cluster, count(*) AS n FROM (SELECT DISTINCT ON (bundle_id, cluster, path) * FROM fs_entries) "
+        "WHERE replication > 0 GROUP BY ALL", folder,
+    )
+    roots = r[r["path"] == "/"].set_index(["bundle_id", "cluster"])["file_count"].to_dict()
+    assert roots == {(b, c): n for b, c, n in files.itertuples(index=False)}
+    # a directory's totals are its direct children's totals plus the children themselves
+    by_path = r.set_index(["bundle_id", "cluster", "path"])
+    kids = r[r["depth"] == 3].copy()
+    kids["parent"] = kids["path"].str.rsplit("/", n=1).str[0]
+    for (b, c, parent), g in list(kids.groupby(["bundle_id", "cluster", "parent"]))[:50]:
+        total = by_path.loc[(b, c, parent)]
+        assert total["dir_count"] >= len(g) + g["dir_count"].sum()
+        assert total["total_bytes"] >= g["total_bytes"].sum()

@@ -185,6 +185,48 @@ FROM r
 """
 
 
+# Findings of the grant hygiene report, in the order they are tested.
+GRANT_FINDINGS = ["role_without_group", "direct_user_grant", "all_actions", "server_scope"]
+
+
+def grant_hygiene(grants: DataFrame) -> DataFrame:
+    """Grants to review before moving privileges to another policy engine, one row per
+    (grant, finding).
+
+    - role_without_group: a role grant no group holds, which resolves to nobody;
+    - direct_user_grant: a privilege granted to a user rather than through a role;
+    - all_actions: the action is '*' or ALL (any case);
+    - server_scope: the privilege covers a whole server.
+
+    Grants are distinct by id (repeated rows are copies); there is no shuffle
+    beyond that de-duplication.
+    """
+    g = grants.dropDuplicates(["grant_id"])
+    is_role = F.col("principal_type") == "ROLE"
+    checks = [
+        is_role & (F.size("groups") == 0),
+        F.col("principal_type") == "USER",
+        F.upper(F.trim("action")).isin("*", "ALL"),
+        F.upper(F.col("scope")) == "SERVER",
+    ]
+    found = F.array_compact(F.array(*[F.when(c, F.lit(name)) for c, name in zip(checks, GRANT_FINDINGS)]))
+    return g.select(
+        "grant_id", "bundle_id", "cluster", "principal_type", "principal_name", "privilege_type", "scope", "action",
+        F.explode(found).alias("finding"),
+    )
+
+
+GRANT_HYGIENE_SQL = """
+WITH g AS (SELECT DISTINCT ON (grant_id) * FROM sentry_grants),
+f AS (
+  SELECT *, 'role_without_group' AS finding FROM g WHERE principal_type = 'ROLE' AND len(groups) = 0
+  UNION ALL SELECT *, 'direct_user_grant' FROM g WHERE principal_type = 'USER'
+  UNION ALL SELECT *, 'all_actions' FROM g WHERE upper(trim(action)) IN ('*', 'ALL')
+  UNION ALL SELECT *, 'server_scope' FROM g WHERE upper(scope) = 'SERVER'
+)
+SELECT grant_id, bundle_id, cluster, principal_type, principal_name, privilege_type, scope, action, finding FROM f
+"""
+
 def flatten_policies(docs: DataFrame) -> DataFrame:
     """One row per policy from policy-manager export documents.
 

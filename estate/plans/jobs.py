@@ -196,6 +196,11 @@ def resolve_grants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.resolved_grants_report(read_table(spark, tables_dir, "sentry_grants"))
 
 
+def grant_hygiene_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grants to review: roles no group holds, direct user grants, all-action and server-wide grants."""
+    return cat.grant_hygiene(read_table(spark, tables_dir, "sentry_grants"))
+
+
 def privilege_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three privilege paths stacked into one report."""
     return cat.privilege_report(read_table(spark, tables_dir, "sentry_grants"))

@@ -11,6 +11,7 @@ CASES = [
     (jobs.partition_sprawl_job, cat.PARTITION_SPRAWL_SQL),
     (jobs.resolve_grants_job, cat.RESOLVE_GRANTS_SQL),
     (jobs.privilege_report_job, cat.PRIVILEGE_REPORT_SQL),
+    (jobs.grant_hygiene_job, cat.GRANT_HYGIENE_SQL),
 ]
 
 

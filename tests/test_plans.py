@@ -17,7 +17,7 @@ TABLE_JOBS = [
     jobs.filter_rows_job, jobs.grep_lines_job, jobs.grouped_totals_job, jobs.rows_at_group_max_job,
     jobs.partition_total_job, jobs.running_total_job, jobs.rank_within_job, jobs.top_k_job, jobs.word_count_job,
     jobs.metastore_inventory_job, jobs.catalog_counts_job, jobs.partition_sprawl_job, jobs.resolve_grants_job,
-    jobs.privilege_report_job, jobs.read_script_lines_job, jobs.scan_settings_job, jobs.scan_expressions_job,
+    jobs.privilege_report_job, jobs.grant_hygiene_job, jobs.read_script_lines_job, jobs.scan_settings_job, jobs.scan_expressions_job,
     jobs.scan_table_ddl_job, jobs.select_metrics_job, jobs.classify_workloads_job, jobs.queue_usage_job,
     jobs.hourly_rollup_job, jobs.latest_capacity_job, jobs.role_cpu_percent_job, jobs.role_placement_job,
     jobs.service_inventory_job, jobs.host_tiers_job, jobs.host_groups_job, jobs.missing_services_job,

@@ -41,13 +41,19 @@ def build_session(master: str | None = None, app_name: str = "estate", shuffle_p
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder for job outputs, from ``spark.checkpoint.dir``.
 
-    When the setting is absent (local runs), a fresh folder is created and set on
-    the session and the context, so later calls and ``checkpoint()`` agree.
+    When the setting is absent in a local run, a fresh folder is created and set
+    on the session and the context, so later calls and ``checkpoint()`` agree;
+    on a cluster the setting is required.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_KEY} to a folder every executor can reach; "
+                "a folder on the machine running the application would not be shared"
+            )
         root = tempfile.mkdtemp(prefix="estate-")
         spark.conf.set(CHECKPOINT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -522,6 +522,10 @@ def discovery_reports(spark: SparkSession, tables_dir: str) -> dict[str, DataFra
         "capacity": capacity,
         "security": cfg.security_settings(t["svc_configs"]),
         "clusters": topo.cluster_summary(t["cluster_nodes"], catalog, capacity),
+        "queues": mx.queue_usage(t["yarn_apps"]),
+        "stale_tables": ns.stale_tables(t["hms_tables"], t["fs_entries"]),
+        "small_file_hotspots": ns.small_file_hotspots(t["fs_entries"]),
+        "grant_review": cat.grant_hygiene(t["sentry_grants"]),
     })
     return reports
 

@@ -485,8 +485,24 @@ def metric_points_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _listing_reports(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    fs = read_table(spark, tables_dir, "fs_entries")
+def clean_listing(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
+    """fs_entries without copies, stored once in the shared folder as a table bucketed on
+    (bundle_id, cluster, path).
+
+    Every listing report removes copies on that key; reading the bucketed table
+    lets Spark do it inside each bucket, so a report set shuffles the listing
+    once instead of once per report.
+    """
+    out = run_dir(spark, "clean_listing")
+    name = "clean_listing_" + os.path.basename(out).replace("-", "_")
+    if buckets is None:
+        setting = spark.conf.get("spark.sql.shuffle.partitions", "200")
+        buckets = int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
+    entries = ns.distinct_entries(read_table(spark, tables_dir, "fs_entries"))
+    return sinks.write_keyed(spark, entries, name, out, ns.ENTRY_KEY, buckets)
+
+
+def _listing_reports(fs: DataFrame) -> dict[str, DataFrame]:
     return {
         "directory_rollup": ns.directory_rollup(fs),
         "modification_histogram": ns.modification_histogram(fs),
@@ -497,19 +513,20 @@ def _listing_reports(spark: SparkSession, tables_dir: str) -> dict[str, DataFram
 def write_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Directory, modification and owner reports written per cluster; rows per report and cluster."""
     out = run_dir(spark, "write_reports")
-    written = sinks.write_reports(_listing_reports(spark, tables_dir), out)
+    written = sinks.write_reports(_listing_reports(clean_listing(spark, tables_dir)), out)
     return sinks.report_catalog(spark, written)
 
 
 def discovery_reports(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """Every estate report of a capture bundle, by report name."""
     t = {name: read_table(spark, tables_dir, name) for name in (
-        "fs_entries", "cluster_nodes", "host_cmd_output", "svc_configs", "metric_points", "yarn_apps",
+        "cluster_nodes", "host_cmd_output", "svc_configs", "metric_points", "yarn_apps",
         "hms_tables", "hms_partitions", "sentry_grants",
     )}
+    t["fs_entries"] = clean_listing(spark, tables_dir)
     catalog = cat.catalog_counts(t["hms_tables"])
     capacity = mx.latest_capacity(t["metric_points"])
-    reports = _listing_reports(spark, tables_dir)
+    reports = _listing_reports(t["fs_entries"])
     reports.update({
         "nodes": topo.node_report(t["cluster_nodes"], t["host_cmd_output"]),
         "services": topo.service_inventory(t["cluster_nodes"]),

@@ -58,3 +58,13 @@ def test_script_scan_has_no_keyed_shuffle(spark, capsys):
 def test_cluster_filters_reach_the_scan(spark, capsys):
     plan = _plan(jobs.plan_incremental_copy_job(spark, tables_dir("0.001")), capsys)
     assert "PushedFilters: [IsNotNull(cluster), EqualTo(cluster,prod-core)" in plan
+
+
+def test_bucketed_listing_saves_the_copy_shuffle(spark, capsys):
+    clean = jobs.clean_listing(spark, tables_dir("0.001"), buckets=4)
+    for report in (ns.directory_rollup, ns.storage_by_owner, ns.modification_histogram):
+        plan = _plan(report(clean), capsys)
+        assert plan.count("Exchange (") == 1, plan
+    assert clean.count() == spark.read.parquet(tables_dir("0.001") + "/fs_entries.parquet").dropDuplicates(
+        ["bundle_id", "cluster", "path"]
+    ).count()

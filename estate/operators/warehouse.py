@@ -80,19 +80,24 @@ SELECT o_orderkey, o_custkey, o_orderdate, o_totalprice FROM orders WHERE year(o
 # ---------------------------------------------------------------- grouping
 
 
+def count_by(df: DataFrame, keys: list, name: str = "rows") -> DataFrame:
+    """Rows per key, ordered by key; a null key value forms its own group (first in order),
+    so the counts always add up to the table count. With no keys it is the table count."""
+    if not keys:
+        return df.agg(F.count(F.lit(1)).alias(name))
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    return counted.orderBy(*[F.col(c).asc_nulls_first() for c in counted.columns[: len(keys)]])
+
+
 def count_by_year(orders: DataFrame) -> DataFrame:
-    """Orders per calendar year of ``o_orderdate``, ordered by year."""
-    return (
-        orders.groupBy(F.year("o_orderdate").alias("year"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .where(F.col("year").isNotNull())
-        .orderBy("year")
-    )
+    """Orders per calendar year of ``o_orderdate``, ordered by year; orders without a date
+    count under a null year."""
+    return count_by(orders.select(F.year("o_orderdate").alias("year")), ["year"])
 
 
 COUNT_BY_SQL = """
 SELECT CAST(year(o_orderdate) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS rows
-FROM orders WHERE o_orderdate IS NOT NULL GROUP BY 1 ORDER BY 1
+FROM orders GROUP BY 1 ORDER BY 1 NULLS FIRST
 """
 
 
@@ -310,6 +315,14 @@ def numeric_histogram_approx(values: DataFrame, column: str, bins: int = 10) ->
     )
     return h.select(F.inline("h")).select(F.col("x").cast("double"), F.col("y").cast("double"))
 
+
+def numeric_histogram(values: DataFrame, column: str, bins: int = 10, exact: bool = True) -> DataFrame:
+    """Histogram of ``column`` in ``bins`` bins: exact equal-width counts
+    (:func:`numeric_histogram_exact`) or the approximate centre/weight form
+    (:func:`numeric_histogram_approx`)."""
+    return numeric_histogram_exact(values, column, bins) if exact else numeric_histogram_approx(values, column, bins)
+
+
 # --------------------------------------------------------------- word counts
 
 WHITESPACE_RUNS = r"(?U)\s+"

@@ -114,7 +114,7 @@ def count_by_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders per year, written as comma-separated text in year order and read back."""
     out = run_dir(spark, "count_by")
     wh.write_delimited(wh.count_by_year(read_table(spark, tables_dir, "orders")), out, sep=",")
-    return spark.read.schema("year int, rows bigint").csv(out).orderBy("year")
+    return spark.read.schema("year int, rows bigint").csv(out).orderBy(F.col("year").asc_nulls_first())
 
 
 def grouped_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:

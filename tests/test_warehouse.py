@@ -73,3 +73,22 @@ def test_running_total_hand_case(spark):
     ]]
     got = {r["o_orderkey"]: r["running_total"] for r in wh.running_total(spark.createDataFrame(rows)).collect()}
     assert got == {1: 1.0, 3: 5.0, 2: 7.0, 4: 8.0}
+
+
+def test_count_by_keeps_null_keys_and_adds_up(spark):
+    folder = tables_dir("odd")
+    got = spark_rows(jobs.count_by_job(spark, folder))
+    total = duck_rows("SELECT count(*) AS n FROM orders", folder)["n"][0]
+    assert got["rows"].sum() == total
+    assert got["year"].iloc[0] is None and list(got["year"].iloc[1:]) == sorted(got["year"].iloc[1:])
+    assert spark_rows(wh.count_by(spark.read.parquet(folder + "/orders.parquet"), []))["rows"][0] == total
+
+
+def test_numeric_histogram_modes(spark):
+    df = spark.createDataFrame([(float(v),) for v in [1, 2, 2, 3, 10]], "v double")
+    exact = spark_rows(wh.numeric_histogram(df, "v", bins=3))
+    assert list(exact["count"]) == [4, 0, 1]
+    approx = spark_rows(wh.numeric_histogram(df, "v", bins=10, exact=False))
+    # bins may repeat a centre when equal values sit in different partitions; totals still hold
+    assert approx["y"].sum() == 5 and set(approx["x"]) == {1.0, 2.0, 3.0, 10.0}
+    assert abs((approx["x"] * approx["y"]).sum() / 5 - 3.6) < 1e-9

@@ -309,11 +309,18 @@ FROM b CROSS JOIN s LEFT JOIN c ON c.bin = b.bin
 
 def numeric_histogram_approx(values: DataFrame, column: str, bins: int = 10) -> DataFrame:
     """Approximate histogram of at most ``bins`` (centre, weight) pairs, as the warehouse's
-    numeric histogram gives. Bins merge partially per partition, then finally."""
+    numeric histogram gives, in ascending order of centre.
+
+    Bins merge partially per partition, then finally. The final merge can leave
+    two bins on the same centre (equal values seen in different partitions);
+    those are summed, so centres are strictly ascending and, with at most
+    ``bins`` distinct values, the bins are exactly the values and their counts.
+    """
     h = values.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull()).agg(
         F.histogram_numeric(F.col("v"), F.lit(bins)).alias("h")
     )
-    return h.select(F.inline("h")).select(F.col("x").cast("double"), F.col("y").cast("double"))
+    pairs = h.select(F.inline("h")).select(F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"))
+    return pairs.groupBy("x").agg(F.sum("y").alias("y")).orderBy("x")
 
 
 def numeric_histogram(values: DataFrame, column: str, bins: int = 10, exact: bool = True) -> DataFrame:

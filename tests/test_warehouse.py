@@ -88,7 +88,6 @@ def test_numeric_histogram_modes(spark):
     df = spark.createDataFrame([(float(v),) for v in [1, 2, 2, 3, 10]], "v double")
     exact = spark_rows(wh.numeric_histogram(df, "v", bins=3))
     assert list(exact["count"]) == [4, 0, 1]
-    approx = spark_rows(wh.numeric_histogram(df, "v", bins=10, exact=False))
-    # bins may repeat a centre when equal values sit in different partitions; totals still hold
-    assert approx["y"].sum() == 5 and set(approx["x"]) == {1.0, 2.0, 3.0, 10.0}
-    assert abs((approx["x"] * approx["y"]).sum() / 5 - 3.6) < 1e-9
+    # equal values in different partitions still give one bin per distinct value
+    approx = spark_rows(wh.numeric_histogram(df.repartition(3), "v", bins=10, exact=False))
+    assert list(zip(approx["x"], approx["y"])) == [(1.0, 1.0), (2.0, 2.0), (3.0, 1.0), (10.0, 1.0)]

@@ -3,8 +3,10 @@
 Scripts arrive one row per file (``script_path``, ``text``). The line pass
 splits each text into numbered lines and tests every line against literal rule
 patterns built into one expression, so each pattern is compiled once per task
-and no rule table is joined or shuffled. The statement pass runs over whole
-texts to find table DDL spanning several lines. Neither pass shuffles.
+and no rule table is joined. The statement pass runs over whole texts to find
+table DDL spanning several lines. Neither pass needs a keyed shuffle; when a
+corpus arrives in fewer partitions than there are cores, lines are dealt out
+round-robin first, because rule matching is CPU-bound.
 """
 
 from __future__ import annotations

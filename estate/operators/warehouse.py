@@ -4,9 +4,10 @@ histograms, top-k and word counts.
 The orders table carries ``o_orderkey``, ``o_custkey``, ``o_orderstatus``,
 ``o_totalprice``, ``o_orderdate`` and ``o_orderpriority``; customers carry
 ``c_custkey`` and ``c_name``. Per-customer figures are computed by aggregating
-first and joining the small per-key result back, so a customer that owns a
-large share of the orders is folded by partial aggregation instead of being
-sorted whole inside one window task.
+first and joining the per-key result back, so a customer that owns a large
+share of the orders is folded by partial aggregation instead of being sorted
+whole inside one window task; running totals and ranks split large groups by
+day or by value buckets.
 """
 
 from __future__ import annotations

@@ -53,6 +53,35 @@ def java_release(version: Column) -> Column:
     )
 
 
+# Database banners: PostgreSQL compares by major version, MySQL and MariaDB by major.minor.
+POSTGRES_BANNER = r"PostgreSQL\)?\s+([0-9]+)(?:\.([0-9]+))?"
+MARIADB_BANNER = r"([0-9]+\.[0-9]+)[0-9.]*-MariaDB"
+MYSQL_BANNER = r"(?:Distrib\s+|Ver\s+)([0-9]+\.[0-9]+)(?:\.[0-9]+)*(?:,|\s+for\s)"
+
+
+def database_version(banner: Column) -> Column:
+    """(vendor, version) of a database server or client version banner.
+
+    PostgreSQL reports its major version ('12' for 12.4; '9.6' for 9.6.20,
+    whose major has two parts); MariaDB and MySQL report major.minor. Unknown
+    banners give nulls.
+    """
+    pg_major = F.regexp_extract(banner, POSTGRES_BANNER, 1)
+    pg_minor = F.regexp_extract(banner, POSTGRES_BANNER, 2)
+    pg = F.when(pg_major.cast("int") < 10, F.concat_ws(".", pg_major, pg_minor)).otherwise(pg_major)
+    vendor = (
+        F.when(banner.rlike(POSTGRES_BANNER), F.lit("postgresql"))
+        .when(banner.rlike(MARIADB_BANNER), F.lit("mariadb"))
+        .when(banner.rlike(MYSQL_BANNER), F.lit("mysql"))
+    )
+    version = (
+        F.when(vendor == "postgresql", pg)
+        .when(vendor == "mariadb", F.regexp_extract(banner, MARIADB_BANNER, 1))
+        .when(vendor == "mysql", F.regexp_extract(banner, MYSQL_BANNER, 1))
+    )
+    return F.struct(vendor.alias("vendor"), version.alias("version"))
+
+
 def normalize_versions(outputs: DataFrame) -> DataFrame:
     """Comparable Java and OS versions per captured host."""
     f = extract_host_facts(outputs)

@@ -1,5 +1,6 @@
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from estate.operators import configs as cfg
 from estate.operators import readiness as rd
@@ -181,3 +182,17 @@ def test_config_rows_from_property_maps(spark):
     ]
     masked = {r["name"]: r["value"] for r in cfg.redact_configs(rows).collect()}
     assert masked["ssl.keystore.password"] != "s3cret" and masked["dfs.replication"] == "3"
+
+
+def test_database_version_banners(spark):
+    banners = [
+        "psql (PostgreSQL) 12.4",
+        "PostgreSQL 9.6.20 on x86_64-pc-linux-gnu",
+        "mysql  Ver 14.14 Distrib 5.7.33, for Linux (x86_64) using  EditLine wrapper",
+        "mysql  Ver 8.0.26 for Linux on x86_64 (MySQL Community Server - GPL)",
+        "mysql  Ver 15.1 Distrib 10.3.28-MariaDB, for Linux (x86_64) using readline 5.1",
+        "sqlite 3.31",
+    ]
+    df = spark.createDataFrame([(b,) for b in banners], "banner string")
+    got = [(r["v"]["vendor"], r["v"]["version"]) for r in df.select(rd.database_version(F.col("banner")).alias("v")).collect()]
+    assert got == [("postgresql", "12"), ("postgresql", "9.6"), ("mysql", "5.7"), ("mysql", "8.0"), ("mariadb", "10.3"), (None, None)]

@@ -204,6 +204,40 @@ GROUP BY ALL
 """
 
 
+def storage_growth(listing: DataFrame) -> DataFrame:
+    """Files and bytes per bundle, cluster and UTC month of last modification, with the
+    running total of bytes up to each month, to project capacity needs.
+
+    Files only (replication > 0), each distinct entry once. The running total is
+    a window over the months of one cluster, which stay few whatever the size of
+    the listing.
+    """
+    f = distinct_entries(listing).where(F.col("replication") > 0)
+    month = F.trunc(utc_date(F.col("mtime")), "month")
+    per_month = f.groupBy("bundle_id", "cluster", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("bytes"),
+        F.coalesce(F.sum(F.col("size") * F.col("replication")), F.lit(0)).cast("long").alias("raw_bytes"),
+    )
+    upto = Window.partitionBy("bundle_id", "cluster").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_month.select(
+        "bundle_id", "cluster", "month", "files", "bytes", "raw_bytes",
+        F.sum("bytes").over(upto).cast("long").alias("cumulative_bytes"),
+    )
+
+
+STORAGE_GROWTH_SQL = """
+WITH f AS (SELECT DISTINCT ON (bundle_id, cluster, path) * FROM fs_entries),
+m AS (
+  SELECT bundle_id, cluster, CAST(date_trunc('month', CAST(timezone('UTC', mtime) AS DATE)) AS DATE) AS month,
+         CAST(count(*) AS BIGINT) AS files, CAST(coalesce(sum(size), 0) AS BIGINT) AS bytes,
+         CAST(coalesce(sum(size * replication), 0) AS BIGINT) AS raw_bytes
+  FROM f WHERE replication > 0 GROUP BY ALL
+)
+SELECT *, CAST(sum(bytes) OVER (PARTITION BY bundle_id, cluster ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
+       AS cumulative_bytes
+FROM m
+"""
+
 def storage_by_owner(listing: DataFrame) -> DataFrame:
     """Files, bytes, replicated bytes and small files per owner in each cluster.
 

@@ -52,6 +52,11 @@ def modification_histogram_job(spark: SparkSession, tables_dir: str) -> DataFram
     return ns.modification_histogram(read_table(spark, tables_dir, "fs_entries"))
 
 
+def storage_growth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and bytes per cluster and month of last modification, with running totals."""
+    return ns.storage_growth(read_table(spark, tables_dir, "fs_entries"))
+
+
 def storage_by_owner_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files, bytes, replicated bytes and small files per owner and cluster."""
     return ns.storage_by_owner(read_table(spark, tables_dir, "fs_entries"))
@@ -542,6 +547,7 @@ def discovery_reports(spark: SparkSession, tables_dir: str) -> dict[str, DataFra
         "queues": mx.queue_usage(t["yarn_apps"]),
         "stale_tables": ns.stale_tables(t["hms_tables"], t["fs_entries"]),
         "small_file_hotspots": ns.small_file_hotspots(t["fs_entries"]),
+        "storage_growth": ns.storage_growth(t["fs_entries"]),
         "grant_review": cat.grant_hygiene(t["sentry_grants"]),
     })
     return reports

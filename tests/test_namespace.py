@@ -20,6 +20,7 @@ CASES = [
     (jobs.table_storage_footprint_job, ns.TABLE_STORAGE_FOOTPRINT_SQL),
     (jobs.stale_tables_job, ns.STALE_TABLES_SQL),
     (jobs.small_file_hotspots_job, ns.SMALL_FILE_HOTSPOTS_SQL),
+    (jobs.storage_growth_job, ns.STORAGE_GROWTH_SQL),
 ]
 
 

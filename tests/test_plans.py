@@ -14,6 +14,7 @@ TABLE_JOBS = [
     jobs.classify_entries_job, jobs.directory_rollup_job, jobs.modification_histogram_job, jobs.storage_by_owner_job,
     jobs.cold_data_report_job, jobs.quota_usage_job, jobs.largest_paths_job, jobs.plan_incremental_copy_job,
     jobs.select_history_files_job, jobs.table_storage_footprint_job, jobs.stale_tables_job, jobs.small_file_hotspots_job,
+    jobs.storage_growth_job,
     jobs.filter_rows_job, jobs.grep_lines_job, jobs.grouped_totals_job, jobs.rows_at_group_max_job,
     jobs.partition_total_job, jobs.running_total_job, jobs.rank_within_job, jobs.top_k_job, jobs.word_count_job,
     jobs.metastore_inventory_job, jobs.catalog_counts_job, jobs.partition_sprawl_job, jobs.resolve_grants_job,

@@ -216,8 +216,10 @@ def _output_lines(outputs: DataFrame, command: str, text: Column) -> DataFrame:
 
 
 def _last_match(lines: DataFrame, pattern: str, name: str) -> DataFrame:
+    """Per host, the value captured by ``pattern`` on the last matching line (latest capture,
+    then last line; the larger value should two captures share a time)."""
     m = lines.where(F.col("line").rlike(pattern)).select("hostname", "ord", F.regexp_extract("line", pattern, 1).alias("v"))
-    return m.groupBy("hostname").agg(F.max_by("v", "ord").alias(name))
+    return m.groupBy("hostname").agg(F.max(F.struct("ord", "v"))["v"].alias(name))
 
 
 CPU_MAX = r"^CPU max MHz:\s+([0-9]+(?:\.[0-9]+)?)\s*$"
@@ -237,7 +239,7 @@ def extract_host_facts(outputs: DataFrame) -> DataFrame:
         "hostname", F.col("cpu").cast("double").alias("cpu_max_mhz"))
     java_text = F.when(F.col("stdout") != "", F.col("stdout")).otherwise(F.col("stderr"))
     jl = _output_lines(outputs, "java -version", java_text).where(F.col("line").rlike(JAVA_BANNER))
-    java = jl.groupBy("hostname").agg(F.max_by("line", "ord").alias("banner")).select(
+    java = jl.groupBy("hostname").agg(F.max(F.struct("ord", "line"))["line"].alias("banner")).select(
         "hostname",
         F.regexp_extract("banner", JAVA_BANNER, 2).alias("java_version"),
         F.regexp_extract("banner", JAVA_BANNER, 1).alias("java_banner"),

@@ -30,7 +30,7 @@ def global_sort(df: DataFrame, keys: list[str], n: int, path: str, mode: str = "
 def read_sorted_parts(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Rows of the sorted output with their part number (from the file name) and 1-based row in part."""
     df = spark.read.parquet(path)
-    part = F.regexp_extract(F.col("_metadata.file_name"), r"^part-([0-9]+)", 1).cast("int")
+    part = F.regexp_extract(F.col("_metadata.file_name"), r"^part-([0-9]+)", 1).try_cast("int")
     return df.select("*", part.alias("part"), (F.col("_metadata.row_index") + 1).alias("row_in_part"))
 
 

@@ -293,7 +293,7 @@ def disk_totals(outputs: DataFrame) -> DataFrame:
     dev = F.col("line").rlike(DF_DEVICE)
 
     def kib(i: int) -> Column:
-        return F.when(dev, F.regexp_extract("line", DF_DEVICE, i).cast("long")).otherwise(F.lit(0))
+        return F.when(dev, F.regexp_extract("line", DF_DEVICE, i).try_cast("long")).otherwise(F.lit(0))
 
     return lines.groupBy("hostname").agg(
         (F.sum(kib(1)) / 1048576).alias("total_gib"),

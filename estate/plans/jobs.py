@@ -516,9 +516,11 @@ def _listing_reports(fs: DataFrame) -> dict[str, DataFrame]:
 
 
 def write_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Directory, modification and owner reports written per cluster; rows per report and cluster."""
+    """Directory, modification and owner reports written per cluster; rows per report and cluster,
+    read back from the written folders."""
     out = run_dir(spark, "write_reports")
-    written = sinks.write_reports(_listing_reports(clean_listing(spark, tables_dir)), out)
+    # the run's own folder; a rerun of the sink over it replaces each report rather than adding to it
+    written = sinks.write_reports(_listing_reports(clean_listing(spark, tables_dir)), out, replace=True)
     return sinks.report_catalog(spark, written)
 
 

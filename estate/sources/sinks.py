@@ -53,12 +53,19 @@ WHERE rn = 1
 """
 
 
-def write_reports(reports: dict[str, DataFrame], root: str, fmt: str = "parquet", by: str = "cluster") -> dict[str, str]:
-    """Write each named report to ``<root>/<name>`` partitioned by ``by``, replacing earlier output."""
+def write_reports(
+    reports: dict[str, DataFrame], root: str, fmt: str = "parquet", by: str = "cluster", replace: bool = False
+) -> dict[str, str]:
+    """Write each named report to ``<root>/<name>`` partitioned by ``by``.
+
+    With ``replace`` a report folder written before is replaced rather than
+    added to; without it an existing report folder is an error, so the sink
+    never removes output it did not make unless told to.
+    """
     out = {}
     for name, df in reports.items():
         path = os.path.join(root, name)
-        w = df.write.mode("overwrite").format(fmt)
+        w = df.write.mode("overwrite" if replace else "errorifexists").format(fmt)
         if by in df.columns:
             w = w.partitionBy(by)
         w.save(path)

@@ -102,3 +102,25 @@ def test_listing_quarantine_is_replaced_on_reload(spark, scratch):
         assert [r["path"] for r in listing.fs_listing_ingest(df, table, quarantine).collect()] == ["/ok"]
     reasons = sorted(r["reason"] for r in spark.read.parquet(quarantine).collect())
     assert reasons == ["negative size", "path not absolute"]
+
+
+def test_command_line_runner(spark, scratch):
+    from estate.plans import run
+
+    assert "directory_rollup" in run.job_names() and "discovery_report_build" in run.job_names()
+    out = os.path.join(scratch, "rollup")
+    assert run.main(["--job", "directory_rollup", "--tables", tables_dir("0.001"), "--out", out]) == 0
+    written = spark.read.parquet(out)
+    assert written.count() == jobs.directory_rollup_job(spark, tables_dir("0.001")).count()
+    with pytest.raises(Exception):
+        run.main(["--job", "directory_rollup", "--tables", tables_dir("0.001"), "--out", out])
+
+
+def test_report_sink_replaces_only_when_asked(spark, scratch):
+    df = spark.createDataFrame([("c1", 1), ("c2", 2)], "cluster string, n int")
+    first = sinks.write_reports({"r": df}, scratch)
+    with pytest.raises(Exception):
+        sinks.write_reports({"r": df}, scratch)
+    again = sinks.write_reports({"r": df.where("n = 1")}, scratch, replace=True)
+    assert first == again
+    assert [(r["report"], r["cluster"], r["rows"]) for r in sinks.report_catalog(spark, again).collect()] == [("r", "c1", 1)]

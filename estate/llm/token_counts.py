@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import heapq
 import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,8 +23,8 @@ from estate.llm.common import documents, text_blocks, tokenizer_file, whole_text
 
 #: How byte-level vocabularies split a text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: A space before a visible character always starts a new word.
-CUT = regex.compile(r" (?=\S)")
+#: A space or line feed right before a visible character always starts a new word.
+CUT = re.compile(r"(?=[ \n]\S)")
 
 
 def byte_symbols() -> list[str]:
@@ -37,6 +38,11 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
+def ends_in_mark(piece: str) -> bool:
+    """Whether ``piece`` is a word with one comma or full stop after it, which is a word of its own."""
+    return piece[-1:] in (".", ",") and piece[-2:-1].isalpha()
+
+
 class WordCounts(dict):
     """Number of tokens by piece of text; unknown pieces are counted when first asked for."""
 
@@ -50,8 +56,11 @@ class WordCounts(dict):
         self.most = most
 
     def __missing__(self, piece: str) -> int:
-        plain = self.special.split(piece)
-        count = len(plain) - 1 + sum(self.merged(word) for part in plain for word in WORDS.findall(part))
+        if ends_in_mark(piece):
+            count = self[piece[:-1]] + 1
+        else:
+            plain = self.special.split(piece)
+            count = len(plain) - 1 + sum(self.merged(word) for part in plain for word in WORDS.findall(part))
         if len(self) >= self.most:
             self.clear()
         self[piece] = count
@@ -84,8 +93,7 @@ class WordCounts(dict):
         """Tokens of a whole text."""
         total = 0
         for block in text_blocks(text, CUT):
-            first, *rest = CUT.split(block)
-            total += self[first] + sum(map(self.__getitem__, [" " + w for w in rest]))
+            total += sum(map(self.__getitem__, CUT.split(block)))
         return total
 
 

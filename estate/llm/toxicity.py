@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from estate.llm.common import bit_set, documents, in_bit_set, unused, whole_text
+from estate.llm.common import documents, unused, whole_text
 from estate.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
@@ -41,13 +41,17 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")) % 5 == 0
 
 
-def _labelled(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> DataFrame:
-    """Text and label (0 or 1) of the rows with a label; other rows' texts are left out before the join."""
+def _labelled(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, most: int) -> DataFrame:
+    """Text and label (0 or 1) of the rows with a label.
+
+    Of more than ``most`` labels about that many are taken, by the hash of the
+    id. This bounds what is sent to all tasks, and no text is shuffled.
+    """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
-    known = known.groupBy("id").agg(F.max("label").alias("label"))
-    bits = 1 << 22
-    texts = docs.where(in_bit_set(bit_set(known, "id", bits), F.col(id_col), bits))
-    return texts.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text")).join(known, "id").select("text", "label")
+    share = int(min(1.0, most / max(1, known.count())) * 1_000_000)
+    known = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share).groupBy("id").agg(F.max("label").alias("label"))
+    texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
+    return texts.join(F.broadcast(known), "id").select("text", "label")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,16 +67,18 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    stem: int = 4, discount: float = 1.0, margin: float = 2.0,
+    stem: int = 4, discount: float = 1.0, margin: float = 2.0, most_labels: int = 500_000,
 ) -> ToxicityModel:
-    """Train on every row of ``docs`` that ``labels`` marks 0 or 1; an id marked both ways counts as toxic.
+    """Train on the rows of ``docs`` that ``labels`` marks 0 or 1; an id marked both ways counts as toxic.
+
+    All labels are used up to ``most_labels``, beyond that a sample of about that size.
 
     Toxic counts are taken one lower than they are, so that a training document
     isn't judged by a word that it alone contributed; this allows the threshold
     to be set on the training documents. Without toxic or without ordinary
     examples the model finds nothing toxic.
     """
-    known = _labelled(docs, labels, id_col, text_col, label_col)
+    known = _labelled(docs, labels, id_col, text_col, label_col, most_labels)
     words = known.mapInArrow(_count_words, "word string, ordinary long, toxic long")
     words = words.groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
     stems = words.groupBy(F.substring("word", 1, stem).alias("stem")).agg(

@@ -8,7 +8,8 @@ fragment, how many a pair has in common; the counts are summed for each pair.
 Two sets that overlap enough must share one of their first few shingles in the
 global order. Documents that could link there are compared with one document
 for each such shingle, the one with the smallest share of shingles of its own.
-Whoever belongs to no common component after that is compared with all others.
+Pairs that are in no common component after that are compared too, unless what
+each has in common with that one document rules out a link.
 Documents with equal sets are one node throughout.
 """
 
@@ -203,19 +204,21 @@ def _gather(percent: int):
 
 
 def _overlaps(pairs: DataFrame, nodes: DataFrame, percent: int, fragments: int = 4) -> DataFrame:
-    """The ``pairs`` that link: their common shingles are counted in each fragment and summed."""
+    """The ``pairs`` with ``common``, their shingles in common, and ``linked``, whether these are enough.
+
+    The common shingles are counted in each fragment of the global order and summed.
+    """
     width = (1 << 48) // fragments
 
-    def part(i: int):
-        return F.filter("keys", lambda key: (key >= i * width) & (key < (i + 1) * width))
+    def part(keys, i: int):
+        return F.filter(keys, lambda key: (key >= i * width) & (key < (i + 1) * width))
 
-    parts = nodes.select("node", "size", F.posexplode(F.array(*map(part, range(fragments)))).alias("fragment", "part"))
-    a = parts.select(F.col("node").alias("a"), F.col("size").alias("size_a"), "fragment", F.col("part").alias("part_a"))
-    b = parts.select(F.col("node").alias("b"), F.col("size").alias("size_b"), "fragment", F.col("part").alias("part_b"))
-    common = F.size(F.array_intersect("part_a", "part_b"))
-    counted = pairs.join(a, "a").join(b, ["b", "fragment"]).select("a", "b", "size_a", "size_b", common.alias("common"))
-    summed = counted.groupBy("a", "b", "size_a", "size_b").agg(F.sum("common").alias("common"))
-    return summed.where(100 * F.col("common") >= percent * (F.col("size_a") + F.col("size_b") - F.col("common"))).select("a", "b")
+    a = nodes.select(F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("keys").alias("keys_a"))
+    b = nodes.select(F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("keys").alias("keys_b"))
+    counts = [F.size(F.array_intersect(part("keys_a", i), part("keys_b", i))) for i in range(fragments)]
+    counted = pairs.join(a, "a").join(b, "b").select("a", "b", "size_a", "size_b", sum(counts[1:], counts[0]).alias("common"))
+    enough = 100 * F.col("common") >= percent * (F.col("size_a") + F.col("size_b") - F.col("common"))
+    return counted.select("a", "b", "common", enough.alias("linked"))
 
 
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -253,22 +256,25 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     central = F.max_by("node", F.struct(F.col("shared") / F.col("size"), "node"))
     hubs = firsts.groupBy("key").agg(central.alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     pairs = firsts.join(hubs, "key").where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    _overlaps(pairs, nodes, percent).write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
+    _overlaps(pairs, nodes, percent).write.parquet(f"{folder}/compared")
+    compared = spark.read.parquet(f"{folder}/compared")
+    links = compared.where("linked").select("a", "b")
     roots = connected_components(links)
 
-    placed = firsts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    hubs = hubs.join(roots.withColumnsRenamed({"node": "hub", "root": "hub_root"}), "hub", "left")
-    apart = placed.join(hubs.select("key", F.coalesce("hub_root", "hub").alias("hub_root")), "key")
-    x = apart.where("root <> hub_root").select("key", *[F.col(c).alias(f"{c}_x") for c in ("node", "size", "shared", "root")])
-    y = apart.select("key", *[F.col(c).alias(f"{c}_y") for c in ("node", "size", "shared", "root", "hub_root")])
-    most = F.least("shared_x", "shared_y")
-    rest = x.join(y, "key").where(
+    placed = nodes.select("node", "size", F.size("keys").alias("shared")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    near = compared.select(F.col("a").alias("hub"), F.col("b").alias("node"), "common").join(placed, "node")
+    near = near.join(placed.select(F.col("node").alias("hub"), F.col("root").alias("hub_root")), "hub")
+    x = near.where("root <> hub_root").select("hub", *[F.col(c).alias(f"{c}_x") for c in ("node", "size", "shared", "root", "common")])
+    y = near.select("hub", *[F.col(c).alias(f"{c}_y") for c in ("node", "size", "shared", "root", "common", "hub_root")])
+    # What two documents have in common is at most this much within their hub, and this much outside it.
+    most = F.least("common_x", "common_y") + F.least(F.expr("shared_x - common_x"), F.expr("shared_y - common_y"))
+    rest = x.join(y, "hub").where(
         (F.col("root_x") != F.col("root_y"))
         & ((F.col("root_y") == F.col("hub_root_y")) | (F.col("node_x") < F.col("node_y")))
         & (100 * most >= percent * (F.col("size_x") + F.col("size_y") - most))
     ).select(F.col("node_x").alias("a"), F.col("node_y").alias("b")).distinct()
-    _overlaps(rest, nodes, percent).write.parquet(f"{folder}/more-links")
+    rest.write.parquet(f"{folder}/rest")
+    _overlaps(spark.read.parquet(f"{folder}/rest"), nodes, percent).where("linked").select("a", "b").write.parquet(f"{folder}/more-links")
     more = spark.read.parquet(f"{folder}/more-links")
     if more.take(1):
         roots = connected_components(links.unionByName(more))

@@ -49,29 +49,43 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+def _slot(key: Column, bits: int) -> Column:
+    """Place of ``key`` among ``bits``, a power of two."""
+    return F.xxhash64(F.lit(7), key).bitwiseAND(F.lit(bits - 1))
+
+
+def _filled(keys: DataFrame, key: str, bits: int) -> DataFrame:
+    return (
+        keys.select(_slot(F.col(key), bits).alias("slot"))
+        .groupBy(F.shiftright("slot", 6).alias("id"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits"))
+    )
+
+
 def bit_set(keys: DataFrame, key: str, bits: int) -> Column:
     """A fixed-size bit set of the hashed values in column ``key``, as an array of 64-bit words.
 
     Its size depends on ``bits`` alone, so it may go to every task at any
     corpus size. ``in_bit_set`` is true for every key, and by chance for others.
     """
-    words = bits // 64
-    slot = F.pmod(F.xxhash64(F.lit(7), F.col(key)), F.lit(bits))
-    filled = (
-        keys.select(slot.alias("slot"))
-        .groupBy(F.expr("slot div 64").alias("id"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits"))
-    )
-    every = keys.sparkSession.range(words).join(filled, "id", "left")
+    every = keys.sparkSession.range(bits // 64).join(_filled(keys, key, bits), "id", "left")
     return every.agg(
         F.transform(F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))), lambda w: w["bits"])
     ).scalar()
 
 
+def bit_literal(keys: DataFrame, key: str, bits: int) -> Column:
+    """The same bit set as a constant, which functions over arrays can use; it is computed at once."""
+    words = ["0"] * (bits // 64)
+    for row in _filled(keys, key, bits).toLocalIterator():
+        words[row["id"]] = str(row["bits"])
+    return F.split(F.lit(",".join(words)), ",").cast("array<bigint>")
+
+
 def in_bit_set(found: Column, key: Column, bits: int) -> Column:
     """Whether ``key`` may be in the set made by ``bit_set`` with the same ``bits``."""
-    slot = F.pmod(F.xxhash64(F.lit(7), key), F.lit(bits))
-    return F.getbit(F.get(found, (slot / 64).cast("int")), (slot % 64).cast("int")) == 1
+    slot = _slot(key, bits)
+    return F.getbit(F.get(found, F.shiftright(slot, 6).cast("int")), slot.bitwiseAND(F.lit(63)).cast("int")) == 1
 
 
 def window_hashes(data: np.ndarray, width: int) -> np.ndarray:

@@ -93,7 +93,7 @@ def _send(fragments: int, words: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for large in batches:
-            for batch in (large.slice(i, 10_000) for i in range(0, large.num_rows, 10_000)):
+            for batch in (large.slice(i, 5000) for i in range(0, large.num_rows, 5000)):
                 yield _parcels(batch, number, fragments, words)
                 number += 1
 

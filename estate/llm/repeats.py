@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from estate.llm.common import bit_set, documents, in_bit_set, whole_text, window_hashes
 from estate.session import run_dir
 
-KMER = 24
+KMER = 48
 #: A position in at most 256 MB of text, below the leading bits of a k-mer's hash.
 _PLACE = np.uint64((1 << 28) - 1)
 _FILTER_SHIFT = 40
@@ -109,56 +109,67 @@ def _kmers(length: int):
 
 
 def _strings(length: int, tasks: int, shared: np.ndarray, common: np.ndarray):
-    """Sends runs with a shared k-mer: as text to the task of the k-mer, or, for very common k-mers, string by string to that of the hash."""
+    """Sends runs with a shared k-mer: as text to the task of the k-mer, or, for very common k-mers, string by string to that of the hash.
+
+    Passages with the same k-mer stand together, so copies within a batch compress to almost nothing.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, 5000) for b in batches for i in range(0, b.num_rows, 5000)):
             text_keys = batch.column(1).to_numpy(zero_copy_only=False)
+            passages, runs, strings = [], [], []
             for data, kmer, first, last, text, begin in _runs([t.as_py() for t in batch.column(0)], length):
                 slot = kmer >> np.uint64(_FILTER_SHIFT)
                 known = shared[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
                 often = np.isin(kmer, common)
-                rows = []
-                chosen = np.flatnonzero(known & ~often)
-                chosen = chosen[np.argsort(kmer[chosen] % np.uint64(tasks), kind="stable")]
-                task = (kmer[chosen] % np.uint64(tasks)).astype(np.int64)
-                cuts = np.flatnonzero(np.append(True, task[1:] != task[:-1])[: len(task)])
-                for a, b in zip(cuts, np.append(cuts[1:], len(task))):
-                    runs = chosen[a:b]
-                    passages = b"".join(data[s : e + length] for s, e in zip(first[runs].tolist(), last[runs].tolist()))
-                    rows.append((task[a], passages, None, text_keys[text[runs]], first[runs] - begin[runs], last[runs] - first[runs] + 1))
-                chosen = np.flatnonzero(known & often)
-                if len(chosen):
+                chosen = known & ~often
+                passages += [data[s : e + length] for s, e in zip(first[chosen].tolist(), last[chosen].tolist())]
+                runs.append((kmer[chosen], text_keys[text[chosen]], first[chosen] - begin[chosen], last[chosen] - first[chosen] + 1))
+                chosen = known & often
+                if chosen.any():
+                    places = _places(first[chosen], last[chosen] - first[chosen] + 1)
                     count = last[chosen] - first[chosen] + 1
-                    start = np.repeat(first[chosen] - np.cumsum(count) + count, count) + np.arange(count.sum())
-                    hashes = window_hashes(np.frombuffer(data, np.uint8), length)[start]
-                    owner, place = np.repeat(text_keys[text[chosen]], count), start - np.repeat(begin[chosen], count)
-                    for t in range(tasks):
-                        own = hashes % np.uint64(tasks) == t
-                        if own.any():
-                            rows.append((t, None, hashes[own].tobytes(), owner[own], place[own], np.ones(own.sum(), np.int64)))
-                if rows:
-                    columns = [pa.array([int(r[0]) for r in rows], pa.int32()), *(pa.array([r[i] for r in rows], pa.binary()) for i in (1, 2))]
-                    columns += [pa.array([r[i].astype(t).tobytes() for r in rows], pa.binary()) for i, t in ((3, np.int64), (4, np.int32), (5, np.int32))]
-                    yield pa.RecordBatch.from_arrays(columns, ["task", "passages", "hashes", "texts", "starts", "counts"])
+                    hashes = window_hashes(np.frombuffer(data, np.uint8), length)[places]
+                    strings.append((hashes, np.repeat(text_keys[text[chosen]], count), places - np.repeat(begin[chosen], count), np.ones(len(places), np.int64)))
+            rows = []
+            for kind, parts in enumerate((runs, strings)):
+                if parts:
+                    key, *rest = (np.concatenate(c) for c in zip(*parts))
+                    task = (key % np.uint64(tasks)).astype(np.int64)
+                    order = np.lexsort((key, task))
+                    cuts = np.flatnonzero(np.diff(task[order], prepend=-1, append=tasks))
+                    for own in (order[a:b] for a, b in zip(cuts, cuts[1:])):
+                        content = key[own].tobytes() if kind else b"".join([passages[i] for i in own.tolist()])
+                        fields = [c[own].astype(t).tobytes() for c, t in zip(rest, (np.int64, np.int32, np.int32))]
+                        rows.append((int(task[own[0]]), kind, len(content), len(own), *(pa.compress(c, "zstd", asbytes=True) for c in (content, b"".join(fields)))))
+            if rows:
+                kinds = (pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)], ["task", "kind", "size", "runs", "content", "owners"])
 
     return send
 
 
+def _places(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``count`` numbers from each ``first`` on, one run after the other."""
+    return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
 def _find(length: int):
     def find(parcels: pa.Table) -> pa.Table:
         """Places of repeated strings among those that one task is responsible for."""
         index, sent = SuffixArrays(), []
-        for row in parcels.select(["passages", "hashes", "texts", "starts", "counts"]).to_pylist():
-            text, start, count = (np.frombuffer(row[c], t) for c, t in (("texts", np.int64), ("starts", np.int32), ("counts", np.int32)))
-            if row["hashes"] is None:
-                hashes = window_hashes(np.frombuffer(row["passages"], np.uint8), length)
-                before = np.cumsum(count + length - 1) - count - length + 1  # passages overlap the next string's bytes, so skip between them
-                hashes = hashes[np.repeat(before - np.cumsum(count) + count, count) + np.arange(count.sum())]
-            else:
-                hashes = np.frombuffer(row["hashes"], np.uint64)
+        for kind, size, runs, content, owners in zip(*(parcels[c] for c in ("kind", "size", "runs", "content", "owners"))):
+            data = pa.decompress(content.as_buffer(), size.as_py(), "zstd", asbytes=True)
+            n = runs.as_py()
+            fields = pa.decompress(owners.as_buffer(), 16 * n, "zstd", asbytes=True)
+            text, start, count = np.frombuffer(fields, np.int64, n), np.frombuffer(fields, np.int32, n, 8 * n), np.frombuffer(fields, np.int32, n, 12 * n)
+            if kind.as_py():
+                hashes = np.frombuffer(data, np.uint64)
+            else:  # strings that reach from one passage into the next are left out
+                before = np.cumsum(count + length - 1) - count - length + 1
+                hashes = window_hashes(np.frombuffer(data, np.uint8), length)[_places(before, count)]
             index.add(hashes)
-            sent.append((np.repeat(text, count), np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())))
+            sent.append((np.repeat(text, count), _places(start, count)))
         text, place = (np.concatenate(c)[index.repeated] for c in zip(*sent))
         new = np.append(True, (text[1:] != text[:-1]) | (place[1:] != place[:-1] + 1))[: len(text)]
         first = np.flatnonzero(new)
@@ -200,7 +211,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     strings in vain; the result doesn't depend on it.
     """
     spark = docs.sparkSession
-    tasks = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = run_dir(spark, "repeats")
     text = whole_text(text_col)
     rows = docs.select(F.col(id_col).alias("id"), text.cast("binary").alias("text"), F.xxhash64(text, F.octet_length(text)).alias("text_key"))
@@ -216,7 +227,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     common = np.array([r[0] for r in kmers.where(F.col("n") > max(1000, total // 1000)).select("kmer").collect()], np.int64).view(np.uint64)
 
     sent = rows.select("text", "text_key").mapInArrow(
-        _strings(length, tasks, shared, common), "task int, passages binary, hashes binary, texts binary, starts binary, counts binary"
+        _strings(length, tasks, shared, common), "task int, kind int, size long, runs long, content binary, owners binary"
     )
     found = sent.groupBy("task").applyInArrow(_find(length), "text_key long, first long, last long")
     found.distinct().groupBy("text_key").agg(F.collect_list(F.struct("first", "last")).alias("runs")).write.parquet(f"{folder}/runs")

@@ -88,8 +88,8 @@ def pack_documents(
     ``sequence_id`` and ``offset`` in the sequence. Offsets in a sequence run
     from 0 without gaps; what is missing to ``length`` at its end is padding.
 
-    A last sequence of a group that would be filled less than it is padded is cut
-    into sequences whose lengths are powers of two, which need no padding.
+    A sequence that would be padded by over a sixteenth is cut into sequences
+    whose lengths are powers of two, which need no padding.
     Rows that repeat are packed each. Groups are Arrow batches of the shuffled
     rows, so their size follows ``spark.sql.execution.arrow.maxRecordsPerBatch``.
     """
@@ -131,7 +131,7 @@ def pack_group(tokens: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     packed = (tails, full[tails] * length, rest[tails], bins + len(row), offsets)
     pieces = tuple(np.concatenate(c) for c in zip(whole, packed))
     filled = np.bincount(bins, weights=rest[tails]).astype(np.int64)
-    return _halve(pieces, np.flatnonzero(filled * 2 < length) + len(row), filled, len(row), length)
+    return _halve(pieces, np.flatnonzero((length - filled) * 16 > length) + len(row), filled, len(row), length)
 
 
 def _halve(pieces: tuple[np.ndarray, ...], thin: np.ndarray, filled: np.ndarray, base: int, length: int) -> tuple[np.ndarray, ...]:

@@ -142,7 +142,7 @@ def privilege_report(grants: DataFrame) -> DataFrame:
     """
     r = resolve_grants(grants)
     is_user = F.col("holder_type") == "USER"
-    generic = (~is_user) & (F.col("privilege_type") == "GENERIC")
+    generic = F.col("privilege_type") == "GENERIC"
     path = F.when(is_user, F.lit("user_db")).when(generic, F.lit("group_role_generic")).otherwise(F.lit("group_role_db"))
 
     def db_col(name: str):
@@ -171,15 +171,15 @@ WITH r AS (
   FROM sentry_grants WHERE principal_type <> 'USER'
 )
 SELECT path, grant_id, holder, role, scope,
-       CASE WHEN path = 'group_role_generic' THEN NULL ELSE db_name END AS db_name,
-       CASE WHEN path = 'group_role_generic' THEN NULL ELSE table_name END AS table_name,
-       CASE WHEN path = 'group_role_generic' THEN NULL ELSE column_name END AS column_name,
-       CASE WHEN path = 'group_role_generic' THEN NULL ELSE uri END AS uri,
+       CASE WHEN privilege_type = 'GENERIC' THEN NULL ELSE db_name END AS db_name,
+       CASE WHEN privilege_type = 'GENERIC' THEN NULL ELSE table_name END AS table_name,
+       CASE WHEN privilege_type = 'GENERIC' THEN NULL ELSE column_name END AS column_name,
+       CASE WHEN privilege_type = 'GENERIC' THEN NULL ELSE uri END AS uri,
        CASE WHEN privilege_type = 'GENERIC' THEN upper(component) ELSE component END AS component,
-       CASE WHEN path = 'group_role_generic' THEN resources[1]."type" END AS resource_type_0,
-       CASE WHEN path = 'group_role_generic' THEN resources[1]."name" END AS resource_name_0,
-       CASE WHEN path = 'group_role_generic' THEN resources[2]."type" END AS resource_type_1,
-       CASE WHEN path = 'group_role_generic' THEN resources[2]."name" END AS resource_name_1,
+       CASE WHEN privilege_type = 'GENERIC' THEN resources[1]."type" END AS resource_type_0,
+       CASE WHEN privilege_type = 'GENERIC' THEN resources[1]."name" END AS resource_name_0,
+       CASE WHEN privilege_type = 'GENERIC' THEN resources[2]."type" END AS resource_type_1,
+       CASE WHEN privilege_type = 'GENERIC' THEN resources[2]."name" END AS resource_name_1,
        action, with_grant
 FROM r
 """

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from estate.functions.paths import ancestors_upto, parent_path, path_depth, path_prefixes, strip_scheme, top_level
 from estate.functions.timecols import utc_date, utc_instant
-from estate.plans.strategy import broadcast_if_small
 
 ENTRY_KEY = ["bundle_id", "cluster", "path"]
 
@@ -315,7 +314,7 @@ def quota_usage(quotas: DataFrame, listing: DataFrame) -> DataFrame:
     )
     prefixes = F.slice(path_prefixes(F.col("path")), 1, F.least(F.col("depth"), F.lit(max_depth)) + 1)
     ex = e.select("bundle_id", "cluster", F.explode(prefixes).alias("qpath"), "replication", "size")
-    hit = ex.join(broadcast_if_small(keys), ["bundle_id", "cluster", "qpath"], "inner")
+    hit = ex.join(keys, ["bundle_id", "cluster", "qpath"], "inner")
     use = hit.groupBy("bundle_id", "cluster", "qpath").agg(
         F.count_if(F.col("replication") == 0).alias("dir_count"),
         F.count_if(F.col("replication") > 0).alias("file_count"),

@@ -2,56 +2,40 @@
 
 ``rank() OVER (PARTITION BY g ORDER BY v)`` sorts every group in a single task,
 so one large group (a busy month, a dominant customer) becomes one huge sort.
-Here each group's values are cut into buckets at approximate quantiles (a small
-aggregate, one row per group), and:
-
-1. each row is ranked with ``rank()`` inside its (group, bucket) only;
-2. the rows of all earlier buckets of the group are counted from a table of
-   one row per (group, bucket), built by partial aggregation;
-3. the rank is the sum of the two.
-
-Equal values always share a bucket, so ties rank alike. The full data is
-shuffled once, for the bucket window; the bounds and bucket counts are small
-and reach every task by broadcast when adaptive execution sees their size.
-
-Bucketing costs a few small extra stages, so it is only used when a group is
-too large for one task: the largest group is counted first, and groups that
-all fit under ``SINGLE_TASK_ROWS`` are ranked with a plain window.
+Here rows are first counted per group and value. The counts are dealt into
+ranges of (group, value), running sums are taken within each range, and the
+totals of a group's earlier ranges are added. A row's rank is one more than the
+rows of smaller values, joined back by value. The plan is the same at any size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from estate.plans.strategy import join_null_safe
-
-# Buckets per group; a bucket is the unit one window task sorts.
-RANK_BUCKETS = 64
-# Largest group ranked by one window task.
-SINGLE_TASK_ROWS = 5_000_000
-
-
-def rank_by_value(
-    df: DataFrame, groups: list[str], value: str, name: str, buckets: int = RANK_BUCKETS,
-    single_task_rows: int = SINGLE_TASK_ROWS,
-) -> DataFrame:
-    """``df`` with column ``name``: rank of ``value`` ascending within ``groups``, gaps after
-    ties, nulls last (all nulls of a group tie after its non-null values)."""
-    largest = df.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
-    if largest <= single_task_rows:
-        whole = Window.partitionBy(*groups).orderBy(F.col(value).asc_nulls_last())
-        return df.select(*df.columns, F.rank().over(whole).cast("int").alias(name))
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = df.where(F.col(value).isNotNull()).groupBy(*groups).agg(F.percentile_approx(value, fractions).alias("_bounds"))
-    v = F.col(value)
-    no_bounds = F.array().cast(f"array<{df.schema[value].dataType.simpleString()}>")
-    bucket = F.when(v.isNull(), F.lit(buckets)).otherwise(F.size(F.filter(F.coalesce(F.col("_bounds"), no_bounds), lambda b: b < v)))
-    rows = join_null_safe(df, bounds, groups, "left").select(*df.columns, bucket.alias("_bucket"))
-    counts = rows.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_bn"))
-    earlier_w = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = counts.select(*groups, "_bucket", F.coalesce(F.sum("_bn").over(earlier_w), F.lit(0)).alias("_earlier"))
-    in_bucket = Window.partitionBy(*groups, "_bucket").orderBy(v.asc_nulls_last())
-    ranked = rows.withColumn("_r", F.rank().over(in_bucket))
-    out = join_null_safe(ranked, earlier, [*groups, "_bucket"], "left")
-    return out.select(*df.columns, (F.col("_earlier") + F.col("_r")).cast("int").alias(name))
+from estate.session import run_dir
+
+
+def rank_by_value(df: DataFrame, groups: list[str], value: str, name: str) -> DataFrame:
+    """``df`` with column ``name``: one more than the rows of the same group with a smaller ``value``.
+
+    Equal values share a rank and the next rank skips. Nothing is smaller than
+    null, so null values rank 1 and count for no other row. Null is a group like any other.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
+    # Ranges are drawn from a sample, so they are written once and read by both uses.
+    path = run_dir(df.sparkSession, "ranks")
+    counts.repartitionByRange(*groups, value).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    ranges = df.sparkSession.read.parquet(path)
+    
+    def before(*keys: str) -> WindowSpec:
+        return Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+
+    within = ranges.withColumn("_within", F.sum("_n").over(before("_range", *groups).orderBy(value)))
+    totals = ranges.groupBy("_range", *groups).agg(F.sum("_n").alias("_total"))
+    earlier = totals.withColumn("_earlier", F.sum("_total").over(before(*groups).orderBy("_range"))).drop("_total")
+    smaller = F.coalesce("_within", F.lit(0)) + F.coalesce("_earlier", F.lit(0))
+    ranks = join_null_safe(within, earlier, ["_range", *groups]).select(*groups, value, smaller.alias("_smaller"))
+    out = join_null_safe(df, ranks, [*groups, value], "left")
+    return out.select(*df.columns, (F.coalesce("_smaller", F.lit(0)) + 1).cast("int").alias(name))

@@ -13,6 +13,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estate.plans.strategy import join_null_safe
 from estate.operators.topology import JAVA_BANNER, extract_host_facts, strip_ws
 
 # Operating-system releases supported by the target platform, as printed by lsb_release.
@@ -308,6 +309,6 @@ def readiness_verdicts(errors: DataFrame, clusters: DataFrame, families: list[st
         F.count(F.lit(1)).alias("errors")
     )
     grid = clusters.select("bundle_id", "cluster", F.explode(F.array(*[F.lit(f) for f in families])).alias("family"))
-    out = grid.join(counts, ["bundle_id", "cluster", "family"], "left")
+    out = join_null_safe(grid, counts, ["bundle_id", "cluster", "family"], "left")
     n = F.coalesce("errors", F.lit(0)).cast("long")
     return out.select("bundle_id", "cluster", "family", n.alias("errors"), F.when(n == 0, "yes").otherwise("no").alias("ready"))

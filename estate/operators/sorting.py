@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estate.session import shared_dir
@@ -79,7 +79,9 @@ def _order_runs(keys: list[str]):
                 "last_row": pa.array(row[last], pa.int64()),
                 "n": pa.array(last - first + 1, pa.int64()),
                 "v": pa.array(np.add.reduceat(drop.astype(np.int64), first), pa.int64()),
-                "cs": pa.array(np.add.reduceat(term.astype(np.int64), first), pa.int64()),
+                # in halves of 32 bits, whose sums can't overflow
+                "high": pa.array(np.add.reduceat(term.astype(np.int64) >> 32, first), pa.int64()),
+                "low": pa.array(np.add.reduceat(term.astype(np.int64) & 0xFFFFFFFF, first), pa.int64()),
             }
             for k in keys:
                 col = batch.column(k)
@@ -90,9 +92,16 @@ def _order_runs(keys: list[str]):
     return summarize
 
 
+def _as_long(total: Column) -> Column:
+    """An exact sum as a 64-bit integer; beyond 64 bits it wraps around, as adding 64-bit integers does."""
+    turn = F.lit(str(2**64)).cast("decimal(20,0)")
+    wrapped = F.pmod(total.cast("decimal(38,0)"), turn)
+    return F.when(wrapped >= F.lit(str(2**63)).cast("decimal(20,0)"), wrapped - turn).otherwise(wrapped).cast("long")
+
+
 def validate_sorted(spark: SparkSession, path: str, keys: list[str] = SORT_KEY) -> DataFrame:
     """One row: total rows, adjacent pairs whose key decreases, and the checksum
-    sum(l_orderkey * 1000 + l_linenumber) as a 64-bit integer.
+    sum(l_orderkey * 1000 + l_linenumber) as a 64-bit integer, wrapped around if it is larger.
 
     The parts are read in file order and checked where they are read, without
     a shuffle: each Arrow batch is cut into runs of consecutive rows of one part
@@ -107,12 +116,13 @@ def validate_sorted(spark: SparkSession, path: str, keys: list[str] = SORT_KEY)
     scan = rows.select("part", "row_in_part", *keys, term.alias("term"))
     key_types = {f.name: f.dataType.simpleString() for f in scan.schema.fields}
     schema = ", ".join(
-        ["part int", "first_row long", "last_row long", "n long", "v long", "cs long"]
+        ["part int", "first_row long", "last_row long", "n long", "v long", "high long", "low long"]
         + [f"first_{k} {key_types[k]}, last_{k} {key_types[k]}" for k in keys]
     )
     runs = scan.mapInArrow(_order_runs(keys), schema)
     first_key, last_key = _key_struct(keys, "first_"), _key_struct(keys, "last_")
-    runs = runs.select("part", "first_row", "last_row", "n", "v", "cs", first_key.alias("fk"), last_key.alias("lk"))
+    checksum = F.col("high").cast("decimal(38,0)") * F.lit(2**32).cast("decimal(11,0)") + F.col("low")
+    runs = runs.select("part", "first_row", "last_row", "n", "v", checksum.cast("decimal(38,0)").alias("cs"), first_key.alias("fk"), last_key.alias("lk"))
     # the run table feeds three branches: materialise it once in the shared checkpoint folder
     shared_dir(spark)
     runs = runs.checkpoint(eager=True)
@@ -131,7 +141,7 @@ def validate_sorted(spark: SparkSession, path: str, keys: list[str] = SORT_KEY)
     return within.unionByName(seams).unionByName(boundaries).agg(
         F.coalesce(F.sum("rows"), zero).cast("long").alias("rows"),
         F.coalesce(F.sum("drops"), zero).cast("long").alias("violations"),
-        F.coalesce(F.sum("checksum"), zero).cast("long").alias("checksum"),
+        _as_long(F.coalesce(F.sum("checksum"), zero)).alias("checksum"),
     )
 
 

@@ -30,25 +30,6 @@ HOST_TIERS = {
                "SOLR_SERVER", "STREAMS_REPLICATION_MANAGER_DRIVER"],
 }
 
-# Inventory groups: (group, service token, role token). A host joins a group when one of
-# its role names contains both tokens (case-sensitive); YARN groups also exclude 'spark'.
-HOST_GROUP_PATTERNS = [
-    ("namenodes", "hdfs", "NAMENODE"), ("datanodes", "hdfs", "DATANODE"), ("journalnodes", "hdfs", "JOURNAL"),
-    ("nfs_gateway", "hdfs", "NFSGATEWAY"), ("hdfs_gateways", "hdfs", "-GATEWAY"), ("failover_controllers", "hdfs", "FAIL"),
-    ("httpfs", "hdfs", "HTTPFS"), ("balancer", "hdfs", "BALANCER"),
-    ("hive_metastore_server", "hive", "METASTORE"), ("hiveserver2", "hive", "SERVER2"), ("webhcat_server", "hive", "WEBHCAT"),
-    ("hive_gateway", "hive", "GATEWAY"),
-    ("hue_load_balancer", "hue", "LOAD_BALANCER"), ("hue_server", "hue", "SERVER"), ("kerberos_ticket_renewer", "hue", "KT"),
-    ("catalog_server", "impala", "CATALOGSERVER"), ("state_store", "impala", "STATESTORE"), ("daemons", "impala", "IMPALAD"),
-    ("oozie_server", "oozie", "SERVER"),
-    ("sentry_server", "sentry", "SERVER"),
-    ("solr_server", "solr", "SERVER"), ("solr_gateway", "solr", "GATEWAY"),
-    ("spark_gateway", "spark", "-GATEWAY"),
-    ("job_history_server", "yarn", "JOB"), ("resource_manager", "yarn", "RESOURCE"), ("yarn_gateway", "yarn", "yarn-GATEWAY"),
-    ("node_manager", "yarn", "NODE"),
-    ("zookeeper_server", "zookeeper", "SERVER"),
-]
-
 # Service types every cluster is expected to run before the upgrade.
 REQUIRED_SERVICES = ["ZOOKEEPER", "HDFS", "OZONE", "HBASE", "HIVE", "KAFKA", "SOLR", "RANGER", "ATLAS", "YARN"]
 
@@ -147,23 +128,16 @@ FROM (SELECT *, unnest(roles) AS r FROM cluster_nodes) JOIN t ON t.role_type = r
 HOST_TIERS_SQL = _tier_sql()
 
 
-def host_groups(nodes: DataFrame, patterns: list[tuple[str, str, str]] = HOST_GROUP_PATTERNS) -> DataFrame:
-    """Inventory groups of hosts, plus an 'all_hosts' group holding every host.
+def host_groups(nodes: DataFrame) -> DataFrame:
+    """Inventory groups of hosts: one for each kind of role, such as 'hdfs_datanode', and 'all_hosts'.
 
-    A host joins a group when one of its role names contains both the group's
-    service token and role token; YARN groups skip role names containing
-    'spark'. Patterns are literals evaluated per role row, with no join.
+    A group is named after the role's service type and role type, so new
+    services need no entry anywhere.
     """
-    name = F.col("r.role_name")
-    hits = []
-    for group, svc, role in patterns:
-        cond = name.contains(role) & name.contains(svc)
-        if svc == "yarn":
-            cond = cond & ~name.contains("spark")
-        hits.append(F.when(cond, F.lit(group)))
-    r = _roles(nodes).select("bundle_id", "cluster", "hostname", F.explode(F.array_compact(F.array(*hits))).alias("group"))
+    name = F.lower(F.concat_ws("_", "r.service_type", "r.role_type"))
+    roles = _roles(nodes).select("bundle_id", "cluster", "hostname", name.alias("group"))
     everyone = nodes.select("bundle_id", "cluster", "hostname", F.lit("all_hosts").alias("group"))
-    return r.unionByName(everyone).distinct().select("group", "bundle_id", "cluster", "hostname")
+    return roles.unionByName(everyone).distinct().select("group", "bundle_id", "cluster", "hostname")
 
 
 def missing_services(nodes: DataFrame, required: list[str] = REQUIRED_SERVICES) -> DataFrame:
@@ -202,26 +176,6 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def _output_lines(outputs: DataFrame, command: str, text: Column) -> DataFrame:
-    """(hostname, order, line) for every line of one command's output, in capture then line order.
-
-    Repeated capture rows are not removed: a copy of a row repeats its lines
-    with the same order values, which leaves every "last matching line" unchanged
-    and saves shuffling whole outputs to find the copies.
-    """
-    o = outputs.where(F.col("command") == command)
-    return o.select(
-        "hostname", "captured_at", F.posexplode(F.split(text, "\n", -1)).alias("pos", "line")
-    ).select("hostname", F.struct("captured_at", "pos").alias("ord"), "line")
-
-
-def _last_match(lines: DataFrame, pattern: str, name: str) -> DataFrame:
-    """Per host, the value captured by ``pattern`` on the last matching line (latest capture,
-    then last line; the larger value should two captures share a time)."""
-    m = lines.where(F.col("line").rlike(pattern)).select("hostname", "ord", F.regexp_extract("line", pattern, 1).alias("v"))
-    return m.groupBy("hostname").agg(F.max(F.struct("ord", "v"))["v"].alias(name))
-
-
 CPU_MAX = r"^CPU max MHz:\s+([0-9]+(?:\.[0-9]+)?)\s*$"
 JAVA_BANNER = r"^((?:java|openjdk) version)\s+\"([^\"]*)\""
 LSB_FIELDS = {"os_description": r"^Description:\s+(.*)$", "distributor_id": r"^Distributor ID:\s+(.*)$", "release": r"^Release:\s+(.*)$"}
@@ -234,21 +188,25 @@ def extract_host_facts(outputs: DataFrame) -> DataFrame:
     line). Java reads stdout when it is non-empty, otherwise stderr. Facts with
     no matching line are null.
     """
-    hosts = outputs.select("hostname").distinct()
-    cpu = _last_match(_output_lines(outputs, "lscpu", F.col("stdout")), CPU_MAX, "cpu").select(
-        "hostname", F.col("cpu").cast("double").alias("cpu_max_mhz"))
-    java_text = F.when(F.col("stdout") != "", F.col("stdout")).otherwise(F.col("stderr"))
-    jl = _output_lines(outputs, "java -version", java_text).where(F.col("line").rlike(JAVA_BANNER))
-    java = jl.groupBy("hostname").agg(F.max(F.struct("ord", "line"))["line"].alias("banner")).select(
+    text = F.when((F.col("command") == "java -version") & (F.coalesce("stdout", F.lit("")) == ""), F.col("stderr")).otherwise(F.col("stdout"))
+    used = F.when(F.col("command").isin("lscpu", "java -version", "lsb_release -a"), text)
+    lines = outputs.select("hostname", "command", "captured_at", F.posexplode_outer(F.split(used, "\n", -1)).alias("pos", "line"))
+
+    def last(command: str, pattern: str) -> Column:
+        matches = (F.col("command") == command) & F.col("line").rlike(pattern)
+        return F.max(F.when(matches, F.struct("captured_at", "pos", "line")))["line"]
+
+    facts = lines.groupBy("hostname").agg(
+        last("lscpu", CPU_MAX).alias("cpu"), last("java -version", JAVA_BANNER).alias("java"),
+        *[last("lsb_release -a", pattern).alias(name) for name, pattern in LSB_FIELDS.items()],
+    )
+    return facts.select(
         "hostname",
-        F.regexp_extract("banner", JAVA_BANNER, 2).alias("java_version"),
-        F.regexp_extract("banner", JAVA_BANNER, 1).alias("java_banner"),
+        F.regexp_extract("cpu", CPU_MAX, 1).cast("double").alias("cpu_max_mhz"),
+        F.regexp_extract("java", JAVA_BANNER, 2).alias("java_version"),
+        *[F.regexp_extract(name, pattern, 1).alias(name) for name, pattern in LSB_FIELDS.items()],
+        F.regexp_extract("java", JAVA_BANNER, 1).alias("java_banner"),
     )
-    lsb_lines = _output_lines(outputs, "lsb_release -a", F.col("stdout"))
-    facts = hosts.join(cpu, "hostname", "left").join(java, "hostname", "left")
-    for name, pattern in LSB_FIELDS.items():
-        facts = facts.join(_last_match(lsb_lines, pattern, name), "hostname", "left")
-    return facts.select("hostname", "cpu_max_mhz", "java_version", "os_description", "distributor_id", "release", "java_banner")
 
 
 def host_facts_report(outputs: DataFrame) -> DataFrame:

@@ -105,7 +105,8 @@ FROM orders GROUP BY 1 ORDER BY 1 NULLS FIRST
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = False, mode: str = "errorifexists") -> None:
     """Write ``df`` as delimited text, keeping the row order of a sorted input; an existing
     folder is an error unless another save ``mode`` is given."""
-    df.write.mode(mode).option("sep", sep).option("header", header).csv(path)
+    df.write.mode(mode).option("sep", sep).option("header", header).option(
+        "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def grouped_totals(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -228,8 +229,8 @@ FROM orders
 
 
 def rank_within(orders: DataFrame) -> DataFrame:
-    """Rank of each order's value within its calendar day and month (gaps after ties,
-    null values last). Ranks come from value counts (see :mod:`estate.operators.ranking`),
+    """Rank of each order's value within its calendar day and month (gaps after ties;
+    null values rank 1). Ranks come from value counts (see :mod:`estate.operators.ranking`),
     so a busy month is never sorted in one task."""
     o = orders.select(
         "o_orderkey", "o_orderdate", "o_totalprice",
@@ -241,8 +242,8 @@ def rank_within(orders: DataFrame) -> DataFrame:
 
 RANK_WITHIN_SQL = """
 SELECT o_orderkey, o_orderdate, o_totalprice,
-       CAST(rank() OVER (PARTITION BY CAST(o_orderdate AS DATE) ORDER BY o_totalprice) AS INTEGER) AS day_rank,
-       CAST(rank() OVER (PARTITION BY date_trunc('month', o_orderdate) ORDER BY o_totalprice) AS INTEGER) AS month_rank
+       CAST(CASE WHEN o_totalprice IS NULL THEN 1 ELSE rank() OVER (PARTITION BY CAST(o_orderdate AS DATE) ORDER BY o_totalprice NULLS LAST) END AS INTEGER) AS day_rank,
+       CAST(CASE WHEN o_totalprice IS NULL THEN 1 ELSE rank() OVER (PARTITION BY date_trunc('month', o_orderdate) ORDER BY o_totalprice NULLS LAST) END AS INTEGER) AS month_rank
 FROM orders
 """
 

@@ -9,6 +9,7 @@ write files put them in a fresh folder under the cluster's shared
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,14 @@ from estate.operators import catalog as cat
 from estate.operators import codescan as cs
 from estate.operators import configs as cfg
 from estate.operators import metrics as mx
+from estate.operators import migration as mig
 from estate.operators import namespace as ns
 from estate.operators import readiness as rd
 from estate.operators import sorting as srt
 from estate.operators import topology as topo
 from estate.operators import warehouse as wh
 from estate.operators import weblogs as wl
+from estate.plans.strategy import join_null_safe
 from estate.session import run_dir
 from estate.sources import listing, sinks
 from estate.sources.tables import read_table
@@ -403,10 +406,11 @@ def readiness_check_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     outputs = read_table(spark, tables_dir, "host_cmd_output")
     configs = read_table(spark, tables_dir, "svc_configs")
     errors = rd.readiness_errors(outputs, nodes, topo.missing_services(nodes), cfg.security_settings(configs))
-    clusters = nodes.where(F.col("cluster").isNotNull()).select("bundle_id", "cluster").distinct()
+    # hosts without a cluster are checked too, as a group of their own
+    clusters = nodes.select("bundle_id", "cluster").distinct()
     verdicts = rd.readiness_verdicts(errors, clusters)
     tagged = errors.withColumn("family", rd.check_family(F.col("check")))
-    return tagged.join(verdicts, ["bundle_id", "cluster", "family"], "right").select(
+    return join_null_safe(verdicts, tagged, ["bundle_id", "cluster", "family"], "left").select(
         "bundle_id", "cluster", "family", "ready", "errors", "subject", "check", "observed"
     )
 
@@ -520,8 +524,8 @@ def write_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     read back from the written folders."""
     out = run_dir(spark, "write_reports")
     # the run's own folder; a rerun of the sink over it replaces each report rather than adding to it
-    written = sinks.write_reports(_listing_reports(clean_listing(spark, tables_dir)), out, replace=True)
-    return sinks.report_catalog(spark, written)
+    reports = _listing_reports(clean_listing(spark, tables_dir))
+    return sinks.report_catalog(spark, sinks.write_reports(reports, out, replace=True), reports)
 
 
 def discovery_reports(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -558,5 +562,66 @@ def discovery_reports(spark: SparkSession, tables_dir: str) -> dict[str, DataFra
 def discovery_report_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and write the whole estate report set; rows per report and cluster."""
     out = run_dir(spark, "discovery_reports")
-    written = sinks.write_reports(discovery_reports(spark, tables_dir), out)
-    return sinks.report_catalog(spark, written)
+    reports = discovery_reports(spark, tables_dir)
+    return sinks.report_catalog(spark, sinks.write_reports(reports, out), reports)
+
+
+# ---------------------------------------------------------------- migration
+
+
+def install_space_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Free space for the installation on every host."""
+    return mig.install_space_check(read_table(spark, tables_dir, "cluster_nodes"), read_table(spark, tables_dir, "host_cmd_output"))
+
+
+def service_health_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State, failing checks and health of every service."""
+    return mig.service_health(read_table(spark, tables_dir, "services"))
+
+
+def service_security_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TLS and Kerberos per service, with the settings that are off."""
+    return mig.service_security_check(read_table(spark, tables_dir, "service_settings"))
+
+
+def replication_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files whose replication differs from their cluster's default."""
+    return mig.replication_audit(read_table(spark, tables_dir, "fs_entries"), read_table(spark, tables_dir, "service_settings"))
+
+
+def workload_peaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily peaks of running applications and their memory per cluster."""
+    return mig.workload_peaks(read_table(spark, tables_dir, "yarn_apps"))
+
+
+def migration_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scripts that share tables and so move together."""
+    return mig.migration_groups(read_table(spark, tables_dir, "hql_scripts"))
+
+
+def partition_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partitions without a directory, and partition directories without a partition."""
+    return mig.partition_drift(
+        read_table(spark, tables_dir, "hms_tables"),
+        read_table(spark, tables_dir, "hms_partitions"),
+        read_table(spark, tables_dir, "fs_entries"),
+    )
+
+
+def table_migration_sheet_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What moving each table involves."""
+    return mig.table_migration_sheet(
+        read_table(spark, tables_dir, "hms_tables"),
+        read_table(spark, tables_dir, "hms_partitions"),
+        read_table(spark, tables_dir, "fs_entries"),
+        read_table(spark, tables_dir, "hql_scripts"),
+        read_table(spark, tables_dir, "sentry_grants"),
+    )
+
+
+def metric_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The service, host, role and workload metric reports, each written as its own dataset and read back."""
+    reports = mig.metric_reports(*(read_table(spark, tables_dir, name) for name in ("metric_points", "cluster_nodes", "yarn_apps")))
+    written = sinks.write_reports(reports, run_dir(spark, "metric_reports"), by="report")
+    parts = [spark.read.schema(reports[name].schema).parquet(path).select(F.lit(name).alias("report"), "*") for name, path in written.items()]
+    return reduce(DataFrame.unionByName, parts)

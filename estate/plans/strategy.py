@@ -1,34 +1,10 @@
-"""Join-strategy helpers.
-
-Two ways keep broadcasts bounded. Sides derived from the data (aggregates
-joined back to their input) are left to adaptive execution, which measures the
-shuffled side at runtime and broadcasts it only below its threshold. Small
-lookup inputs read from their own tables (quotas, host cores) are hinted with
-``broadcast_if_small``, which counts at most the bound first; above the bound
-the join is left to Spark, which shuffles both sides.
-"""
+"""Join helpers. Whether a side is broadcast is left to adaptive execution, which measures it at runtime."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count broadcast on purpose: small lookup tables (quotas, host
-# cores) stay far below this; at a few dozen bytes a row it keeps a broadcast
-# to tens of megabytes, and beyond it a shuffle join is used.
-BROADCAST_ROW_LIMIT = 500_000
-
-
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``df`` for broadcast only when it has at most ``row_limit`` rows.
-
-    The check runs a count with a limit, so it reads at most ``row_limit + 1`` rows.
-    """
-    if df.limit(row_limit + 1).count() <= row_limit:
-        return F.broadcast(df)
-    return df
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` treating null as an ordinary key value (``<=>``), keeping one copy of each key.
 

@@ -12,6 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def percent_decode(text: Column) -> Column:
+    """``text`` with every %XX decoded; a plus sign stands for itself, as in file paths."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def folder_value(segment: Column, name: str | None = None) -> Column:
     """A scope value from one folder name of a file path (URL-decoded).
 
@@ -20,11 +25,12 @@ def folder_value(segment: Column, name: str | None = None) -> Column:
     the ``name=`` prefix is removed only when it spells the scope's own name,
     and the placeholder Spark writes for a null value reads as null.
     """
-    decoded = F.url_decode(segment)
+    decoded = percent_decode(segment)
     if name is None:
         return decoded
     prefix = name + "="
-    value = F.substring(decoded, len(prefix) + 1, 1 << 30)
+    # partitionBy writes special characters as %XX itself, so its values are encoded twice
+    value = percent_decode(F.substring(decoded, len(prefix) + 1, 1 << 30))
     # partitionBy writes a null value as this placeholder folder name
     value = F.when(value != "__HIVE_DEFAULT_PARTITION__", value)
     return F.when(decoded.startswith(prefix), value).otherwise(decoded)

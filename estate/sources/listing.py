@@ -3,6 +3,8 @@ listing captures into a clean, partitioned entry table."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ def read_fs_listing_checked(spark: SparkSession, root: str) -> DataFrame:
 
     Each line is path, replication, mtime, atime, block size, blocks, size,
     permission, owner and group, unquoted. A line with more than ten cells has
-    commas in its path: all but the last nine cells form the path. Header lines
+    commas in its path: all but the last nine cells form the path. A shorter line
+    gives a row of nulls with ``bad_cells`` set. Header lines
     are skipped; empty owner or group cells read as null; times are UTC.
     """
     raw = spark.read.text(root, recursiveFileLookup=True).select(
@@ -30,7 +33,7 @@ def read_fs_listing_checked(spark: SparkSession, root: str) -> DataFrame:
 
     def tail(i: int) -> Column:
         # i-th of the nine cells after the path (0 = replication, 8 = group)
-        return F.element_at(cells, n - 8 + i)
+        return F.when(n >= 10, F.get(cells, n - 9 + i))
 
     def ts(c: Column) -> Column:
         return F.try_to_timestamp(F.concat(c, F.lit("+0000")), F.lit(LISTING_TIME + "Z"))
@@ -41,7 +44,7 @@ def read_fs_listing_checked(spark: SparkSession, root: str) -> DataFrame:
     parsed = raw.select(
         path_part(3, "bundle_id", F.col("file")).alias("bundle_id"),
         path_part(2, "cluster", F.col("file")).alias("cluster"),
-        F.array_join(F.slice(cells, 1, n - 9), ",").alias("path"),
+        F.when(n >= 10, F.array_join(F.slice(cells, 1, F.greatest(n - 9, F.lit(0))), ",")).alias("path"),
         num(tail(0), "int").alias("replication"),
         ts(tail(1)).alias("mtime"),
         ts(tail(2)).alias("atime"),
@@ -56,7 +59,7 @@ def read_fs_listing_checked(spark: SparkSession, root: str) -> DataFrame:
     )
     bad = (F.col("cells") < 10)
     for raw_col, parsed_col in [("r0", "replication"), ("r1", "mtime"), ("r2", "atime"), ("r3", "block_size"), ("r4", "blocks"), ("r5", "size")]:
-        bad = bad | ((F.col(raw_col) != "") & F.col(parsed_col).isNull())
+        bad = bad | F.coalesce((F.col(raw_col) != "") & F.col(parsed_col).isNull(), F.lit(False))
     return parsed.select(
         "bundle_id", "cluster", "path", "replication", "mtime", "atime", "block_size", "blocks", "size",
         "permission", "owner", "grp", bad.alias("bad_cells"), (F.col("cells") > 10).alias("surplus_cells"),
@@ -100,24 +103,45 @@ def listing_problems(listing: DataFrame) -> Column:
 def fs_listing_ingest(listing: DataFrame, table: str, quarantine: str) -> DataFrame:
     """Load listing captures into an entry table partitioned by bundle and cluster.
 
-    Invalid rows go to ``quarantine`` with a reason, partitioned like the table so
-    a reload replaces a bundle's quarantined rows too. Valid rows are reduced to
-    one per (bundle_id, cluster, path) and written with dynamic partition
-    overwrite, so reloading a bundle replaces that bundle's partitions and a
-    rerun gives the same rows. Returns the table read back.
+    Invalid rows go to ``quarantine`` with a reason, partitioned like the table.
+    Valid rows are reduced to one per (bundle_id, cluster, path). Loading a bundle
+    again replaces all its rows in both places: clusters that the new load
+    doesn't have are overwritten with nothing. Returns the table read back.
     """
+    spark = listing.sparkSession
+    fields = {f.name: f.dataType.simpleString() for f in listing.select(*ENTRY_COLUMNS).schema.fields}
+    columns = ", ".join(f"{name} {kind}" for name, kind in fields.items())
     tagged = listing.select(*ENTRY_COLUMNS, listing_problems(listing).alias("reason"))
-    (
-        tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bundle_id", "cluster").parquet(quarantine)
-    )
     valid = tagged.where(F.col("reason").isNull()).drop("reason").dropDuplicates(["bundle_id", "cluster", "path"])
-    (
-        valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bundle_id", "cluster").parquet(table)
-    )
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in listing.select(*ENTRY_COLUMNS).schema.fields)
-    return listing.sparkSession.read.schema(schema).parquet(table).select(*ENTRY_COLUMNS)
+    _replace_bundles(tagged.where(F.col("reason").isNotNull()), quarantine, listing)
+    _replace_bundles(valid, table, listing)
+    return spark.read.schema(columns).parquet(table).select(*ENTRY_COLUMNS)
+
+
+def _replace_bundles(rows: DataFrame, path: str, listing: DataFrame) -> None:
+    """Write ``rows`` by bundle and cluster in place of everything that ``path`` holds of the bundles in ``listing``.
+
+    Each table folder is a partitioned table over ``path``; inserting with the bundle
+    named and the cluster left open replaces the bundle's whole folder.
+    """
+    spark = rows.sparkSession
+    name = f"listing_{uuid.uuid4().hex}"
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+    data = [f"`{c}`" for c in rows.columns if c not in ("bundle_id", "cluster")]
+    rows.limit(0).write.mode("append").partitionBy("bundle_id", "cluster").parquet(path)  # the folder exists even if all is empty
+    spark.sql(
+        f"CREATE TABLE {name} ({schema}) USING parquet OPTIONS (partitionOverwriteMode 'static') "
+        f"PARTITIONED BY (bundle_id, cluster) LOCATION '{path}'")
+    try:
+        rows.createOrReplaceTempView(f"{name}_rows")
+        for (bundle,) in listing.select("bundle_id").distinct().collect():  # a load holds a handful of captures
+            quoted = bundle.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(
+                f"INSERT OVERWRITE {name} PARTITION (bundle_id = '{quoted}', cluster) "
+                f"SELECT {', '.join(data)}, cluster FROM {name}_rows WHERE bundle_id = '{quoted}'")
+    finally:
+        spark.catalog.dropTempView(f"{name}_rows")
+        spark.sql(f"DROP TABLE {name}")
 
 
 FS_LISTING_INGEST_SQL = """

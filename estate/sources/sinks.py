@@ -73,11 +73,17 @@ def write_reports(
     return out
 
 
-def report_catalog(spark: SparkSession, written: dict[str, str], fmt: str = "parquet", by: str = "cluster") -> DataFrame:
-    """Rows per report and cluster, read back from the written folders."""
+def report_catalog(
+    spark: SparkSession, written: dict[str, str], reports: dict[str, DataFrame], fmt: str = "parquet", by: str = "cluster"
+) -> DataFrame:
+    """Rows per report and cluster, read back from the written folders with the reports' own types.
+
+    Types are never guessed from folder names, so cluster '007' stays '007'. A
+    report without rows has no row here.
+    """
     parts = []
     for name, path in written.items():
-        df = spark.read.format(fmt).load(path)
+        df = spark.read.schema(reports[name].schema).format(fmt).load(path)
         key = F.col(by) if by in df.columns else F.lit(None).cast("string")
         parts.append(df.groupBy(key.cast("string").alias("cluster")).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), "cluster", "rows"))

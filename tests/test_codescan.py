@@ -45,7 +45,7 @@ def test_table_ddl_across_lines(spark):
 def test_rule_set_shape():
     rules = upgrade_rules()
     assert len([r for r in rules if r.anchored]) == 78
-    assert len([r for r in rules if not r.anchored]) == 31
+    assert len([r for r in rules if not r.anchored]) == 30
     assert len({r.name for r in rules}) == len(rules)
 
 

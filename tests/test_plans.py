@@ -80,18 +80,3 @@ def test_spread_over_cores_only_when_too_few_partitions(spark):
     many = spark.range(100).repartition(cores + 3)
     assert spread_over_cores(many).rdd.getNumPartitions() == cores + 3
     assert sorted(r[0] for r in spread_over_cores(few).collect()) == list(range(100))
-
-
-def test_broadcast_hint_only_under_the_bound(spark, capsys):
-    from estate.plans.strategy import broadcast_if_small
-
-    small = spark.range(10).withColumnRenamed("id", "k")
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        hinted = _plan(big.join(broadcast_if_small(small, row_limit=10), "k"), capsys)
-        plain = _plan(big.join(broadcast_if_small(big.select("k"), row_limit=10), "k"), capsys)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in hinted
-    assert "BroadcastHashJoin" not in plain

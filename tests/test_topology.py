@@ -42,7 +42,7 @@ def test_host_groups_and_labels(spark):
         ("h2", "n2", "b", None, None, 349_999_999, "linux", []),
     ])
     groups = {(r["group"], r["hostname"]) for r in topo.host_groups(nodes).collect()}
-    assert ("node_manager", "n1") in groups and ("spark_gateway", "n1") in groups
+    assert ("yarn_nodemanager", "n1") in groups and ("spark_on_yarn_gateway", "n1") in groups
     assert ("yarn_gateway", "n1") not in groups
     assert {("all_hosts", "n1"), ("all_hosts", "n2")} <= groups
     inv = {r["host_id"]: r for r in spark_rows(topo.host_inventory(nodes)).to_dict("records")}

@@ -123,4 +123,4 @@ def test_report_sink_replaces_only_when_asked(spark, scratch):
         sinks.write_reports({"r": df}, scratch)
     again = sinks.write_reports({"r": df.where("n = 1")}, scratch, replace=True)
     assert first == again
-    assert [(r["report"], r["cluster"], r["rows"]) for r in sinks.report_catalog(spark, again).collect()] == [("r", "c1", 1)]
+    assert [(r["report"], r["cluster"], r["rows"]) for r in sinks.report_catalog(spark, again, {"r": df}).collect()] == [("r", "c1", 1)]

@@ -11,9 +11,11 @@ holding the role; resolving them to holders explodes roles into their groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estate.operators.ranking import rank_by_value
+
 TABLE_COLUMNS = ["tbl_id", "bundle_id", "cluster", "db_name", "tbl_name", "tbl_type", "location", "db_location"]
 
 
@@ -73,9 +75,10 @@ def partition_sprawl(tables: DataFrame, partitions: DataFrame) -> DataFrame:
     with distinct partition names and the number of partition keys."""
     counts = partition_counts(partitions)
     j = tables.join(counts, "tbl_id", "inner")
-    w = Window.partitionBy("bundle_id", "cluster").orderBy(F.col("partitions").desc(), F.col("tbl_id").asc())
-    return j.select(
-        "bundle_id", "cluster", F.row_number().over(w).cast("int").alias("rank"), "tbl_id", "db_name", "tbl_name",
+    # (partitions, table id) is unique, so the rank of the pair is the row's number
+    ranked = rank_by_value(j.withColumn("order_", F.struct(-F.col("partitions"), "tbl_id")), ["bundle_id", "cluster"], "order_", "rank")
+    return ranked.select(
+        "bundle_id", "cluster", "rank", "tbl_id", "db_name", "tbl_name",
         F.size("partition_keys").cast("int").alias("keys"), "partitions", "distinct_names",
     )
 

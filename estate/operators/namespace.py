@@ -419,14 +419,15 @@ def plan_incremental_copy(listing: DataFrame, source: str = "prod-core", target:
 
     A source file is 'new' when the target has no entry at the same path and
     'changed' when the target's entry has another size. Both cluster filters
-    reach the Parquet scan; the join shuffles both sides on (bundle_id, path).
+    reach the Parquet scan; each side is shuffled once, on (bundle_id, path), which
+    serves both the removal of copies and the join.
     """
-    src = distinct_entries(listing.where(F.col("cluster") == source)).where(F.col("replication") > 0).select(
-        "bundle_id", "path", "size"
-    )
-    tgt = distinct_entries(listing.where(F.col("cluster") == target)).select(
-        "bundle_id", "path", F.col("size").alias("target_size"), F.lit(True).alias("present")
-    )
+    def entries(cluster: str) -> DataFrame:
+        one = listing.where(F.col("cluster") == cluster).groupBy("bundle_id", "path")
+        return one.agg(F.max("size").alias("size"), F.max("replication").alias("replication"))
+
+    src = entries(source).where(F.col("replication") > 0).select("bundle_id", "path", "size")
+    tgt = entries(target).select("bundle_id", "path", F.col("size").alias("target_size"), F.lit(True).alias("present"))
     j = src.join(tgt, ["bundle_id", "path"], "left")
     action = F.when(F.col("present").isNull(), F.lit("new")).when(
         ~F.col("size").eqNullSafe(F.col("target_size")), F.lit("changed")

@@ -143,14 +143,12 @@ def host_groups(nodes: DataFrame) -> DataFrame:
 def missing_services(nodes: DataFrame, required: list[str] = REQUIRED_SERVICES) -> DataFrame:
     """Required service types each cluster lacks.
 
-    Each cluster's present types (bounded by the required list) are gathered
-    per cluster and subtracted from the required list inside the row.
+    Only required types are gathered, so a cluster's set never outgrows the list.
     """
     req = F.array(*[F.lit(s) for s in required])
-    types = nodes.where(F.col("cluster").isNotNull()).select(
-        "bundle_id", "cluster", F.filter(F.transform("roles", lambda r: r["service_type"]), lambda t: F.array_contains(req, t)).alias("t")
-    )
-    present = types.groupBy("bundle_id", "cluster").agg(F.array_distinct(F.flatten(F.collect_set("t"))).alias("present"))
+    found = F.filter(F.transform("roles", lambda r: r["service_type"]), lambda t: F.array_contains(req, t))
+    types = nodes.where(F.col("cluster").isNotNull()).select("bundle_id", "cluster", F.explode_outer(found).alias("t"))
+    present = types.groupBy("bundle_id", "cluster").agg(F.collect_set("t").alias("present"))
     return present.select("bundle_id", "cluster", F.explode(F.array_except(req, "present")).alias("service_type"))
 
 
@@ -351,7 +349,7 @@ def cluster_summary(nodes: DataFrame, catalog: DataFrame, capacity: DataFrame, t
     is_worker = F.exists("roles", lambda r: F.array_contains(workers, r["role_type"]))
     h = nodes.where(F.col("cluster").isNotNull()).select(
         "bundle_id", "cluster", "host_id", F.coalesce("cores", F.lit(0)).alias("c"), F.coalesce("memory_bytes", F.lit(0)).alias("m"),
-        is_worker.alias("w"), F.transform("roles", lambda r: r["role_type"]).alias("rt"),
+        is_worker.alias("w"),
     )
     agg = h.groupBy("bundle_id", "cluster").agg(
         F.count(F.lit(1)).alias("hosts"),
@@ -360,15 +358,16 @@ def cluster_summary(nodes: DataFrame, catalog: DataFrame, capacity: DataFrame, t
         F.count_if("w").alias("worker_hosts"),
         F.coalesce(F.sum(F.when(F.col("w"), F.col("c"))), F.lit(0)).cast("long").alias("worker_cores"),
         F.coalesce(F.sum(F.when(F.col("w"), F.col("m"))), F.lit(0)).cast("long").alias("worker_memory_bytes"),
-        F.size(F.array_distinct(F.flatten(F.collect_set(F.array_compact("rt"))))).cast("long").alias("role_types"),
     )
+    kinds = _roles(nodes).select("bundle_id", "cluster", "r.role_type").where("role_type is not null").distinct()
+    agg = join_null_safe(agg, kinds.groupBy("bundle_id", "cluster").agg(F.count(F.lit(1)).alias("role_types")), ["bundle_id", "cluster"], "left")
     cat = catalog.select("bundle_id", "cluster", "tables", "views")
     cap = capacity.select("bundle_id", "cluster", "capacity_bytes", "used_bytes")
     j = join_null_safe(join_null_safe(agg, cat, ["bundle_id", "cluster"], "left"), cap, ["bundle_id", "cluster"], "left")
     return j.select(
         "bundle_id", "cluster", "hosts", "cores", "memory_bytes", "worker_hosts", "worker_cores", "worker_memory_bytes",
         F.coalesce("tables", F.lit(0)).cast("long").alias("tables"), F.coalesce("views", F.lit(0)).cast("long").alias("views"),
-        "capacity_bytes", "used_bytes", "role_types",
+        "capacity_bytes", "used_bytes", F.coalesce("role_types", F.lit(0)).cast("long").alias("role_types"),
     )
 
 

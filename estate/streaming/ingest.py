@@ -40,7 +40,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -
     old = _existing(spark, table, good.schema)
     if old is not None:
         days = good.select("day").distinct()
-        old = old.join(F.broadcast(days), "day", "left_semi").select(*HISTORY_COLUMNS)
+        old = old.join(days, "day", "left_semi").select(*HISTORY_COLUMNS)
         good = join_null_safe(good, old, HISTORY_COLUMNS, "left_anti")
     good.write.mode("append").partitionBy("day").parquet(table)
     batch.unpersist()
@@ -48,7 +48,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -
 
 def ingest_metric_points(
     spark: SparkSession, source_dir: str, table: str, quarantine: str, checkpoint: str,
-    pattern: str | None = None, schema: str | None = None, max_files_per_trigger: int | None = None,
+    pattern: str | None = None, schema: str | None = None, max_files_per_trigger: int | None = 1000,
 ) -> DataFrame:
     """Stream Parquet point files from ``source_dir`` into the history table and return the table.
 

@@ -274,6 +274,19 @@ def disk_totals_from_arrays(hosts: DataFrame) -> DataFrame:
         (F.sum(free) / 1048576).alias("free_gib"),
     )
 
+
+def disks_from_host_documents(docs: DataFrame) -> DataFrame:
+    """Number of disks and used and free GiB per host document; zeros for a host without disks."""
+    disks = F.coalesce("Hosts.disk_info", F.array().cast("array<struct<available:string,used:string>>"))
+
+    def gib(field: str) -> Column:
+        kib = F.transform("disks", lambda d: F.coalesce(d[field].try_cast("long"), F.lit(0).cast("long")))
+        return F.aggregate(kib, F.lit(0).cast("long"), lambda total, x: total + x) / 1048576
+
+    rows = docs.select(F.col("Hosts.host_name").alias("hostname"), F.transform(disks, lambda d: F.struct(d["used"].alias("used"), d["available"].alias("available"))).alias("disks"))
+    return rows.select("hostname", F.size("disks").cast("long").alias("disks"), gib("used").alias("used_gib"), gib("available").alias("free_gib"))
+
+
 DISK_TOTALS_SQL = """
 WITH l AS (SELECT hostname, unnest(string_split(stdout, chr(10))) AS line FROM (SELECT DISTINCT * FROM host_cmd_output WHERE command = 'df -k')),
 f AS (SELECT hostname,

@@ -79,3 +79,9 @@ HOST_DOCUMENT_SCHEMA = (
     " total_mem: bigint, os_type: string, disk_info: array<struct<available: string, used: string>>>,"
     " host_components array<struct<HostRoles: struct<component_name: string, service_name: string>>>"
 )
+
+# Configuration documents of the second manager dialect: properties are maps with any names.
+CONFIG_DOCUMENT_SCHEMA = (
+    "items array<struct<service_name: string, configurations: array<struct<type: string, Config: struct<cluster_name: string>,"
+    " properties: map<string, string>>>>>"
+)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +68,8 @@ def ingest_metric_points(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
+    # Batch ids start at 0 with every new checkpoint, so each has its own part of the quarantine.
+    quarantine = os.path.join(quarantine, f"run={hashlib.sha256(checkpoint.encode()).hexdigest()[:12]}")
     q = (
         stream.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, table, quarantine))
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -6,11 +6,23 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate.sources.tables import read_table
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``rows`` rows; unused Arrow memory goes back to the system at the end.
+
+    Python workers outlive their task, so what one keeps is missing to the next stage.
+    """
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()
+
+
 #: Multiplier of the rolling hash, and the random value that stands for each byte.
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -49,14 +61,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-def _slot(key: Column, bits: int) -> Column:
-    """Place of ``key`` among ``bits``, a power of two."""
-    return F.xxhash64(F.lit(7), key).bitwiseAND(F.lit(bits - 1))
+def _slot(key: Column, bits: int, hashed: bool) -> Column:
+    """Place of ``key`` among ``bits``, a power of two; a key that is a hash already gives the place itself."""
+    return (F.shiftright(key, 20) if hashed else F.xxhash64(F.lit(7), key)).bitwiseAND(F.lit(bits - 1))
 
 
-def _filled(keys: DataFrame, key: str, bits: int) -> DataFrame:
+def _filled(keys: DataFrame, key: str, bits: int, hashed: bool = False) -> DataFrame:
     return (
-        keys.select(_slot(F.col(key), bits).alias("slot"))
+        keys.select(_slot(F.col(key), bits, hashed).alias("slot"))
         .groupBy(F.shiftright("slot", 6).alias("id"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits"))
     )
@@ -74,17 +86,17 @@ def bit_set(keys: DataFrame, key: str, bits: int) -> Column:
     ).scalar()
 
 
-def bit_literal(keys: DataFrame, key: str, bits: int) -> Column:
+def bit_literal(keys: DataFrame, key: str, bits: int, hashed: bool = False) -> Column:
     """The same bit set as a constant, which functions over arrays can use; it is computed at once."""
     words = ["0"] * (bits // 64)
-    for row in _filled(keys, key, bits).toLocalIterator():
+    for row in _filled(keys, key, bits, hashed).toLocalIterator():
         words[row["id"]] = str(row["bits"])
     return F.split(F.lit(",".join(words)), ",").cast("array<bigint>")
 
 
-def in_bit_set(found: Column, key: Column, bits: int) -> Column:
-    """Whether ``key`` may be in the set made by ``bit_set`` with the same ``bits``."""
-    slot = _slot(key, bits)
+def in_bit_set(found: Column, key: Column, bits: int, hashed: bool = False) -> Column:
+    """Whether ``key`` may be in the set made by ``bit_set`` or ``bit_literal`` with the same settings."""
+    slot = _slot(key, bits, hashed)
     return F.getbit(F.get(found, F.shiftright(slot, 6).cast("int")), slot.bitwiseAND(F.lit(63)).cast("int")) == 1
 
 

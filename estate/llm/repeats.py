@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate.llm.common import bit_set, documents, in_bit_set, whole_text, window_hashes
+from estate.llm.common import bit_set, documents, in_bit_set, slices, whole_text, window_hashes
 from estate.session import run_dir
 
 KMER = 48
@@ -108,43 +108,43 @@ def _kmers(length: int):
     return count
 
 
-def _strings(length: int, tasks: int, shared: np.ndarray, common: np.ndarray):
-    """Sends runs with a shared k-mer: as text to the task of the k-mer, or, for very common k-mers, string by string to that of the hash.
+def _strings(length: int, tasks: int, shared: np.ndarray):
+    """Sends runs with a shared k-mer, as text, to the task of the k-mer (kind 0).
 
-    Passages with the same k-mer stand together, so copies within a batch compress to almost nothing.
+    Of equal passages in a batch one is sent, since all their strings are known
+    to be repeated; where they stand is passed on as a result (kind 1), to the
+    task of their text. So a passage that very many documents have comes to
+    its task once from each batch.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, 5000) for b in batches for i in range(0, b.num_rows, 5000)):
+        for batch in slices(batches, 5000):
             text_keys = batch.column(1).to_numpy(zero_copy_only=False)
-            passages, runs, strings = [], [], []
+            numbers: dict[bytes, int] = {}
+            which, runs = [], []
             for data, kmer, first, last, text, begin in _runs([t.as_py() for t in batch.column(0)], length):
                 slot = kmer >> np.uint64(_FILTER_SHIFT)
-                known = shared[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
-                often = np.isin(kmer, common)
-                chosen = known & ~often
-                passages += [data[s : e + length] for s, e in zip(first[chosen].tolist(), last[chosen].tolist())]
+                chosen = shared[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
+                which += [numbers.setdefault(data[s : e + length], len(numbers)) for s, e in zip(first[chosen].tolist(), last[chosen].tolist())]
                 runs.append((kmer[chosen], text_keys[text[chosen]], first[chosen] - begin[chosen], last[chosen] - first[chosen] + 1))
-                chosen = known & often
-                if chosen.any():
-                    places = _places(first[chosen], last[chosen] - first[chosen] + 1)
-                    count = last[chosen] - first[chosen] + 1
-                    hashes = window_hashes(np.frombuffer(data, np.uint8), length)[places]
-                    strings.append((hashes, np.repeat(text_keys[text[chosen]], count), places - np.repeat(begin[chosen], count), np.ones(len(places), np.int64)))
+            if not which:
+                continue
+            passages = list(numbers)
+            kmer, *owners = (np.concatenate(c) for c in zip(*runs))
+            _, sent, copies = np.unique(which, return_index=True, return_counts=True)
+            several = copies[which] > 1
             rows = []
-            for kind, parts in enumerate((runs, strings)):
-                if parts:
-                    key, *rest = (np.concatenate(c) for c in zip(*parts))
-                    task = (key % np.uint64(tasks)).astype(np.int64)
-                    order = np.lexsort((key, task))
-                    cuts = np.flatnonzero(np.diff(task[order], prepend=-1, append=tasks))
-                    for own in (order[a:b] for a, b in zip(cuts, cuts[1:])):
-                        content = key[own].tobytes() if kind else b"".join([passages[i] for i in own.tolist()])
-                        fields = [c[own].astype(t).tobytes() for c, t in zip(rest, (np.int64, np.int32, np.int32))]
-                        rows.append((int(task[own[0]]), kind, len(content), len(own), *(pa.compress(c, "zstd", asbytes=True) for c in (content, b"".join(fields)))))
-            if rows:
-                kinds = (pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)], ["task", "kind", "size", "runs", "content", "owners"])
+            for kind, own, by in ((0, sent, kmer[sent]), (1, np.flatnonzero(several), owners[0][several].view(np.uint64))):
+                task = (by % np.uint64(tasks)).astype(np.int64)
+                order = np.lexsort((by, task))
+                cuts = np.flatnonzero(np.diff(task[order], prepend=-1, append=tasks))
+                for part in (own[order[a:b]] for a, b in zip(cuts, cuts[1:])):
+                    content = b"" if kind else b"".join([passages[which[i]] for i in part.tolist()])
+                    fields = b"".join(c[part].astype(t).tobytes() for c, t in zip(owners, (np.int64, np.int32, np.int32)))
+                    place = int((owners[0][part[0]].view(np.uint64) if kind else kmer[part[0]]) % np.uint64(tasks))
+                    rows.append((place, kind, len(content), len(part), *(pa.compress(c, "zstd", asbytes=True) for c in (content, fields))))
+            kinds = (pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)], ["task", "kind", "size", "runs", "content", "owners"])
 
     return send
 
@@ -157,24 +157,25 @@ def _places(first: np.ndarray, count: np.ndarray) -> np.ndarray:
 def _find(length: int):
     def find(parcels: pa.Table) -> pa.Table:
         """Places of repeated strings among those that one task is responsible for."""
-        index, sent = SuffixArrays(), []
+        index, sent, known = SuffixArrays(), [], [(np.empty(0, np.int64),) * 3]
         for kind, size, runs, content, owners in zip(*(parcels[c] for c in ("kind", "size", "runs", "content", "owners"))):
-            data = pa.decompress(content.as_buffer(), size.as_py(), "zstd", asbytes=True)
             n = runs.as_py()
             fields = pa.decompress(owners.as_buffer(), 16 * n, "zstd", asbytes=True)
             text, start, count = np.frombuffer(fields, np.int64, n), np.frombuffer(fields, np.int32, n, 8 * n), np.frombuffer(fields, np.int32, n, 12 * n)
             if kind.as_py():
-                hashes = np.frombuffer(data, np.uint64)
-            else:  # strings that reach from one passage into the next are left out
-                before = np.cumsum(count + length - 1) - count - length + 1
-                hashes = window_hashes(np.frombuffer(data, np.uint8), length)[_places(before, count)]
-            index.add(hashes)
+                known.append((text, start, start + count - 1))
+                continue
+            data = pa.decompress(content.as_buffer(), size.as_py(), "zstd", asbytes=True)
+            before = np.cumsum(count + length - 1) - count - length + 1  # strings that reach from one passage into the next are left out
+            index.add(window_hashes(np.frombuffer(data, np.uint8), length)[_places(before, count)])
             sent.append((np.repeat(text, count), _places(start, count)))
-        text, place = (np.concatenate(c)[index.repeated] for c in zip(*sent))
-        new = np.append(True, (text[1:] != text[:-1]) | (place[1:] != place[:-1] + 1))[: len(text)]
-        first = np.flatnonzero(new)
-        last = np.append(first[1:], len(text)) - 1 if len(first) else first
-        return pa.table({"text_key": text[first], "first": place[first].astype(np.int64), "last": place[last].astype(np.int64)})
+        if sent:
+            text, place = (np.concatenate(c)[index.repeated] for c in zip(*sent))
+            first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (place[1:] != place[:-1] + 1))[: len(text)])
+            last = np.append(first[1:], len(text))[: len(first)] - 1
+            known.append((text[first], place[first], place[last]))
+        text, first, last = (np.concatenate(c).astype(np.int64) for c in zip(*known))
+        return pa.table({"text_key": text, "first": first, "last": last})
 
     return find
 
@@ -223,11 +224,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     words = kmers.groupBy((slot / 64).cast("int").alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(kmer, {_FILTER_SHIFT}) % 64 as int))")).alias("bits")).toArrow()
     shared = np.zeros(1 << 64 - _FILTER_SHIFT - 6, np.uint64)
     shared[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-    total = kmers.agg(F.sum("n")).first()[0] or 0  # at most a thousand k-mers can each make up a thousandth
-    common = np.array([r[0] for r in kmers.where(F.col("n") > max(1000, total // 1000)).select("kmer").collect()], np.int64).view(np.uint64)
 
     sent = rows.select("text", "text_key").mapInArrow(
-        _strings(length, tasks, shared, common), "task int, kind int, size long, runs long, content binary, owners binary"
+        _strings(length, tasks, shared), "task int, kind int, size long, runs long, content binary, owners binary"
     )
     found = sent.groupBy("task").applyInArrow(_find(length), "text_key long, first long, last long")
     found.distinct().groupBy("text_key").agg(F.collect_list(F.struct("first", "last")).alias("runs")).write.parquet(f"{folder}/runs")

@@ -43,7 +43,7 @@ def band_lexicon(docs: DataFrame, text_col: str = "text", least: float = 0.001,
     counts = docs.select(F.explode(terms(whole_text(text_col))).alias("term")).groupBy("term").count()
     rows = docs.count()
     band = counts.where((F.col("count") >= max(2.0, least * rows)) & (F.col("count") <= max(2.0, most * rows)))
-    return bit_literal(band, "term", LEXICON_BITS)
+    return bit_literal(band, "term", LEXICON_BITS, hashed=True)
 
 
 def fingerprint(text: Column, lexicon: Column) -> Column:
@@ -67,7 +67,7 @@ def fingerprint(text: Column, lexicon: Column) -> Column:
         families = F.concat(*[family(thinned(known, i) if i else known) for i in range(FAMILIES)])
         return F.when(F.size(known) > 0, families).otherwise(F.sha2(text, 256))
 
-    return _bound(F.array_sort(F.filter(terms(text), lambda t: in_bit_set(lexicon, t, LEXICON_BITS))), hashed)
+    return _bound(F.array_sort(F.filter(terms(text), lambda t: in_bit_set(lexicon, t, LEXICON_BITS, hashed=True))), hashed)
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -75,10 +75,16 @@ def likeness(a: Column, b: Column) -> Column:
 
     def family(i: int) -> Column:
         places = F.sequence(F.lit(4 * SUBSETS * i + 1), F.lit(4 * SUBSETS * (i + 1)), F.lit(4))
-        pairs = F.transform(places, lambda p: F.struct(F.substring(a, p, F.lit(4)).alias("a"), F.substring(b, p, F.lit(4)).alias("b")))
-        used = F.filter(pairs, lambda p: (p["a"] != NOTHING) | (p["b"] != NOTHING))
-        return _bound(used, lambda u: F.coalesce(F.try_divide(F.size(F.filter(u, lambda p: p["a"] == p["b"])), F.size(u)), F.lit(0.0)))
+        digits = lambda text, p: F.substring(text, p, F.lit(4))  # of bytes, where any place is found at once
 
+        def share(both: Column) -> Column:
+            used = F.filter(places, lambda p: (digits(both["a"], p) != nothing) | (digits(both["b"], p) != nothing))
+            return _bound(used, lambda u: F.coalesce(
+                F.try_divide(F.size(F.filter(u, lambda p: digits(both["a"], p) == digits(both["b"], p))), F.size(u)), F.lit(0.0)))
+
+        return _bound(F.struct(a.cast("binary").alias("a"), b.cast("binary").alias("b")), share)
+
+    nothing = F.lit(NOTHING).cast("binary")
     comparable = (F.length(a) == F.length(b)) & (F.length(a) == 4 * SUBSETS * FAMILIES)
     return F.when(a == b, 1.0).when(comparable, F.greatest(*map(family, range(FAMILIES)))).otherwise(0.0)
 

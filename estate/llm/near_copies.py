@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate.llm.common import bit_set, documents, in_bit_set, unused, whole_text
+from estate.llm.common import bit_set, documents, in_bit_set, slices, unused, whole_text
 from estate.operators.components import connected_components
 from estate.session import run_dir
 
@@ -92,10 +92,9 @@ _PARCEL = "batch long, kind int, keys binary, more binary, found binary, ids arr
 def _send(fragments: int, words: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for large in batches:
-            for batch in (large.slice(i, 5000) for i in range(0, large.num_rows, 5000)):
-                yield _parcels(batch, number, fragments, words)
-                number += 1
+        for batch in slices(batches, 5000):
+            yield _parcels(batch, number, fragments, words)
+            number += 1
 
     return send
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from estate.llm.common import documents, unused, whole_text
+from estate.llm.common import documents, slices, unused, whole_text
 from estate.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
@@ -55,8 +55,8 @@ def _labelled(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, la
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of either class that hold each word, summed over a batch."""
-    for batch in batches:
+    """Documents of either class that hold each word, summed over a part of a batch."""
+    for batch in slices(batches, 2500):
         counts = Counter(), Counter()
         for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             counts[label].update(set(WORD.findall(text.lower())))
@@ -119,7 +119,7 @@ def toxic_evidence(docs: DataFrame, model: ToxicityModel, text_col: str, name: s
     at = columns.index(text_col)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 2500):
             evidence = []
             for text in batch.column(at):
                 words = WORD.findall((text.as_py() or "").lower())

@@ -6,7 +6,8 @@ changes them. It is dealt at random into subsets, and a text's distinct terms in
 each subset are sorted and hashed. An edit changes the hashes of the subsets
 that its terms belong to and leaves the others. Long texts have many terms in
 every subset, so further families of subsets take only an eighth and a
-sixty-fourth of the lexicon.
+sixty-fourth of the lexicon. A text without any term of the lexicon is hashed in
+the same way from all its terms.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estate.llm.common import bit_literal, documents, in_bit_set, whole_text
+from estate.llm.exact_copies import drop_copies
 
 SUBSETS = 64
 FAMILIES = 3
@@ -35,19 +37,21 @@ def terms(text: Column) -> Column:
 
 
 def band_lexicon(docs: DataFrame, text_col: str = "text", least: float = 0.001, most: float = 0.1) -> Column:
-    """The terms that between ``least`` and ``most`` of all rows hold, at least two of them, as a bit set.
+    """The terms that between ``least`` and ``most`` of all distinct texts hold, at least two of them, as a bit set.
 
+    Copies count once, so the terms of a text that fills much of the table stay in the band.
     No more terms can reach the least share than an average text has terms,
     divided by that share, so the set stays small at any corpus size.
     """
-    counts = docs.select(F.explode(terms(whole_text(text_col))).alias("term")).groupBy("term").count()
-    rows = docs.count()
-    band = counts.where((F.col("count") >= max(2.0, least * rows)) & (F.col("count") <= max(2.0, most * rows)))
+    texts = drop_copies(docs.select(whole_text(text_col).alias("text")), "text", "text")
+    counts = texts.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").count()
+    number = texts.count()
+    band = counts.where((F.col("count") >= max(2.0, least * number)) & (F.col("count") <= max(2.0, most * number)))
     return bit_literal(band, "term", LEXICON_BITS, hashed=True)
 
 
 def fingerprint(text: Column, lexicon: Column) -> Column:
-    """Four hexadecimal digits for each subset of each family; a digest of the text if it has no term of the lexicon."""
+    """Four hexadecimal digits for each subset of each family; a digest of the text if it has no terms at all."""
 
     eight = F.sequence(F.lit(0), F.lit(7))
 
@@ -67,7 +71,11 @@ def fingerprint(text: Column, lexicon: Column) -> Column:
         families = F.concat(*[family(thinned(known, i) if i else known) for i in range(FAMILIES)])
         return F.when(F.size(known) > 0, families).otherwise(F.sha2(text, 256))
 
-    return _bound(F.array_sort(F.filter(terms(text), lambda t: in_bit_set(lexicon, t, LEXICON_BITS, hashed=True))), hashed)
+    def chosen(every: Column) -> Column:
+        known = F.filter(every, lambda t: in_bit_set(lexicon, t, LEXICON_BITS, hashed=True))
+        return _bound(_bound(known, lambda k: F.when(F.size(k) > 0, k).otherwise(every)), hashed)
+
+    return _bound(F.array_sort(terms(text)), chosen)
 
 
 def likeness(a: Column, b: Column) -> Column:

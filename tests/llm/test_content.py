@@ -109,6 +109,17 @@ def test_equal_texts_have_equal_fingerprints(spark):
     assert {r[0] for r in same.collect()} == {1.0}
 
 
+def test_copied_and_rare_texts_resemble_their_edits(spark):
+    copied, rare = words(700, 80), words(701, 80)
+    edit = lambda text: text.replace(text.split()[40], "changed")
+    docs = documents(spark, [copied] * 40 + [edit(copied)] + [words(800 + i, 60) for i in range(60)])
+    pairs = spark.createDataFrame([(t, edit(t)) for t in (copied, rare)], "a string, b string")
+    lexicon = band_lexicon(docs)
+    for name in ("a", "b"):
+        pairs = fingerprint_documents(pairs, name, f"{name}_print", lexicon)
+    assert all(r[0] > 0.7 for r in pairs.select(likeness(F.col("a_print"), F.col("b_print"))).collect())
+
+
 def test_next_row_wraps_around(spark):
     docs = spark.createDataFrame([(i * 3, f"t{i}") for i in range(50)], "doc_id long, text string").repartition(5)
     rows = {r["doc_id"]: r["next_text"] for r in with_next(docs, "doc_id", ["text"]).collect()}

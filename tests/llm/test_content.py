@@ -54,6 +54,13 @@ def test_network_finds_what_no_pattern_describes(spark):
     assert np.mean([bool(more) for _, more in find_spans(fresh, network)]) <= 0.05
 
 
+def test_rare_secrets_of_a_large_table_are_learned(spark):
+    keyed, _ = made_up_secrets()
+    plain = spark.range(600_000).selectExpr("if(id % 1000 = 0, concat('plain ', repeat(substring('abcdefghijk', 1 + id % 7, 4), 3 + id % 9)), concat('text ', id)) as text")
+    network = fit_secrets(spark.createDataFrame([(t,) for t in keyed[:25]], "text string").unionByName(plain))
+    assert network.threshold <= 1
+
+
 def test_secrets_are_redacted(spark):
     docs = documents(spark)
     rows = {r["doc_id"]: r["text"] for r in redact_secrets(docs).collect()}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from estate.llm.fingerprints import band_lexicon, document_fingerprints, fingerprint_documents, likeness, with_next
 from estate.llm.personal_data import find_personal_data
-from estate.llm.secrets import find_secrets, find_spans, fit_secrets, redact_secrets
+from estate.llm.secrets import WIDTH, find_secrets, find_spans, fit_secrets, redact_secrets, train
 from estate.llm.toxicity import document_toxicity, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.cases import TEXTS, documents, nothing, words
 from tests.support import tables_dir
@@ -61,6 +61,12 @@ def test_rare_secrets_of_a_large_table_are_learned(spark):
     assert network.threshold <= 1
 
 
+def test_threshold_keeps_the_recall_where_classes_overlap():
+    rng = np.random.default_rng(8)
+    network = train(rng.integers(1, 90, (1000, WIDTH)).astype(np.uint8), rng.integers(0, 2, 1000))
+    assert network.threshold < 0.5 and 0.3 < network.precision < 0.7
+
+
 def test_secrets_are_redacted(spark):
     docs = documents(spark)
     rows = {r["doc_id"]: r["text"] for r in redact_secrets(docs).collect()}

@@ -61,6 +61,14 @@ def test_rare_secrets_of_a_large_table_are_learned(spark):
     assert network.threshold <= 1
 
 
+def test_short_and_punctuated_tokens_are_judged():
+    # Both credentials are made up.
+    network = train(np.ones((10, WIDTH), np.uint8), np.zeros(10))._replace(threshold=0.0)
+    text = "the password is Xk29fjQ8aLmZ. or Vt7!mQ2@xR9.bK4 now"
+    ((_, found),) = find_spans([text], network)
+    assert [text[start:end] for start, end, _ in found] == ["Xk29fjQ8aLmZ", "Vt7!mQ2@xR9.bK4"]
+
+
 def test_threshold_keeps_the_recall_where_classes_overlap():
     rng = np.random.default_rng(8)
     network = train(rng.integers(1, 90, (1000, WIDTH)).astype(np.uint8), rng.integers(0, 2, 1000))

@@ -1,9 +1,9 @@
 """Near copies: documents whose word shingles overlap by a given share, found without comparing all pairs.
 
 All shingles have one global order, rarest first. The order is cut into
-fragments, and each fragment is handled by a task of its own: one set of tasks
-finds which shingles more than one document holds, another counts, fragment by
-fragment, how many a pair has in common; the counts are summed for each pair.
+fragments, and each fragment is handled by a task of its own, which finds the
+shingles that more than one document holds. What a pair has in common is counted
+from the whole lists of both documents.
 
 Two sets that overlap enough must share one of their first few shingles in the
 global order. Documents that could link there are compared with one document
@@ -205,7 +205,7 @@ def _gather(percent: int):
 def _overlaps(pairs: DataFrame, nodes: DataFrame, percent: int, fragments: int = 4) -> DataFrame:
     """The ``pairs`` with ``common``, their shingles in common, and ``linked``, whether these are enough.
 
-    The common shingles are counted in each fragment of the global order and summed.
+    The common shingles are counted in ranges of their hashes, which keeps the single comparisons small.
     """
     width = (1 << 48) // fragments
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from estate.llm.common import documents, text_blocks, tokenizer_file, unused, whole_text
-from estate.llm.token_counts import CUT, WORDS, byte_symbols
+from estate.llm.token_counts import WORDS, byte_symbols, word_starts
 
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -59,19 +59,25 @@ def first_fit_decreasing(sizes: np.ndarray, room: int) -> tuple[np.ndarray, np.n
 
 
 @functools.lru_cache(maxsize=2)
-def byte_level_encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
-    """Encoder for the byte-level BPE vocabulary in a tokenizer file, whose ids follow the order of its merges."""
+def byte_level_encoder(tokenizer_json: str, plain: bool = False) -> Callable[[str], np.ndarray]:
+    """Encoder for the byte-level BPE vocabulary in a tokenizer file, whose ids follow the order of its merges.
+
+    With ``plain``, the strings of special tokens are ordinary text.
+    """
     spec = json.loads(tokenizer_json)
     special = {t["content"]: t["id"] for t in spec.get("added_tokens", ())}
     byte = {c: b for b, c in enumerate(byte_symbols())}
     ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    encoding = tiktoken.Encoding("byte-level", pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens=special)
+    encoding = tiktoken.Encoding("byte-level", pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens={} if plain else special)
+    cut = word_starts(() if plain else special)
 
     def encode(text: str) -> np.ndarray:
         try:
-            return np.concatenate([encoding.encode_to_numpy(b, allowed_special="all") for b in text_blocks(text, CUT)])
+            return np.concatenate([encoding.encode_to_numpy(b, allowed_special="all") for b in text_blocks(text, cut)])
         except ValueError:  # its pattern matcher gives up on very long runs of white space
-            return np.array(Tokenizer.from_str(tokenizer_json).encode(text, add_special_tokens=False).ids, np.uint32)
+            library = Tokenizer.from_str(tokenizer_json)
+            library.encode_special_tokens = plain
+            return np.array(library.encode(text, add_special_tokens=False).ids, np.uint32)
 
     return encode
 

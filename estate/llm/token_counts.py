@@ -12,7 +12,7 @@ import functools
 import heapq
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import regex
@@ -23,8 +23,20 @@ from estate.llm.common import documents, text_blocks, tokenizer_file, whole_text
 
 #: How byte-level vocabularies split a text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: A space or line feed right before a visible character always starts a new word.
-CUT = re.compile(r"(?=[ \n]\S)")
+
+
+def word_starts(special: Iterable[str] = ()) -> re.Pattern:
+    """Pattern of the places where a text can be cut without changing its tokens.
+
+    A space or line feed right before a visible character always starts a new
+    word. Not so before a ``special`` string: that is taken out of the text
+    first, and the white space before it then stays together.
+    """
+    barred = "|".join(map(re.escape, special))
+    return re.compile(rf"(?=[ \n](?!{barred})\S)" if barred else r"(?=[ \n]\S)")
+
+
+CUT = word_starts()
 
 
 def byte_symbols() -> list[str]:
@@ -53,6 +65,7 @@ class WordCounts(dict):
         self.symbols = byte_symbols()
         special = sorted((t["content"] for t in spec.get("added_tokens", ())), key=len, reverse=True)
         self.special = regex.compile("|".join(map(regex.escape, special)) or r"(?!)")
+        self.cut = word_starts(special)
         self.most = most
 
     def __missing__(self, piece: str) -> int:
@@ -92,8 +105,8 @@ class WordCounts(dict):
     def of(self, text: str) -> int:
         """Tokens of a whole text."""
         total = 0
-        for block in text_blocks(text, CUT):
-            total += sum(map(self.__getitem__, CUT.split(block)))
+        for block in text_blocks(text, self.cut):
+            total += sum(map(self.__getitem__, self.cut.split(block)))
         return total
 
 

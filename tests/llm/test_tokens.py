@@ -2,6 +2,7 @@
 
 import collections
 import os
+import random
 
 import numpy as np
 import pytest
@@ -9,8 +10,8 @@ from tokenizers import Tokenizer
 
 from estate.llm.chunk_encoding import ChunkEncoder, encode_documents
 from estate.llm.common import tokenizer_file
-from estate.llm.packing import pack_documents, pack_group
-from estate.llm.token_counts import count_tokens
+from estate.llm.packing import byte_level_encoder, pack_documents, pack_group
+from estate.llm.token_counts import WordCounts, count_tokens
 from tests.llm.cases import TEXTS, documents, nothing
 
 
@@ -27,6 +28,18 @@ def test_counts_equal_the_library(spark):
         assert (row["n_bytes"], row["n_tokens"]) == (len(text.encode()), len(tokenizer.encode(text, add_special_tokens=False).ids)), text[:40]
 
 
+def test_special_strings_among_white_space():
+    spec = tokenizer_file("byte_bpe_50k.json")
+    tokenizer, encode, counts = library("byte_bpe_50k.json"), byte_level_encoder(spec), WordCounts(spec)
+    parts = ["a", "b.", "\n", " ", "<|endoftext|>", "<|endof", ", ", "\t", "\n\n", "é", "12", "  ", "'s", "\r\n"]
+    rng = random.Random(4)
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(3000)]
+    long = ("ab " * 400_000)[: 1 << 20] + "\n\n<|endoftext|>\n\nb"
+    for text in ["a\n\n<|endoftext|>b", "a.\n\n<|endoftext|>\n\nb", long, *texts]:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encode(text).tolist() == ids and counts.of(text) == len(ids), text[-40:]
+
+
 def test_encoding_equals_the_library(spark):
     tokenizer = library("word_bpe_49k.json")
     for row in encode_documents(documents(spark), tokenizer_file("word_bpe_49k.json")).collect():

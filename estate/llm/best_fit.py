@@ -129,14 +129,15 @@ def pack_whole(
         return spark.read.schema(schema).parquet(f"{folder}/{step}")
 
     packed = save(rows.mapInArrow(lambda b: merge_windows(tokens(b), length, window), schema), 0)
-    done, step, most = [], 0, length - length // 64
+    done, step, most, before = [], 0, length - length // 64, float("inf")
     while True:
         open_ = F.col("filled") <= most
         left = packed.where(open_).agg(F.count("*").alias("n"), F.sum("filled").alias("tokens")).first()
-        if left["n"] < 2:
+        if left["n"] < 2 or left["n"] >= before:
             break
+        before = left["n"]
         done.append(packed.where(~open_))
-        dealt = packed.where(open_).repartition(-(-left["tokens"] // window), F.rand(step))
+        dealt = packed.where(open_).repartition(-(-left["tokens"] // window))
         step, most = step + 1, length // 2
         packed = save(dealt.mapInArrow(lambda b: merge_windows(b, length, 2 * window), schema), step)
     for part in done:

@@ -97,38 +97,18 @@ def scan_table_ddl(scripts: DataFrame, pattern: str = DDL_PATTERN) -> DataFrame:
     """CREATE, ALTER and DROP statements on unquoted ``db.table`` names, with the line they start on.
 
     Matches are found left to right over the whole text, so statements may span
-    lines. The text between matches comes from splitting on the same pattern,
-    and a match's line is one plus the newlines before it, counted inside the
-    row with array functions (no shuffle).
+    lines. Each is marked where it starts, with its table name, and the marks are
+    read off the numbered lines, so the work grows with the text alone.
     """
-    text = F.col("text")
-    s = scripts.select(
-        "script_path",
-        F.regexp_extract_all(text, F.lit(pattern), 0).alias("m"),
-        F.split(text, pattern, -1).alias("g"),
-    )
-
-    def nl(c: Column) -> Column:
-        return F.length(c) - F.length(F.translate(c, "\n", ""))
-
-    s = s.select(
-        "script_path", "m",
-        F.transform("g", nl).alias("gn"),
-        F.transform("m", nl).alias("mn"),
-    )
-    # line of match i (0-based) = 1 + newlines in gaps 0..i and in matches 0..i-1
-    lines = F.transform(
-        "m",
-        lambda _, i: F.lit(1)
-        + F.aggregate(F.slice("gn", 1, i + 1), F.lit(0), lambda a, x: a + x)
-        + F.aggregate(F.slice("mn", 1, i), F.lit(0), lambda a, x: a + x),
-    )
-    z = s.select("script_path", F.explode(F.arrays_zip(F.col("m").alias("stmt"), lines.alias("ln"))).alias("z"))
-    first_word = F.upper(F.regexp_extract(F.col("z.stmt"), r"^(\w+)", 1))
-    name = F.regexp_extract(F.col("z.stmt"), pattern, 2)
-    return z.select(
-        "script_path", F.col("z.ln").cast("int").alias("line_number"), first_word.alias("operation"),
-        F.concat(F.lit("`"), name, F.lit("`")).alias("table_name"),
+    start, end = "\x01", "\x02"
+    plain = F.translate("text", start + end, "\x03\x03")
+    lines = F.split(F.regexp_replace(plain, pattern, f"{start}$2{end}$0"), "\n", -1)
+    marked = scripts.select("script_path", F.posexplode(lines).alias("at", "line")).where(F.col("line").contains(start))
+    found = F.explode(F.regexp_extract_all("line", F.lit(rf"{start}[^{end}]+{end}[A-Za-z]+"), F.lit(0)))
+    word = F.split(F.substring("mark", 2, 1_000_000), end)
+    return marked.select("script_path", "at", found.alias("mark")).select(
+        "script_path", (F.col("at") + 1).cast("int").alias("line_number"), F.upper(word[1]).alias("operation"),
+        F.concat(F.lit("`"), word[0], F.lit("`")).alias("table_name"),
     )
 
 

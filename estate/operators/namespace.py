@@ -418,19 +418,26 @@ def plan_incremental_copy(listing: DataFrame, source: str = "prod-core", target:
     """Files an update-only copy from ``source`` to ``target`` must transfer, per bundle.
 
     A source file is 'new' when the target has no entry at the same path and
-    'changed' when the target's entry has another size. Both cluster filters
-    reach the Parquet scan; each side is shuffled once, on (bundle_id, path), which
-    serves both the removal of copies and the join.
+    'changed' when the target's entry has another size. If the listing has a column
+    ``checksum`` (see :func:`estate.operators.checksums.file_checksums`), files of
+    equal size whose checksums differ are 'changed' too; one without a checksum on
+    either side is judged by size alone. Both cluster filters reach the Parquet
+    scan; each side is shuffled once, on (bundle_id, path), which serves both the
+    removal of copies and the join.
     """
+    checksum = F.max("checksum") if "checksum" in listing.columns else F.lit(None).cast("long")
+
     def entries(cluster: str) -> DataFrame:
         one = listing.where(F.col("cluster") == cluster).groupBy("bundle_id", "path")
-        return one.agg(F.max("size").alias("size"), F.max("replication").alias("replication"))
+        return one.agg(F.max("size").alias("size"), F.max("replication").alias("replication"), checksum.alias("checksum"))
 
-    src = entries(source).where(F.col("replication") > 0).select("bundle_id", "path", "size")
-    tgt = entries(target).select("bundle_id", "path", F.col("size").alias("target_size"), F.lit(True).alias("present"))
+    src = entries(source).where(F.col("replication") > 0).select("bundle_id", "path", "size", "checksum")
+    tgt = entries(target).select(
+        "bundle_id", "path", F.col("size").alias("target_size"), F.col("checksum").alias("target_checksum"), F.lit(True).alias("present")
+    )
     j = src.join(tgt, ["bundle_id", "path"], "left")
     action = F.when(F.col("present").isNull(), F.lit("new")).when(
-        ~F.col("size").eqNullSafe(F.col("target_size")), F.lit("changed")
+        ~F.col("size").eqNullSafe(F.col("target_size")) | (F.col("checksum") != F.col("target_checksum")), F.lit("changed")
     )
     return j.select("bundle_id", "path", "size", action.alias("action")).where(F.col("action").isNotNull())
 
@@ -445,6 +452,26 @@ WHERE t.path IS NULL OR t.size IS DISTINCT FROM s.size
 """
 
 
+def copy_task_lists(listing: DataFrame, tasks: int = 8, buckets: int = 4096) -> DataFrame:
+    """Divide each cluster's files among ``tasks`` copy tasks whose bytes differ by less than one file from an even share.
+
+    Files are laid end to end and a task takes those that start in its share.
+    They are dealt to buckets by path, and only the buckets' totals are summed in one
+    window, so no task orders a whole cluster.
+    """
+    key = ["bundle_id", "cluster"]
+    files = listing.where("block_size > 0").groupBy(*key, "path").agg(F.max("size").alias("size"))
+    files = files.withColumn("bucket", F.pmod(F.xxhash64("path"), F.lit(buckets)))
+    before = Window.partitionBy(*key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = files.groupBy(*key, "bucket").agg(F.sum("size").alias("bytes")).select(
+        *key, "bucket", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("start"), F.sum("bytes").over(Window.partitionBy(*key)).alias("total")
+    )
+    inside = Window.partitionBy(*key, "bucket").orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    placed = files.withColumn("at", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(totals, [*key, "bucket"])
+    share = F.floor((F.col("start") + F.col("at")).cast("decimal(38,0)") * tasks / F.greatest("total", F.lit(1)))
+    return placed.select(*key, "path", "size", (F.least(share, F.lit(tasks - 1)) + 1).cast("int").alias("task"))
+
+
 def _dated_folder(path: Column, rx: str) -> Column:
     """Date from the year, month and day groups of ``rx`` in ``path``; null when absent or invalid."""
     parts = [F.regexp_extract(path, rx, g) for g in (1, 2, 3)]

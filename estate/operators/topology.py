@@ -128,16 +128,57 @@ FROM (SELECT *, unnest(roles) AS r FROM cluster_nodes) JOIN t ON t.role_type = r
 HOST_TIERS_SQL = _tier_sql()
 
 
-def host_groups(nodes: DataFrame) -> DataFrame:
-    """Inventory groups of hosts: one for each kind of role, such as 'hdfs_datanode', and 'all_hosts'.
-
-    A group is named after the role's service type and role type, so new
-    services need no entry anywhere.
+#: Inventory groups: name, service token, role token and a token that excludes a role, all matched in role names.
+INVENTORY_GROUPS = [
+    ("namenodes", "hdfs", "NAMENODE", None),
+    ("datanodes", "hdfs", "DATANODE", None),
+    ("journalnodes", "hdfs", "JOURNAL", None),
+    ("nfs_gateway", "hdfs", "NFSGATEWAY", None),
+    ("hdfs_gateways", "hdfs", "-GATEWAY", None),
+    ("failover_controllers", "hdfs", "FAIL", None),
+    ("httpfs", "hdfs", "HTTPFS", None),
+    ("balancer", "hdfs", "BALANCER", None),
+    ("hive_metastore_server", "hive", "METASTORE", None),
+    ("hiveserver2", "hive", "SERVER2", None),
+    ("webhcat_server", "hive", "WEBHCAT", None),
+    ("hive_gateway", "hive", "GATEWAY", None),
+    ("hue_load_balancer", "hue", "LOAD_BALANCER", None),
+    ("hue_server", "hue", "SERVER", None),
+    ("kerberos_ticket_renewer", "hue", "KT", None),
+    ("catalog_server", "impala", "CATALOGSERVER", None),
+    ("state_store", "impala", "STATESTORE", None),
+    ("daemons", "impala", "IMPALAD", None),
+    ("oozie_server", "oozie", "SERVER", None),
+    ("sentry_server", "sentry", "SERVER", None),
+    ("solr_server", "solr", "SERVER", None),
+    ("solr_gateway", "solr", "GATEWAY", None),
+    ("spark_gateway", "spark", "-GATEWAY", None),
+    ("job_history_server", "yarn", "JOB", "spark"),
+    ("resource_manager", "yarn", "RESOURCE", "spark"),
+    ("yarn_gateway", "yarn", "GATEWAY", "spark"),
+    ("node_manager", "yarn", "NODE", "spark"),
+    ("zookeeper_server", "zookeeper", "SERVER", None),
+]
+
+
+def host_groups(nodes: DataFrame, patterns: list[tuple[str, str, str, str | None]] = INVENTORY_GROUPS) -> DataFrame:
+    """Inventory groups of hosts by tokens in their role names, and 'all_hosts'.
+
+    A host is in a group if one of its role names holds the group's service token
+    and role token, in this case, and not its excluding token. The patterns are
+    tried as one expression on each distinct role name, without a join.
     """
-    name = F.lower(F.concat_ws("_", "r.service_type", "r.role_type"))
-    roles = _roles(nodes).select("bundle_id", "cluster", "hostname", name.alias("group"))
+    name = F.col("role_name")
+
+    def fits(service: str, role: str, barred: str | None) -> Column:
+        found = name.contains(service) & name.contains(role)
+        return found & ~name.contains(barred) if barred else found
+
+    groups = F.array_compact(F.array(*[F.when(fits(*tokens), group) for group, *tokens in patterns]))
+    roles = _roles(nodes).select("bundle_id", "cluster", "hostname", F.col("r.role_name").alias("role_name")).distinct()
+    named = roles.select("bundle_id", "cluster", "hostname", F.explode(groups).alias("group"))
     everyone = nodes.select("bundle_id", "cluster", "hostname", F.lit("all_hosts").alias("group"))
-    return roles.unionByName(everyone).distinct().select("group", "bundle_id", "cluster", "hostname")
+    return named.unionByName(everyone).distinct().select("group", "bundle_id", "cluster", "hostname")
 
 
 def missing_services(nodes: DataFrame, required: list[str] = REQUIRED_SERVICES) -> DataFrame:

@@ -20,6 +20,7 @@ from estate.operators import configs as cfg
 from estate.operators import metrics as mx
 from estate.operators import migration as mig
 from estate.operators import namespace as ns
+from estate.operators import probes
 from estate.operators import readiness as rd
 from estate.operators import sorting as srt
 from estate.operators import topology as topo
@@ -625,3 +626,32 @@ def metric_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     written = sinks.write_reports(reports, run_dir(spark, "metric_reports"), by="report")
     parts = [spark.read.schema(reports[name].schema).parquet(path).select(F.lit(name).alias("report"), "*") for name, path in written.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+def compute_host_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Packet filter, disks, file systems and NFS tools of every host."""
+    return probes.compute_host_check(read_table(spark, tables_dir, "cluster_nodes"), read_table(spark, tables_dir, "host_probes"))
+
+
+def database_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Version and encryption of every cluster manager's database."""
+    return probes.database_check(read_table(spark, tables_dir, "manager_settings"), read_table(spark, tables_dir, "host_probes"))
+
+
+def service_outages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each service was down or in bad health."""
+    return mig.service_outages(read_table(spark, tables_dir, "services"))
+
+
+def config_differences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Properties that differ between the source and the target cluster."""
+    return cfg.config_differences(read_table(spark, tables_dir, "svc_configs"))
+
+
+def copy_task_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File lists of eight copy tasks per cluster, written as one folder for each bundle, cluster and task."""
+    out = run_dir(spark, "copy_task_lists")
+    lists = ns.copy_task_lists(read_table(spark, tables_dir, "fs_entries"))
+    lists.write.partitionBy("bundle_id", "cluster", "task").parquet(out)
+    schema = "path string, size long, bundle_id string, cluster string, task int"
+    return spark.read.schema(schema).parquet(out).select("bundle_id", "cluster", "path", "size", "task")

@@ -94,3 +94,12 @@ def test_group_prefilter_changes_no_finding(spark, scale):
         direct = hit if direct is None else direct.unionByName(hit)
     got = cs.scan_lines(lines, rules).select("script_path", "line_number", "rule")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_many_statements_in_one_script(spark):
+    text = "\n".join(["-- note", "drop table if exists a.b; ALTER\nTABLE c.d", "create\x01 table x.y", "CREATE external table e.f_1 (n int)"] * 20_000)
+    rows = spark.createDataFrame([("big", text), ("none", ""), ("null", None)], "script_path string, text string")
+    found = cs.scan_table_ddl(rows).orderBy("line_number", "operation").collect()
+    assert len(found) == 60_000
+    assert [tuple(r)[1:] for r in found[:3]] == [(2, "ALTER", "`c.d`"), (2, "DROP", "`a.b`"), (5, "CREATE", "`e.f_1`")]
+    assert found[-1]["line_number"] == 100_000

@@ -27,6 +27,7 @@ TABLE_JOBS = [
     jobs.history_done_dir_job, jobs.security_settings_job, jobs.security_posture_job, jobs.normalize_versions_job,
     jobs.unsupported_versions_job, jobs.check_prerequisites_job, jobs.readiness_summary_job,
     jobs.parse_weblogs_job, jobs.traffic_by_hour_job, jobs.session_summary_job,
+    jobs.compute_host_check_job, jobs.database_check_job, jobs.service_outages_job, jobs.config_differences_job,
 ]
 
 

@@ -42,9 +42,10 @@ def test_host_groups_and_labels(spark):
         ("h2", "n2", "b", None, None, 349_999_999, "linux", []),
     ])
     groups = {(r["group"], r["hostname"]) for r in topo.host_groups(nodes).collect()}
-    assert ("yarn_nodemanager", "n1") in groups and ("spark_on_yarn_gateway", "n1") in groups
-    assert ("yarn_gateway", "n1") not in groups
-    assert {("all_hosts", "n1"), ("all_hosts", "n2")} <= groups
+    # 'spark_on_yarn-GATEWAY' holds the tokens of yarn_gateway as well, but spark roles are left out there
+    assert groups == {("node_manager", "n1"), ("spark_gateway", "n1"), ("all_hosts", "n1"), ("all_hosts", "n2")}
+    lower = [("nodes", "yarn", "nodemanager", None), ("masters", "yarn", "NODE", "MANAGER")]
+    assert {r["group"] for r in topo.host_groups(nodes, lower).collect()} == {"all_hosts"}
     inv = {r["host_id"]: r for r in spark_rows(topo.host_inventory(nodes)).to_dict("records")}
     assert inv["h1"]["role_labels"] == ["spark on yarn GATEWAY", "yarn NODEMANAGER"]
     assert str(inv["h1"]["memory_gb"]) == "1.3" and str(inv["h2"]["memory_gb"]) == "0.3"

@@ -374,8 +374,10 @@ def security_settings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def security_posture_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Manager security posture per capture."""
-    return cfg.security_posture(read_table(spark, tables_dir, "svc_configs"))
+    """Manager security posture per capture, from the manager's own settings or, without them, from service configurations."""
+    managers = cfg.manager_posture(read_table(spark, tables_dir, "manager_settings"))
+    others = cfg.security_posture(read_table(spark, tables_dir, "svc_configs")).join(managers, "bundle_id", "left_anti")
+    return managers.unionByName(others)
 
 
 # ---------------------------------------------------------------- readiness

@@ -102,3 +102,11 @@ def test_peaks_are_by_utc_day(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [(r["day"], r["peak_apps"], r["peak_memory_mb"]) for r in found] == [(dt.date(2026, 11, 10), 1, 1.0)]
+
+
+def test_posture_of_a_manager(spark):
+    captured = {"VERSION": ("6.1", None), "WEB_TLS": (" True", "false"), "AGENT_TLS": ("", "false"), "AUTO_TLS_TYPE": (None, "NONE"),
+                "AUTH_BACKEND_ORDER": ("DB_THEN_LDAP", "DB_ONLY"), "LDAP_TYPE": (None, "ACTIVE_DIRECTORY")}
+    rows = [("a", name, *values) for name, values in captured.items()] + [("b", "AUTH_BACKEND_ORDER", None, "DB_ONLY"), ("b", "LDAP_TYPE", "LDAP", None)]
+    found = configs.manager_posture(spark.createDataFrame(rows, "bundle_id string, name string, value string, default_value string")).orderBy("bundle_id")
+    assert [tuple(r)[1:] for r in found.collect()] == [("6.1", True, False, False, None, "ACTIVE_DIRECTORY"), (None, None, None, None, None, "DB_ONLY")]

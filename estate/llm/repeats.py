@@ -1,16 +1,18 @@
 """Removal of long passages that occur more than once, exact to the byte.
 
-Every string of ``length`` bytes is a suffix to look up. It is sent to the task
-that is responsible for its smallest k-mer, so equal strings meet and strings
-whose k-mer is unique need not be sent at all. Each task keeps a logarithmic
-family of suffix arrays: what a new batch brings is sorted, scanned against
-the arrays that exist, and added; arrays of similar size are merged. Suffixes
-are ordered by the hash of their first ``length`` bytes, since a match of that
-length is all that counts.
+Every string of ``length`` bytes is a suffix to look up. Neighbouring strings with
+the same smallest k-mer form a run. Runs that occur several times as a whole are
+found by counting their hashes. Where runs differ around the same k-mer, one of
+each kind is sent to the task that is responsible for the k-mer, so equal strings
+meet there. Each task keeps a logarithmic family of suffix arrays: what a new batch
+brings is sorted, scanned against the arrays that exist, and added; arrays of
+similar size are merged. Suffixes are ordered by the hash of their first
+``length`` bytes, since a match of that length is all that counts.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +26,10 @@ from estate.session import run_dir
 KMER = 48
 #: A position in at most 256 MB of text, below the leading bits of a k-mer's hash.
 _PLACE = np.uint64((1 << 28) - 1)
-_FILTER_SHIFT = 40
+_FILTER_SHIFT = 38
+_MIX = np.uint64(0x9FB21C651E98DF25)
+#: Strings that one suffix index takes on average, at most.
+_TASK_STRINGS = 4_000_000
 
 
 class SuffixArrays:
@@ -108,43 +113,48 @@ def _kmers(length: int):
     return count
 
 
-def _strings(length: int, tasks: int, shared: np.ndarray):
-    """Sends runs with a shared k-mer, as text, to the task of the k-mer (kind 0).
+def _passages(length: int, shared: np.ndarray):
+    """Runs with a shared k-mer, without their text: k-mer, hash of the run, key of its text, first and last start."""
 
-    Of equal passages in a batch one is sent, since all their strings are known
-    to be repeated; where they stand is passed on as a result (kind 1), to the
-    task of their text. So a passage that very many documents have comes to
-    its task once from each batch.
-    """
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 5000):
             text_keys = batch.column(1).to_numpy(zero_copy_only=False)
-            numbers: dict[bytes, int] = {}
-            which, runs = [], []
             for data, kmer, first, last, text, begin in _runs([t.as_py() for t in batch.column(0)], length):
                 slot = kmer >> np.uint64(_FILTER_SHIFT)
                 chosen = shared[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
-                which += [numbers.setdefault(data[s : e + length], len(numbers)) for s, e in zip(first[chosen].tolist(), last[chosen].tolist())]
-                runs.append((kmer[chosen], text_keys[text[chosen]], first[chosen] - begin[chosen], last[chosen] - first[chosen] + 1))
-            if not which:
-                continue
-            passages = list(numbers)
-            kmer, *owners = (np.concatenate(c) for c in zip(*runs))
-            _, sent, copies = np.unique(which, return_index=True, return_counts=True)
-            several = copies[which] > 1
+                kmer, first, last, text, begin = (c[chosen] for c in (kmer, first, last, text, begin))
+                strings = window_hashes(np.frombuffer(data, np.uint8), length)
+                # The first and the last string overlap, so together they are the whole run.
+                run = (strings[first] * _MIX ^ strings[last]) * _MIX + (last - first).astype(np.uint64)
+                columns = kmer.view(np.int64), run.view(np.int64), text_keys[text], first - begin, last - begin
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["kmer", "run", "text_key", "first", "last"])
+
+    return find
+
+
+def _send(length: int, tasks: int):
+    """The text of chosen runs, in one parcel for each batch and task; copies of a text are passed over."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = set()
+        for batch in slices(batches, 5000):
+            parcels = defaultdict(list)
+            for text, key, runs in zip(*batch.columns):
+                if key.as_py() in done:
+                    continue
+                done.add(key.as_py())
+                raw = text.as_py()
+                for run in runs.as_py():
+                    first, last = run["first"], run["last"]
+                    parcels[run["kmer"] % tasks].append((raw[first : last + length], key.as_py(), first, last - first + 1))
             rows = []
-            for kind, own, by in ((0, sent, kmer[sent]), (1, np.flatnonzero(several), owners[0][several].view(np.uint64))):
-                task = (by % np.uint64(tasks)).astype(np.int64)
-                order = np.lexsort((by, task))
-                cuts = np.flatnonzero(np.diff(task[order], prepend=-1, append=tasks))
-                for part in (own[order[a:b]] for a, b in zip(cuts, cuts[1:])):
-                    content = b"" if kind else b"".join([passages[which[i]] for i in part.tolist()])
-                    fields = b"".join(c[part].astype(t).tobytes() for c, t in zip(owners, (np.int64, np.int32, np.int32)))
-                    place = int((owners[0][part[0]].view(np.uint64) if kind else kmer[part[0]]) % np.uint64(tasks))
-                    rows.append((place, kind, len(content), len(part), *(pa.compress(c, "zstd", asbytes=True) for c in (content, fields))))
-            kinds = (pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)], ["task", "kind", "size", "runs", "content", "owners"])
+            for task, parcel in parcels.items():
+                content, *owners = zip(*parcel)
+                content = b"".join(content)
+                fields = b"".join(np.array(c, t).tobytes() for c, t in zip(owners, (np.int64, np.int32, np.int32)))
+                rows.append((task, len(content), len(parcel), *(pa.compress(c, "zstd", asbytes=True) for c in (content, fields))))
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)], ["task", "size", "runs", "content", "owners"])
 
     return send
 
@@ -157,25 +167,19 @@ def _places(first: np.ndarray, count: np.ndarray) -> np.ndarray:
 def _find(length: int):
     def find(parcels: pa.Table) -> pa.Table:
         """Places of repeated strings among those that one task is responsible for."""
-        index, sent, known = SuffixArrays(), [], [(np.empty(0, np.int64),) * 3]
-        for kind, size, runs, content, owners in zip(*(parcels[c] for c in ("kind", "size", "runs", "content", "owners"))):
+        index, sent = SuffixArrays(), []
+        for size, runs, content, owners in zip(*(parcels[c] for c in ("size", "runs", "content", "owners"))):
             n = runs.as_py()
             fields = pa.decompress(owners.as_buffer(), 16 * n, "zstd", asbytes=True)
             text, start, count = np.frombuffer(fields, np.int64, n), np.frombuffer(fields, np.int32, n, 8 * n), np.frombuffer(fields, np.int32, n, 12 * n)
-            if kind.as_py():
-                known.append((text, start, start + count - 1))
-                continue
             data = pa.decompress(content.as_buffer(), size.as_py(), "zstd", asbytes=True)
             before = np.cumsum(count + length - 1) - count - length + 1  # strings that reach from one passage into the next are left out
             index.add(window_hashes(np.frombuffer(data, np.uint8), length)[_places(before, count)])
             sent.append((np.repeat(text, count), _places(start, count)))
-        if sent:
-            text, place = (np.concatenate(c)[index.repeated] for c in zip(*sent))
-            first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (place[1:] != place[:-1] + 1))[: len(text)])
-            last = np.append(first[1:], len(text))[: len(first)] - 1
-            known.append((text[first], place[first], place[last]))
-        text, first, last = (np.concatenate(c).astype(np.int64) for c in zip(*known))
-        return pa.table({"text_key": text, "first": first, "last": last})
+        text, place = (np.concatenate(c)[index.repeated] for c in zip(*sent))
+        first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (place[1:] != place[:-1] + 1))[: len(text)])
+        last = np.append(first[1:], len(text))[: len(first)] - 1
+        return pa.table({"text_key": text[first], "first": place[first].astype(np.int64), "last": place[last].astype(np.int64)})
 
     return find
 
@@ -208,11 +212,12 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     UTF-8, so all places of a repeated passage lose it. Null counts as empty;
     shorter texts keep everything. Repeated rows are copies of each other.
 
-    Unique k-mers are recognised by a filter of 2^24 bits, which sends a few
-    strings in vain; the result doesn't depend on it.
+    A run that occurs as a whole elsewhere is known by its hash. Text is sent only
+    where runs differ around one k-mer, once for each different run. Unique
+    k-mers are recognised by a filter of 2^26 bits, which lists a few runs in
+    vain; the result doesn't depend on it.
     """
     spark = docs.sparkSession
-    tasks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = run_dir(spark, "repeats")
     text = whole_text(text_col)
     rows = docs.select(F.col(id_col).alias("id"), text.cast("binary").alias("text"), F.xxhash64(text, F.octet_length(text)).alias("text_key"))
@@ -225,11 +230,25 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     shared = np.zeros(1 << 64 - _FILTER_SHIFT - 6, np.uint64)
     shared[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
 
-    sent = rows.select("text", "text_key").mapInArrow(
-        _strings(length, tasks, shared), "task int, kind int, size long, runs long, content binary, owners binary"
+    places = rows.select("text", "text_key").mapInArrow(_passages(length, shared), "kmer long, run long, text_key long, first long, last long")
+    places.groupBy("kmer", "run", "text_key", "first", "last").agg(F.count(F.lit(1)).alias("n")).write.parquet(f"{folder}/places")
+    places = spark.read.parquet(f"{folder}/places")
+    holder = F.min(F.struct("text_key", "first", "last")).alias("holder")
+    places.groupBy("kmer", "run").agg(F.sum("n").alias("n"), holder).write.parquet(f"{folder}/passages")
+    passages = spark.read.parquet(f"{folder}/passages")
+
+    differing = passages.groupBy("kmer").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("kmer")
+    chosen = passages.join(differing, "kmer").select("kmer", "holder.*")
+    chosen.groupBy("text_key").agg(F.collect_list(F.struct("kmer", "first", "last")).alias("runs")).write.parquet(f"{folder}/chosen")
+    chosen = spark.read.parquet(f"{folder}/chosen")
+    strings = chosen.agg(F.sum(F.aggregate("runs", F.lit(0).cast("long"), lambda n, r: n + r["last"] - r["first"] + 1))).first()[0] or 0
+    tasks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions")) + strings // _TASK_STRINGS
+    sent = rows.join(chosen, "text_key").select("text", "text_key", "runs").mapInArrow(
+        _send(length, tasks), "task long, size long, runs long, content binary, owners binary"
     )
     found = sent.groupBy("task").applyInArrow(_find(length), "text_key long, first long, last long")
-    found.distinct().groupBy("text_key").agg(F.collect_list(F.struct("first", "last")).alias("runs")).write.parquet(f"{folder}/runs")
+    whole = places.join(passages.where("n > 1").select("kmer", "run"), ["kmer", "run"]).select("text_key", "first", "last")
+    found.unionByName(whole).groupBy("text_key").agg(F.collect_list(F.struct("first", "last")).alias("runs")).write.parquet(f"{folder}/runs")
     runs = spark.read.parquet(f"{folder}/runs")
     hit = in_bit_set(bit_set(runs, "text_key", 1 << 22), F.col("text_key"), 1 << 22)
     columns = ["id", "kept", "n_removed", "n_spans"]

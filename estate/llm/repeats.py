@@ -113,16 +113,21 @@ def _kmers(length: int):
     return count
 
 
+def _shared_runs(texts: list[bytes], length: int, shared: np.ndarray) -> Iterator[tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """What ``_runs`` yields, without the runs whose k-mer is not in the filter ``shared``."""
+    for data, kmer, *places in _runs(texts, length):
+        slot = kmer >> np.uint64(_FILTER_SHIFT)
+        chosen = shared[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
+        yield data, kmer[chosen], *(c[chosen] for c in places)
+
+
 def _passages(length: int, shared: np.ndarray):
     """Runs with a shared k-mer, without their text: k-mer, hash of the run, key of its text, first and last start."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 5000):
             text_keys = batch.column(1).to_numpy(zero_copy_only=False)
-            for data, kmer, first, last, text, begin in _runs([t.as_py() for t in batch.column(0)], length):
-                slot = kmer >> np.uint64(_FILTER_SHIFT)
-                chosen = shared[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
-                kmer, first, last, text, begin = (c[chosen] for c in (kmer, first, last, text, begin))
+            for data, kmer, first, last, text, begin in _shared_runs([t.as_py() for t in batch.column(0)], length, shared):
                 strings = window_hashes(np.frombuffer(data, np.uint8), length)
                 # The first and the last string overlap, so together they are the whole run.
                 run = (strings[first] * _MIX ^ strings[last]) * _MIX + (last - first).astype(np.uint64)
@@ -184,13 +189,22 @@ def _find(length: int):
     return find
 
 
-def _cut(length: int, columns: list[str]):
+def _cut(length: int, shared: np.ndarray, columns: list[str]):
+    """Takes out all shared runs but those that a text lists as single (``last`` is null), and the ranges that it lists."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 5000):
+            texts, ranges = [t.as_py() for t in batch.column(1)], [[] for _ in range(batch.num_rows)]
+            listed = [r.as_py() or [] for r in batch.column(2)]
+            single = [{r["first"] for r in runs if r["last"] is None} for runs in listed]
+            for _, _, first, last, text, begin in _shared_runs(texts, length, shared):
+                for i, a, b in zip(text.tolist(), (first - begin).tolist(), (last - begin).tolist()):
+                    if a not in single[i]:
+                        ranges[i].append((a, b))
             kept, removed, spans = [], [], []
-            for text, runs in zip(batch.column(1), batch.column(2)):
-                raw, out, at, n = text.as_py(), [], 0, 0
-                for first, last in sorted((r["first"], r["last"]) for r in runs.as_py()):
+            for raw, runs, more in zip(texts, ranges, listed):
+                out, at, n = [], 0, 0
+                for first, last in sorted(runs + [(r["first"], r["last"]) for r in more if r["last"] is not None]):
                     if first > at or not n:
                         out.append(raw[at:first])
                         n += 1
@@ -212,8 +226,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     UTF-8, so all places of a repeated passage lose it. Null counts as empty;
     shorter texts keep everything. Repeated rows are copies of each other.
 
-    A run that occurs as a whole elsewhere is known by its hash. Text is sent only
-    where runs differ around one k-mer, once for each different run. Unique
+    A run that occurs as a whole elsewhere is known by its hash; only runs that
+    occur once are listed by text. Text is sent only where runs differ around one
+    k-mer, once for each different run. Unique
     k-mers are recognised by a filter of 2^26 bits, which lists a few runs in
     vain; the result doesn't depend on it.
     """
@@ -231,10 +246,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     shared[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
 
     places = rows.select("text", "text_key").mapInArrow(_passages(length, shared), "kmer long, run long, text_key long, first long, last long")
-    places.groupBy("kmer", "run", "text_key", "first", "last").agg(F.count(F.lit(1)).alias("n")).write.parquet(f"{folder}/places")
-    places = spark.read.parquet(f"{folder}/places")
-    holder = F.min(F.struct("text_key", "first", "last")).alias("holder")
-    places.groupBy("kmer", "run").agg(F.sum("n").alias("n"), holder).write.parquet(f"{folder}/passages")
+    holder = [F.min(F.struct("text_key", "first", "last")).alias("holder"), F.count(F.lit(1)).alias("n")]
+    places.groupBy("kmer", "run").agg(*holder).write.parquet(f"{folder}/passages")
     passages = spark.read.parquet(f"{folder}/passages")
 
     differing = passages.groupBy("kmer").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("kmer")
@@ -247,16 +260,15 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
         _send(length, tasks), "task long, size long, runs long, content binary, owners binary"
     )
     found = sent.groupBy("task").applyInArrow(_find(length), "text_key long, first long, last long")
-    whole = places.join(passages.where("n > 1").select("kmer", "run"), ["kmer", "run"]).select("text_key", "first", "last")
-    found.unionByName(whole).groupBy("text_key").agg(F.collect_list(F.struct("first", "last")).alias("runs")).write.parquet(f"{folder}/runs")
+    single = passages.where("n = 1").select("holder.text_key", "holder.first", F.lit(None).cast("long").alias("last"))
+    found.unionByName(single).groupBy("text_key").agg(F.collect_list(F.struct("first", "last")).alias("runs")).write.parquet(f"{folder}/runs")
     runs = spark.read.parquet(f"{folder}/runs")
     hit = in_bit_set(bit_set(runs, "text_key", 1 << 22), F.col("text_key"), 1 << 22)
+    listed = rows.where(hit).join(runs, "text_key", "left").select("id", "text", "runs")
+    rest = rows.where(~hit).select("id", "text", F.lit(None).cast(runs.schema["runs"].dataType).alias("runs"))
     columns = ["id", "kept", "n_removed", "n_spans"]
-    none = F.array().cast("array<struct<first:bigint,last:bigint>>")
-    hits = rows.where(hit).join(runs, "text_key", "left").select("id", "text", F.coalesce("runs", none).alias("runs"))
-    changed = hits.mapInArrow(_cut(length, columns), f"id {kind}, kept binary, n_removed long, n_spans long")
-    rest = rows.where(~hit).select("id", F.col("text").alias("kept"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"))
-    return rest.unionByName(changed).withColumnRenamed("id", id_col)
+    left = rest.unionByName(listed).mapInArrow(_cut(length, shared, columns), f"id {kind}, kept binary, n_removed long, n_spans long")
+    return left.withColumnRenamed("id", id_col)
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

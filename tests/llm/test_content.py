@@ -117,6 +117,19 @@ def test_contexts_of_known_data_find_unknown_identifiers(spark):
     assert not rows[21] and not rows[0]
 
 
+def test_addresses_without_digits_are_seeds_too(spark):
+    texts = [f"{words(i, 5)} write to {words(i, 1)}{'abcdefghij'[i % 10]}@mail.example.com {words(i + 50, 5)}" for i in range(20)]
+    texts += ["please write to jdoe@intranet today"]
+    rows = {r["doc_id"]: r["learned"] for r in find_personal_data(documents(spark, texts)).collect()}
+    assert [(s["kind"], texts[20][s["start"] : s["end"]]) for s in rows[20]] == [("email", "jdoe@intranet")]
+
+
+def test_places_in_a_long_text_full_of_numbers(spark):
+    text = "call from 10.0.0.7 é " * 20_000
+    (row,) = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(s["start"], s["end"]) for s in row["spans"]] == [(21 * i + 10, 21 * i + 18) for i in range(20_000)]
+
+
 def test_fingerprints_tell_edits_from_other_documents(spark):
     rows = document_fingerprints(spark, tables_dir("0.01")).agg(
         F.avg("near_edited"), F.avg("near_next"), F.avg((F.col("near_edited") > F.col("near_next")).cast("int")), F.count("*")).first()

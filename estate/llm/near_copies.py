@@ -293,15 +293,17 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near copies: the one with the smallest ``id_col``.
 
-    Documents without near copies stay, and so do rows whose id is null.
+    Documents without near copies stay, and so do rows whose id is null. Rows with
+    one id and different texts are judged each for themselves.
     """
-    groups = near_copy_groups(docs, id_col, text_col, words, percent)
-    drop = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("id")).distinct()
+    row, suspect = unused(docs, "row", "suspect")
+    marked = docs.withColumn(row, F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"), F.xxhash64(whole_text(text_col)).alias("text")))
+    groups = near_copy_groups(marked, row, text_col, words, percent)
+    drop = groups.where((F.col(row) != F.col("component_id")) & F.col(row)["id"].isNotNull()).select(F.col(row).alias("gone")).distinct()
     bits = 1 << 22
-    (suspect,) = unused(docs, "suspect")
-    marked = docs.withColumn(suspect, F.coalesce(in_bit_set(bit_set(drop, "id", bits), F.col(id_col), bits), F.lit(False)))
-    kept = marked.where(suspect).join(drop, F.col(id_col) == drop["id"], "left_anti")
-    return marked.where(~F.col(suspect)).unionByName(kept).drop(suspect)
+    marked = marked.withColumn(suspect, in_bit_set(bit_set(drop, "gone", bits), F.col(row), bits))
+    kept = marked.where(suspect).join(drop, F.col(row) == F.col("gone"), "left_anti")
+    return marked.where(~F.col(suspect)).unionByName(kept).drop(row, suspect)
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

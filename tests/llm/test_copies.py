@@ -65,6 +65,12 @@ def test_one_near_copy_stays(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 3, 4, 4]
 
 
+def test_rows_that_share_an_id_are_judged_by_their_text(spark):
+    clean = words(9, 40)
+    docs = spark.createDataFrame([(1, BASE), (2, BASE + " more"), (2, clean), (None, BASE + " again")], "doc_id long, text string")
+    assert {(r["doc_id"], r["text"]) for r in drop_near_copies(docs).collect()} == {(1, BASE), (2, clean), (None, BASE + " again")}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     roots = {r["node"]: r["root"] for r in connected_components(links).collect()}

@@ -10,7 +10,7 @@ import corpus_pipeline
 from estate.llm.fingerprints import band_lexicon, document_fingerprints, fingerprint_documents, likeness, with_next
 from estate.llm.personal_data import find_personal_data
 from estate.llm.secrets import WIDTH, find_secrets, find_spans, fit_secrets, redact_secrets, train
-from estate.llm.toxicity import document_toxicity, drop_toxic, fit_toxicity, score_toxicity
+from estate.llm.toxicity import document_toxicity, drop_toxic, fit_toxicity, score_toxicity, split_words, toxic_evidence
 from tests.llm.cases import TEXTS, documents, nothing, words
 from tests.support import tables_dir
 
@@ -25,7 +25,7 @@ def test_toxicity_on_held_out_documents(spark):
     assert hits / (hits + table.get((0, 1), 0)) > 0.95
 
 
-def test_toxicity_learns_stems(spark):
+def test_toxicity_learns_beginnings_of_words(spark):
     texts = [words(i, 40) + (" vexbrute" + "abcdefghij"[i % 10] if i % 3 == 0 else "") for i in range(90)]
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(90)] + [(5, None), (None, 1)], "doc_id long, toxic int")
     model = fit_toxicity(documents(spark, texts), labels)
@@ -37,6 +37,46 @@ def test_toxicity_learns_stems(spark):
     assert score_toxicity(new, without, name="s").where("s > 0").count() == 0
 
 
+def test_toxicity_models_match_a_direct_computation(spark):
+    texts = ["sun moon", "sun star", "moon star sun", "stale vex", "vex sun", "vexing stale", "vex stale moon", "star"]
+    marks = [0, 0, 0, 1, 1, 1, 1, 0]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame(list(enumerate(marks)), "doc_id long, toxic int")
+    vocabulary = sorted({w for t in texts for w in t.split()})
+    share, discount = 0.1, 0.75
+
+    def count(mark, start):
+        return sum((w + " ").startswith(start) for t, m in zip(texts, marks) if m == mark for w in set(t.split()))
+
+    def kinds(start):
+        return sum((w + " ").startswith(start) for w in vocabulary)
+
+    def probability(mark, start):
+        after = sorted({(w + " ")[: len(start)] for w in vocabulary if (w + " ").startswith(start[:-1]) and len(w) + 1 >= len(start)})
+        own = {s: max(count(mark, s) - mark - discount, 0) for s in after}
+        total, going_on = count(mark, start[:-1]), kinds(start) / kinds(start[:-1])
+        return (own[start] + (total - sum(own.values())) * going_on) / total if total else going_on
+
+    def weight(word):
+        ratio = 0.0
+        for k in range(1, len(word) + 2):
+            start = (word + " ")[:k]
+            if not kinds(start) or kinds(start[:-1]) < 2 or (count(0, start) < 2 and count(1, start) < 3):
+                break
+            ratio += np.log(probability(1, start) / probability(0, start))
+        return np.log(1 - share + share * np.exp(ratio))
+
+    model = fit_toxicity(docs, labels, share=share, discount=discount)
+    new = [*texts, "vexed stars", "zebra", "", None]
+    for row in toxic_evidence(documents(spark, new), model, "text", "e").collect():
+        words_ = (new[row["doc_id"]] or "").split()
+        assert row["e"] == pytest.approx(sum(map(weight, words_)) / max(1, len(words_)))
+
+
+def test_long_runs_of_letters_are_judged_whole():
+    assert split_words("Ab " + "xyz" * 3, 4) == ["ab", "xyzx", "yzxy", "z"]
+
+
 def made_up_secrets():
     rng = np.random.default_rng(2)
     letters = np.array(list("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnpqrstuvwxyz23456789"))

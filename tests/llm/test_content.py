@@ -1,6 +1,7 @@
 """Toxicity, secrets, personal data, fingerprints and the pipeline on made-up texts."""
 
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from estate.llm.fingerprints import band_lexicon, document_fingerprints, fingerprint_documents, likeness, with_next
 from estate.llm.personal_data import find_personal_data
-from estate.llm.secrets import WIDTH, find_secrets, find_spans, fit_secrets, redact_secrets, train
+from estate.llm.secrets import WIDTH, _smallest, find_secrets, find_spans, fit_secrets, redact_secrets, train
 from estate.llm.toxicity import document_toxicity, drop_toxic, fit_toxicity, score_toxicity, split_words, toxic_evidence
 from tests.llm.cases import TEXTS, documents, nothing, words
 from tests.support import tables_dir
@@ -101,6 +102,15 @@ def test_rare_secrets_of_a_large_table_are_learned(spark):
     assert network.threshold <= 1
 
 
+def test_examples_with_the_smallest_checksums_are_chosen(spark):
+    codes = [bytes([i % 251, i // 251]) for i in range(3000)]
+    rows = spark.createDataFrame([(bytearray(c),) for c in codes], "codes binary")
+    for most in (1, 700, 5000):
+        want = sorted(codes, key=lambda c: (zlib.crc32(c), c))[:most]
+        assert sorted(bytes(r["codes"]) for r in _smallest(rows, most).collect()) == sorted(want)
+    assert _smallest(rows.where("false"), 5).count() == 0
+
+
 def test_short_and_punctuated_tokens_are_judged():
     # Both credentials are made up.
     network = train(np.ones((10, WIDTH), np.uint8), np.zeros(10))._replace(threshold=0.0)

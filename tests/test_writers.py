@@ -66,6 +66,12 @@ def test_ingest_rerun_adds_nothing(spark, scratch):
     assert first == again
 
 
+def test_points_in_several_files_are_ingested(spark, scratch):
+    points = spark.read.parquet(os.path.join(tables_dir("odd"), "metric_points.parquet"))
+    points.repartition(3).write.parquet(os.path.join(scratch, "metric_points.parquet"))
+    assert_same_rows(jobs.metric_points_ingest_job(spark, scratch), duck_rows(ingest.METRIC_POINTS_INGEST_SQL, tables_dir("odd")))
+
+
 def test_listing_reload_replaces_bundle(spark, scratch):
     fs = spark.read.parquet(os.path.join(tables_dir("0.01"), "fs_entries.parquet"))
     table = os.path.join(scratch, "t")

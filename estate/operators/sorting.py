@@ -1,7 +1,7 @@
 """Distributed sort into ordered parts and its validation.
 
-The sort range-partitions on the key, so each output part holds a contiguous
-key range, and sorts within parts; no task sees more than its range. The
+The sort range-partitions on the key, so each output file holds a contiguous
+key range, and sorts within files; no task sees more than its range. The
 validation reads the parts back with each row's position in its file, checks
 order where the rows are read, and stitches the checked runs on a small table.
 """
@@ -14,24 +14,43 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from estate.plans.strategy import join_null_safe
 from estate.session import shared_dir
 
 SORT_KEY = ["l_orderkey", "l_linenumber", "l_partkey", "l_suppkey"]
 
 
-def global_sort(df: DataFrame, keys: list[str], n: int, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as ``n`` Parquet parts in key order: part i holds keys <= those of part i+1.
+def global_sort(df: DataFrame, keys: list[str], n: int, path: str, mode: str = "errorifexists", file_rows: int = 1_000_000) -> None:
+    """Write ``df`` as ``n`` parts in key order, the folders part=0, part=1 and so on: part i holds keys <= those of part i+1.
 
+    A part is one Parquet file or several, ordered by their numbers, of about
+    ``file_rows`` rows each, so a task sorts that many rows whatever the size of ``df``.
     ``mode`` is the save mode; by default an existing folder is an error rather than replaced.
     """
-    df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode(mode).parquet(path)
+    files = max(1, -(-df.count() // (n * file_rows)))
+    if files > 1:  # equal keys stay together, so few different keys can't fill more files
+        distinct = df.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0]
+        files = max(1, min(files, distinct // (100 * n)))
+    ranges = df.repartitionByRange(n * files, *keys).withColumn("part", F.floor(F.spark_partition_id() / files).cast("int"))
+    ranges.sortWithinPartitions("part", *keys).write.mode(mode).partitionBy("part").parquet(path)
+
+
+def _sorted_files(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of the sorted output with their file's number, which follows the order of all parts, and 1-based row in the file."""
+    number = F.regexp_extract(F.col("_metadata.file_name"), r"^part-([0-9]+)", 1).try_cast("int")
+    return spark.read.parquet(path).select("*", number.alias("file"), (F.col("_metadata.row_index") + 1).alias("row_in_file"))
 
 
 def read_sorted_parts(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Rows of the sorted output with their part number (from the file name) and 1-based row in part."""
-    df = spark.read.parquet(path)
-    part = F.regexp_extract(F.col("_metadata.file_name"), r"^part-([0-9]+)", 1).try_cast("int")
-    return df.select("*", part.alias("part"), (F.col("_metadata.row_index") + 1).alias("row_in_part"))
+    """Rows of the sorted output with their part number and 1-based row in part. Without folders each file is a part."""
+    rows = _sorted_files(spark, path)
+    part = F.col("part" if "part" in rows.columns else "file").cast("int")
+    rows = rows.withColumn("part", part)
+    earlier = Window.partitionBy("part").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("part", "file").agg(F.count(F.lit(1)).alias("n"))
+    files = files.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("earlier"))
+    placed = join_null_safe(rows, F.broadcast(files), ["file"])
+    return placed.withColumn("row_in_part", F.col("row_in_file") + F.col("earlier")).drop("file", "row_in_file", "earlier")
 
 
 def _key_struct(keys: list[str], prefix: str = "") -> F.Column:

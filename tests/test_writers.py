@@ -22,6 +22,18 @@ def test_sort_and_validate(spark, scale):
     assert_same_rows(jobs.validate_sorted_job(spark, folder), duck_rows(srt.VALIDATE_SORTED_SQL, folder))
 
 
+def test_large_parts_are_sorted_in_several_files(spark, scratch):
+    path = os.path.join(scratch, "p")
+    rows = spark.range(20_000).selectExpr("id * 7919 % 5000 AS k", "id AS v")
+    srt.global_sort(rows, ["k"], 2, path, file_rows=1000)
+    files = spark.read.parquet(path).groupBy("_metadata.file_path").count().collect()
+    assert len(files) == 20 and max(r["count"] for r in files) < 3000
+    parts = [tuple(r) for r in srt.read_sorted_parts(spark, path, ["k"]).select("part", "row_in_part", "k", "v").orderBy("part", "row_in_part").collect()]
+    assert [r[2] for r in parts] == sorted(i * 7919 % 5000 for i in range(20_000)) and len({r[3] for r in parts}) == 20_000
+    sizes = [sum(r[0] == i for r in parts) for i in (0, 1)]
+    assert [r[:2] for r in parts] == [(i, row) for i in (0, 1) for row in range(1, sizes[i] + 1)] and min(sizes) > 5000
+
+
 def test_validation_counts_violations(spark, scratch):
     rows = [(1, 1, 1, 1, 1.0), (3, 1, 1, 1, 1.0), (2, 1, 1, 1, 1.0)]
     df = spark.createDataFrame(rows, "l_orderkey long, l_linenumber int, l_partkey long, l_suppkey long, l_extendedprice double")

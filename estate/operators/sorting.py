@@ -130,9 +130,10 @@ def validate_sorted(spark: SparkSession, path: str, keys: list[str] = SORT_KEY)
     number), and the last key of each non-empty part meets the first key of the
     next one (a table of one row per part).
     """
-    rows = read_sorted_parts(spark, path, keys)
+    rows = _sorted_files(spark, path)
     term = F.col("l_orderkey").cast("long") * 1000 + F.col("l_linenumber").cast("long")
-    scan = rows.select("part", "row_in_part", *keys, term.alias("term"))
+    # A part's files follow each other like parts, so every file is checked as one.
+    scan = rows.select(F.col("file").alias("part"), F.col("row_in_file").alias("row_in_part"), *keys, term.alias("term"))
     key_types = {f.name: f.dataType.simpleString() for f in scan.schema.fields}
     schema = ", ".join(
         ["part int", "first_row long", "last_row long", "n long", "v long", "high long", "low long"]

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from estate.operators import sorting as srt
 from estate.plans import jobs
@@ -42,6 +43,18 @@ def test_validation_counts_violations(spark, scratch):
     assert got == {"rows": 3, "violations": 1, "checksum": 6003}
 
 
+def test_validation_covers_parts_of_several_files(spark, scratch):
+    rows = spark.range(9000).selectExpr("id % 3000 AS l_orderkey", "1 AS l_linenumber", "id AS l_partkey", "id AS l_suppkey")
+    total = sum(i % 3000 * 1000 + 1 for i in range(9000))
+    srt.global_sort(rows, srt.SORT_KEY, 2, os.path.join(scratch, "p"), file_rows=500)
+    assert spark.read.parquet(os.path.join(scratch, "p")).select("_metadata.file_path").distinct().count() > 10
+    assert tuple(srt.validate_sorted(spark, os.path.join(scratch, "p")).first()) == (9000, 0, total)
+    # the same rows in files by falling key: every seam between two files is a violation
+    falling = rows.repartitionByRange(6, F.desc("l_orderkey")).withColumn("part", F.floor(F.spark_partition_id() / 3))
+    falling.sortWithinPartitions("part", *srt.SORT_KEY).write.partitionBy("part").parquet(os.path.join(scratch, "q"))
+    assert tuple(srt.validate_sorted(spark, os.path.join(scratch, "q")).first()) == (9000, 5, total)
+
+
 @pytest.mark.parametrize("split_bytes", [1024, 128 * 1024 * 1024])
 def test_validation_is_the_same_for_any_split(spark, scratch, split_bytes):
     # part 0 is (1, 3, 2, 2, ...), part 1 is (1, 5, 4, ...): drops inside parts and across the part

@@ -92,7 +92,7 @@ _PARCEL = "batch long, kind int, keys binary, more binary, found binary, ids arr
 def _send(fragments: int, words: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for batch in slices(batches, 5000):
+        for batch in slices(batches, 2500):
             yield _parcels(batch, number, fragments, words)
             number += 1
 
@@ -104,12 +104,13 @@ def _parcels(batch: pa.RecordBatch, number: int, fragments: int, words: int) ->
     hashes, docs, start, size = [], [], 0, 0
     for i, text in enumerate(texts):
         size += len(text)
-        if size > 1 << 21 or i == len(texts) - 1:
+        if size > 1 << 19 or i == len(texts) - 1:
             h, d = shingle_hashes(texts[start : i + 1], words)
             hashes.append(h)
-            docs.append(d + start)
+            docs.append((d + start).astype(np.uint16))
             start, size = i + 1, 0
-    key, doc = np.concatenate(hashes), np.concatenate(docs).astype(np.uint16)
+    key, doc = np.concatenate(hashes), np.concatenate(docs)
+    del hashes, docs, h, d
     order = np.argsort(key, kind="stable")
     key, doc = key[order], doc[order]
     new = np.ones(len(key), bool)

@@ -8,7 +8,7 @@ import numpy as np
 
 from estate.llm import exact_copies
 from estate.llm.exact_copies import drop_copies, mark_copies
-from estate.llm.near_copies import drop_near_copies, near_copy_groups
+from estate.llm.near_copies import _PARCEL, _send, drop_near_copies, near_copy_groups
 from estate.llm.repeats import SuffixArrays, remove_repeats
 from estate.operators.components import connected_components
 from tests.llm.cases import BASE, TEXTS, documents, nothing, words
@@ -106,3 +106,10 @@ def test_suffix_arrays_find_matches_across_batches():
 def test_empty_tables(spark):
     for operator in (mark_copies, drop_copies, near_copy_groups, drop_near_copies, remove_repeats):
         assert operator(nothing(spark)).count() == 0
+
+
+def test_texts_are_shingled_in_small_batches(spark):
+    texts = spark.range(6000).selectExpr("id", "cast(concat('text number ', id) as binary) AS text").coalesce(1)
+    sent = texts.mapInArrow(_send(4, 3), f"fragment int, {_PARCEL.format(id='long')}").where("kind = 2")
+    sizes = [r[0] for r in sent.selectExpr("size(ids)").collect()]
+    assert sum(sizes) == 6000 and max(sizes) <= 2500

@@ -188,19 +188,22 @@ def _word_weights(words: list[str], model: ToxicityModel) -> np.ndarray:
     return out
 
 
-def toxic_evidence(docs: DataFrame, model: ToxicityModel, text_col: str, name: str) -> DataFrame:
-    """``docs`` with the column ``name``: mean log-likelihood ratio over the words of the whole text; 0 without words."""
-    columns = docs.columns
-    at = columns.index(text_col)
-
+def _judge(model: ToxicityModel, at: int, names: list[str]):
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 2500):
+        """The batches with the evidence of the texts in column ``at``; few at a time, since a text's words take many times its own memory."""
+        for batch in slices(batches, 250):
             texts = [split_words(text.as_py() or "", model.letters) for text in batch.column(at)]
             distinct = list(set().union(*texts))
             weights = dict(zip(distinct, _word_weights(distinct, model).tolist())) if len(model.weights) else dict.fromkeys(distinct, 0.0)
             evidence = [sum(map(weights.__getitem__, words)) / max(1, len(words)) for words in texts]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(evidence, pa.float64())], [*columns, name])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(evidence, pa.float64())], names)
 
+    return judge
+
+
+def toxic_evidence(docs: DataFrame, model: ToxicityModel, text_col: str, name: str) -> DataFrame:
+    """``docs`` with the column ``name``: mean log-likelihood ratio over the words of the whole text; 0 without words."""
+    judge = _judge(model, docs.columns.index(text_col), [*docs.columns, name])
     return docs.mapInArrow(judge, StructType([*docs.schema.fields, StructField(name, DoubleType())]))
 
 

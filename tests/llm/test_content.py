@@ -1,9 +1,11 @@
 """Toxicity, secrets, personal data, fingerprints and the pipeline on made-up texts."""
 
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ import corpus_pipeline
 from estate.llm.fingerprints import band_lexicon, document_fingerprints, fingerprint_documents, likeness, with_next
 from estate.llm.personal_data import find_personal_data
 from estate.llm.secrets import WIDTH, _smallest, find_secrets, find_spans, fit_secrets, redact_secrets, train
-from estate.llm.toxicity import document_toxicity, drop_toxic, fit_toxicity, score_toxicity, split_words, toxic_evidence
+from estate.llm.toxicity import ToxicityModel, _judge, document_toxicity, drop_toxic, fit_toxicity, score_toxicity, split_words, toxic_evidence
 from tests.llm.cases import TEXTS, documents, nothing, words
 from tests.support import tables_dir
 
@@ -78,6 +80,17 @@ def test_long_runs_of_letters_are_judged_whole():
     assert split_words("Ab " + "xyz" * 3, 4) == ["ab", "xyzx", "yzxy", "z"]
 
 
+def test_texts_are_judged_in_little_memory():
+    texts = pa.record_batch([pa.array([words(i, 300) for i in range(2500)])], ["text"])
+    model = ToxicityModel(np.array([1], np.uint64), np.zeros(1), 16, 1.0)
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in _judge(model, 0, ["text", "e"])(iter([texts]))) == 2500
+        assert tracemalloc.get_traced_memory()[1] < 30_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def made_up_secrets():
     rng = np.random.default_rng(2)
     letters = np.array(list("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnpqrstuvwxyz23456789"))

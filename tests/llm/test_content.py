@@ -115,6 +115,18 @@ def test_rare_secrets_of_a_large_table_are_learned(spark):
     assert network.threshold <= 1
 
 
+def test_all_examples_train_the_network(spark):
+    _, value = made_up_secrets()
+    keyed = [f"{words(i, 6)} api_key = '{value()}' {words(i + 500, 6)}" for i in range(2500)]
+    plain = [words(i, 5) + " " + "".join(words(i + 900, 4).split()) + " tail" for i in range(2500)]
+    network = fit_secrets(documents(spark, keyed + plain), most_examples=40)
+    assert network.precision > 0.97
+    hidden = [f"{words(i, 8)} {value()} {words(i + 40, 8)}" for i in range(200)]
+    fresh = [words(i, 10) + " " + "".join(words(i + 7000, 4).split()) for i in range(200)]
+    found = [np.mean([bool(more) for _, more in find_spans(texts, network)]) for texts in (hidden, fresh)]
+    assert found[0] > 0.95 and found[1] < 0.03
+
+
 def test_examples_with_the_smallest_checksums_are_chosen(spark):
     codes = [bytes([i % 251, i // 251]) for i in range(3000)]
     rows = spark.createDataFrame([(bytearray(c),) for c in codes], "codes binary")

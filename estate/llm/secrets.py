@@ -192,12 +192,13 @@ def _windows_of(part: pa.Table, rng: np.random.Generator) -> tuple[np.ndarray, n
 
 def _learn(network: Network, number: int):
     def learn(part: pa.Table) -> pa.Table:
-        """The network's parameters after one pass over a part of the examples."""
+        """The network's parameters after a pass over a part of the examples, or up to six over a small one."""
         rng = np.random.default_rng(number)
         codes, labels = _windows_of(part, rng)
-        own = network._replace(**{name: getattr(network, name).copy() for name in Network._fields[:4]})
-        _descend(own, codes, labels, _balance(labels), 1, rng, 0.01 / (1 + number))
-        values = np.concatenate([p.ravel() for p in own[:4]])
+        passes = max(1, min(6, 40_000 // len(codes)))
+        own = network._replace(**{name: getattr(network, name).astype(np.float32) for name in Network._fields[:4]})
+        _descend(own, codes, labels.astype(np.float32), _balance(labels).astype(np.float32), passes, rng, 0.01 / (1 + number))
+        values = np.concatenate([p.ravel() for p in own[:4]]).astype(float)
         return pa.table({"place": np.arange(len(values), dtype=np.int32), "value": values})
 
     return learn
@@ -215,7 +216,7 @@ def _judge(network: Network):
     return judge
 
 
-def _train_on_all(examples: DataFrame, counts: dict[int, int], network: Network, recall: float, size: int = 50_000, rounds: int = 3) -> Network:
+def _train_on_all(examples: DataFrame, counts: dict[int, int], network: Network, recall: float, size: int = 50_000, rounds: int = 2) -> Network:
     """Train ``network`` on all ``examples`` in parts of about ``size``, and set its threshold on all that are ``apart``."""
     parts = -(-sum(counts.values()) // size)
     # Examples of a rare class go to several parts, so that none has to do with a handful.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from estate.llm.fingerprints import band_lexicon, document_fingerprints, fingerprint_documents, likeness, with_next
 from estate.llm.personal_data import find_personal_data
-from estate.llm.secrets import WIDTH, _smallest, find_secrets, find_spans, fit_secrets, redact_secrets, train
+from estate.llm.secrets import RULES, WIDTH, _smallest, character_codes, find_secrets, find_spans, fit_secrets, long_tokens, pattern_spans, redact_secrets, train, window
 from estate.llm.toxicity import ToxicityModel, _judge, document_toxicity, drop_toxic, fit_toxicity, score_toxicity, split_words, toxic_evidence
 from tests.llm.cases import TEXTS, documents, nothing, words
 from tests.support import tables_dir
@@ -160,6 +160,31 @@ def test_secrets_are_redacted(spark):
         ("assign", 'token = "0123abcd0123abcd0123'), ("hex", "0123abcd0123abcd0123")]
 
 
+def test_patterns_find_the_same_in_tokens_as_in_whole_texts():
+    # Random strings around made-up credentials.
+    rng = np.random.default_rng(7)
+    pieces = [*"abcdef0123456789" * 3, *"ZKIA.=: \"'_é日😀\n\0", "password", "secret ", "token: ", "API_KEY=", "AKIA", "0123456789abcdef", "." * 12]
+    for text in ["", ".", *("".join(rng.choice(pieces, n % 150)) for n in range(1500))]:
+        want = sorted((m.start(), rank, m.end(), kind) for rank, (kind, (p, group, least)) in enumerate(RULES.items()) for m in p.finditer(text) if len(m[group]) >= least)
+        assert pattern_spans(text, long_tokens(text)) == [(start, end, kind) for start, _, end, kind in want]
+
+
+def test_windows_are_coded_together():
+    text = "é\x7f~\n " + "k" * 60 + " 日😀"
+    parts = [window(text, 5, 65), window(text, 53, 65), window("", 0, 0)] * 700
+    assert character_codes(parts).tolist() == [[96 if c > "~" else max(ord(c), 31) - 31 for c in part] for part in parts]
+    assert parts[1] == text[29:65] + " " * 36 + " 日😀" + " " * 5
+    assert character_codes([]).shape == (0, WIDTH)
+
+
+def test_every_row_is_searched_for_secrets(spark):
+    # The credential is made up.
+    texts = [None, "", "token = 0123abcd0123abcd0123"]
+    docs = spark.createDataFrame([(i, t) for i in (1, None) for t in texts + texts[2:]], "doc_id long, text string")
+    found = [(r["doc_id"], len(r["spans"])) for r in find_secrets(docs, fit_secrets(docs)).collect()]
+    assert sorted(found, key=str) == sorted([(i, n) for i in (1, None) for n in (0, 0, 2, 2)], key=str)
+
+
 # The plain forms of the patterns, with what a match must fulfil.
 def luhn(value):
     digits = [int(c) for c in reversed(re.sub(r"\D", "", value))]

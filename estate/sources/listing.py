Listing lines are split once, not for every field and condition (read_fs_listing)

Symptom: Reading a listing export and counting its unparsable lines took more CPU for the count than for the rows themselves.
Evidence: In the plan, the filter on the flag for bad cells was moved below the parsing, so each condition split the line and parsed the cell again. The fields split the line anew too.
Fix: The split line is a column of its own, and unparsable lines are counted by an aggregate instead of a filter.
Effect: at 1 GB of input CPU 1460 -> 696 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 3.69 GB, longest task 43 -> 22 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 7400 -> 2364 s, shuffle 5.23 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 22.12 -> 22.12 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1424 -> 599 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 3.69 GB, longest task 36 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -25,10 +25,10 @@ def read_fs_listing_checked(spark: SparkSession, root: str) -> DataFrame:
     gives a row of nulls with ``bad_cells`` set. Header lines
     are skipped; empty owner or group cells read as null; times are UTC.
     """
-    raw = spark.read.text(root, recursiveFileLookup=True).select(
-        "value", F.col("_metadata.file_path").alias("file")
-    ).where(F.col("value") != LISTING_HEADER)
-    cells = F.split(F.col("value"), ",", -1)
+    lines = spark.read.text(root, recursiveFileLookup=True).where(F.col("value") != LISTING_HEADER)
+    # As a column of its own, a line's cells are split once and not for every field.
+    raw = lines.select(F.split("value", ",", -1).alias("cells"), F.col("_metadata.file_path").alias("file"))
+    cells = F.col("cells")
     n = F.size(cells)
 
     def tail(i: int) -> Column:
@@ -83,7 +83,8 @@ def read_fs_listing(spark: SparkSession, root: str, on_surplus: str = "merge") -
 
 def count_unparsed_lines(checked: DataFrame) -> int:
     """Lines whose cells could not be parsed (too few cells or a non-numeric or bad time cell)."""
-    return checked.where("bad_cells").count()
+    # A filter would be moved below the parsing and parse every cell again for each condition.
+    return checked.agg(F.count_if("bad_cells").alias("n")).first()["n"]
 
 
 ENTRY_COLUMNS = ["bundle_id", "cluster", "path", "replication", "mtime", "atime", "block_size", "blocks", "size", "owner", "grp", "permission"]

@@ -73,6 +73,20 @@ def test_listing_can_skip_lines_with_surplus_cells(spark, scratch):
     assert [r["path"] for r in listing.read_fs_listing(spark, scratch, on_surplus="skip").collect()] == ["/c"]
 
 
+def test_listing_lines_are_split_once(spark, scratch):
+    # made-up listing lines for the test: one twice, one empty, one too short, one with a bad time
+    good = "/a,1,2026-01-02 03:04:05.000000,2026-01-02 03:04:05.000000,1,1,1,-rw-r--r--,u,g"
+    lines = [listing.LISTING_HEADER, good, good, "", "/b,1", good.replace("2026-01-02", "soon", 1)]
+    _write(os.path.join(scratch, "b", "c", "part-0.txt"), "\n".join(lines) + "\n")
+    rows = listing.read_fs_listing(spark, scratch)
+    assert sorted((str(r["path"]), r["mtime"] is None) for r in rows.collect()) == [
+        ("/a", False), ("/a", False), ("/a", True), ("None", True), ("None", True)]
+    checked = listing.read_fs_listing_checked(spark, scratch)
+    assert listing.count_unparsed_lines(checked) == 3 and listing.count_unparsed_lines(checked.where("false")) == 0
+    for df in (rows, checked):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("split(value") == 1
+
+
 def test_jdbc_import_by_ranges_and_by_predicates(spark, scratch):
     from estate.sources import jdbc
 

@@ -114,6 +114,11 @@ def _count_beginnings(letters: int):
 _COUNTED = ["key", "shorter", "size", "ordinary", "toxic", "kinds"]
 
 
+def _sum_counts(counted: DataFrame) -> DataFrame:
+    """One row for each beginning; those that go on from the same shorter one share a partition, so comparing them needs no second shuffle."""
+    return counted.repartition("shorter").groupBy("shorter", "key", "size").agg(*[F.sum(c).alias(c) for c in ("ordinary", "toxic", "kinds")])
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
     letters: int = 16, discount: float = 0.75, share: float = 0.01, most_labels: int = 500_000,
@@ -132,8 +137,7 @@ def fit_toxicity(
     words = known.mapInArrow(_count_words(letters), "word string, ordinary long, toxic long")
     words = words.groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
     counted = words.mapInArrow(_count_beginnings(letters), "key long, shorter long, size int, ordinary long, toxic long, kinds long")
-    sums = [F.sum(c).alias(c) for c in ("ordinary", "toxic", "kinds")]
-    letter = counted.groupBy("shorter", "key", "size").agg(*sums)
+    letter = _sum_counts(counted)
     own = {"ordinary": F.greatest(F.col("ordinary") - discount, F.lit(0.0)), "toxic": F.greatest(F.col("toxic") - 1 - discount, F.lit(0.0))}
     letter = letter.select("*", *[value.alias(f"own_{c}") for c, value in own.items()])
     after = Window.partitionBy("shorter")

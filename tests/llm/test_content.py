@@ -7,13 +7,14 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from estate.llm.fingerprints import band_lexicon, document_fingerprints, fingerprint_documents, likeness, with_next
 from estate.llm.personal_data import find_personal_data
 from estate.llm.secrets import RULES, WIDTH, _smallest, character_codes, find_secrets, find_spans, fit_secrets, long_tokens, pattern_spans, redact_secrets, train, window
-from estate.llm.toxicity import ToxicityModel, _judge, document_toxicity, drop_toxic, fit_toxicity, score_toxicity, split_words, toxic_evidence
+from estate.llm.toxicity import ToxicityModel, _judge, _sum_counts, document_toxicity, drop_toxic, fit_toxicity, score_toxicity, split_words, toxic_evidence
 from tests.llm.cases import TEXTS, documents, nothing, words
 from tests.support import tables_dir
 
@@ -76,6 +77,15 @@ def test_toxicity_models_match_a_direct_computation(spark):
         assert row["e"] == pytest.approx(sum(map(weight, words_)) / max(1, len(words_)))
 
 
+def test_counts_of_beginnings_are_shuffled_once(spark):
+    rows = [(1, 0, 1, 2, 0, 1), (1, 0, 1, 3, 1, 1), (2, 0, 1, 1, 0, 4), (3, 1, 2, 5, 1, 2)]
+    counted = spark.createDataFrame(rows + rows[-1:], "key long, shorter long, size int, ordinary long, toxic long, kinds long")
+    compared = _sum_counts(counted).withColumn("together", F.sum("kinds").over(Window.partitionBy("shorter")))
+    assert compared._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, compared.collect())) == [(0, 1, 1, 5, 1, 2, 6), (0, 2, 1, 1, 0, 4, 6), (1, 3, 2, 10, 2, 4, 4)]
+    assert _sum_counts(counted.where("false")).count() == 0
+
+
 def test_long_runs_of_letters_are_judged_whole():
     assert split_words("Ab " + "xyz" * 3, 4) == ["ab", "xyzx", "yzxy", "z"]
 
